@@ -17,8 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_warehouse.operators import bronze as bronze_ops
-from indicator_warehouse.operators import quality, star
+from indicator_warehouse.operators import labels, quality, star
 from indicator_warehouse.operators.silver import conform_periods, conform_series, unify
+from indicator_warehouse.plans.reference_sql import (
+    day_first_date_sql,
+    decimal_text_sql,
+    natural_key_id_sql,
+    over_layers,
+    period_code_sql,
+)
 from indicator_warehouse.sources import landed
 from indicator_warehouse.sources.tables import Warehouse
 
@@ -181,3 +188,92 @@ def quarantine_job(spark: SparkSession, folder: str, warehouse: Warehouse | None
 
 def deduplicate_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_ops.deduplicate_landed(landed.series_points(spark, folder))
+
+
+def period_label_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return labels.label_consistency(landed.period_points(spark, folder))
+
+
+# ------------------------------------------------------- reference SQL
+
+SERIES_BRONZE_SQL = over_layers("SELECT * FROM series_bronze")
+PERIOD_BRONZE_SQL = over_layers("SELECT * FROM period_bronze")
+BRONZE_TO_SILVER_SQL = over_layers("SELECT * FROM silver")
+SILVER_TO_GOLD_SQL = over_layers("SELECT * FROM overview")
+
+_LABELLED = "(SELECT *, CASE WHEN source = 'IBGE_SIDRA' THEN 'taxa_desocupacao' ELSE source_label END " \
+            "AS indicator_label FROM silver)"
+
+CANONICAL_LABEL_SQL = over_layers(f"""
+SELECT DISTINCT indicator, source, source_code, source_label, indicator_label FROM {_LABELLED}
+""")
+
+TIME_DIMENSION_SQL = over_layers("""
+SELECT coalesce(CAST(year(ref_date) * 10000 + month(ref_date) * 100 + day(ref_date) AS BIGINT), -1) AS time_id,
+       ref_date, CAST(year(ref_date) AS INTEGER) AS year, CAST(month(ref_date) AS INTEGER) AS month,
+       CAST(quarter(ref_date) AS INTEGER) AS quarter, strftime(ref_date, '%Y-%m') AS year_month,
+       monthname(ref_date) AS month_name
+FROM (SELECT DISTINCT ref_date FROM silver)
+""")
+
+SOURCE_LABEL_DIMENSION_SQL = over_layers(f"""
+SELECT {natural_key_id_sql('indicator', 'source', 'source_code', 'source_label')} AS indicator_id,
+       indicator, source, source_code, source_label
+FROM (SELECT DISTINCT indicator, source, source_code, source_label FROM silver)
+""")
+
+INDICATOR_DIMENSION_SQL = over_layers(f"""
+SELECT {natural_key_id_sql('indicator', 'source', 'source_code', 'indicator_label')} AS indicator_id,
+       indicator, source, source_code, indicator_label
+FROM (SELECT DISTINCT indicator, source, source_code, indicator_label FROM {_LABELLED})
+""")
+
+FACT_TABLE_SQL = over_layers("SELECT time_id, indicator_id, ref_date, value, ingested_at FROM overview")
+
+COVERAGE_SERIES_BRONZE_SQL = over_layers("""
+SELECT indicator, series_code, min(ref_date) AS first_date, max(ref_date) AS last_date, count(*) AS row_count
+FROM series_bronze GROUP BY indicator, series_code ORDER BY indicator
+""")
+
+COVERAGE_PERIOD_BRONZE_SQL = over_layers("""
+SELECT indicator, min(ref_date) AS first_date, max(ref_date) AS last_date, count(*) AS row_count
+FROM period_bronze GROUP BY indicator
+""")
+
+_SERIES_COLUMNS = ("indicator", "series_code", "ref_date", "value", "ingested_at")
+_PERIOD_COLUMNS = ("indicator", "source", "table_code", "variable_code", "period_code", "period_label",
+                   "ref_date", "value", "ingested_at")
+
+
+def _census(table: str, view: str, columns: tuple[str, ...]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+        f"count(*) AS row_count FROM {view}"
+        for c in columns
+    )
+
+
+NULL_CENSUS_SQL = over_layers(
+    _census("series", "series_bronze", _SERIES_COLUMNS) + "\nUNION ALL "
+    + _census("period", "period_bronze", _PERIOD_COLUMNS)
+)
+
+BAD_ROWS_QUARANTINE_SQL = f"""
+SELECT * FROM (
+    SELECT 'series' AS feed, batch_id, indicator, series_code AS source_code, data AS date_text,
+           valor AS value_text, ingested_at,
+           CASE WHEN d IS NULL AND v IS NULL THEN 'bad_date_and_value' WHEN d IS NULL THEN 'bad_date'
+                WHEN v IS NULL THEN 'bad_value' END AS reason
+    FROM (SELECT *, {day_first_date_sql('data')} AS d, {decimal_text_sql('valor')} AS v FROM series_points)
+    UNION ALL
+    SELECT 'period', batch_id, indicator, variable_code, d3c, v, ingested_at,
+           CASE WHEN d IS NULL AND val IS NULL THEN 'bad_date_and_value' WHEN d IS NULL THEN 'bad_date'
+                WHEN val IS NULL THEN 'bad_value' END
+    FROM (SELECT *, {period_code_sql('d3c')} AS d, {decimal_text_sql('v')} AS val FROM period_points WHERE pos > 0)
+) WHERE reason IS NOT NULL
+"""
+
+DEDUPLICATE_LANDED_ROWS_SQL = """
+SELECT batch_id, indicator, series_code, data, valor, ingested_at, count(*) AS copies
+FROM series_points GROUP BY ALL
+"""
