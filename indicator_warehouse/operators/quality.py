@@ -197,3 +197,25 @@ def quality_report(silver: DataFrame, overview: DataFrame) -> DataFrame:
         F.col("c.observed").cast("bigint").alias("observed"),
         F.col("c.status").alias("status"),
     )
+
+
+def catalog_reconciliation(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalogued (indicator, source) pairs against those present in silver,
+    with the gaps on both sides. Silver is reduced to one row per pair before
+    the full outer join, so only pairs meet the catalog."""
+    present = silver.groupBy("indicator", "source").agg(F.count(F.lit(1)).alias("_rows"))
+    cat = catalog.select(
+        F.col("indicator").alias("_c_indicator"), F.col("source").alias("_c_source"), "published_name"
+    )
+    joined = present.join(
+        cat, (present["indicator"] == cat["_c_indicator"]) & (present["source"] == cat["_c_source"]), "full_outer"
+    )
+    in_data = F.col("_rows").isNotNull()
+    return joined.select(
+        F.when(in_data, F.col("indicator")).otherwise(F.col("_c_indicator")).alias("indicator"),
+        F.when(in_data, F.col("source")).otherwise(F.col("_c_source")).alias("source"),
+        F.col("_c_indicator").isNotNull().alias("in_catalog"),
+        in_data.alias("in_data"),
+        F.coalesce(F.col("_rows"), F.lit(0).cast("bigint")).alias("row_count"),
+        "published_name",
+    )

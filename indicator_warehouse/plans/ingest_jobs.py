@@ -64,7 +64,7 @@ def ingest_series_feed(spark: SparkSession, folder: str, ingested_at: datetime =
                        warehouse: Warehouse | None = None) -> DataFrame:
     """Type accepted series-feed documents into ``bronze.series_feed`` and
     store its null census and coverage beside it; return the stored rows."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_landing(spark, folder)
     stored = wh.write(series_rows_from_payloads(spark, folder, ingested_at), "bronze", "series_feed")
     wh.write(quality.null_census({"series": stored}), "bronze", "series_feed_nulls")
     wh.write(quality.coverage(stored, ["indicator", "series_code"]), "bronze", "series_feed_coverage")
@@ -75,7 +75,7 @@ def ingest_period_feed(spark: SparkSession, folder: str, ingested_at: datetime =
                        warehouse: Warehouse | None = None) -> DataFrame:
     """Type accepted period-feed documents (headers skipped) into
     ``bronze.period_feed`` with its null census and coverage; return the rows."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_landing(spark, folder)
     stored = wh.write(period_rows_from_payloads(spark, folder, ingested_at), "bronze", "period_feed")
     wh.write(quality.null_census({"period": stored}), "bronze", "period_feed_nulls")
     wh.write(quality.coverage(stored, ["indicator"], order=False), "bronze", "period_feed_coverage")

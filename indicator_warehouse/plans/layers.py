@@ -58,13 +58,13 @@ def overview_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_bronze_job(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type the landed series feed and store it as ``bronze.series_feed``."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_landing(spark, folder)
     return wh.write(series_bronze_rows(spark, folder), "bronze", "series_feed")
 
 
 def period_bronze_job(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type the landed period feed and store it as ``bronze.period_feed``."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_landing(spark, folder)
     return wh.write(period_bronze_rows(spark, folder), "bronze", "period_feed")
 
 
@@ -77,7 +77,7 @@ def silver_from_bronze(wh: Warehouse, series_bronze: DataFrame, period_bronze: D
 
 def bronze_to_silver_job(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and store bronze and silver; return the stored unified silver table."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_landing(spark, folder)
     return silver_from_bronze(wh, series_bronze_job(spark, folder, wh), period_bronze_job(spark, folder, wh))
 
 
@@ -123,20 +123,20 @@ def gold_from_silver(wh: Warehouse, silver: DataFrame, check_keys: bool = True)
 
 def silver_to_gold_job(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and store bronze, silver and gold; return the stored overview."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_landing(spark, folder)
     silver = bronze_to_silver_job(spark, folder, wh)
     return gold_from_silver(wh, silver)["overview"]
 
 
 def time_dimension_job(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the gold time dimension built from the landed feeds."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_landing(spark, folder)
     return wh.write(star.time_dimension(silver_rows(spark, folder)), "gold", "dim_time")
 
 
 def source_label_dimension_job(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the first-draft (source-label grain) indicator dimension."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_landing(spark, folder)
     return wh.write(star.source_label_dimension(silver_rows(spark, folder)), "gold", "dim_indicator",
                     replace_schema=True)
 
@@ -144,7 +144,7 @@ def source_label_dimension_job(spark: SparkSession, folder: str, warehouse: Ware
 def indicator_dimension_job(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the indicator dimension, replacing the stored schema, and check
     its keys are unique."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_landing(spark, folder)
     dim = wh.write(star.indicator_dimension(silver_rows(spark, folder)), "gold", "dim_indicator",
                    replace_schema=True)
     if dim.groupBy("indicator_id").count().where("count > 1").limit(1).count():
@@ -154,7 +154,7 @@ def indicator_dimension_job(spark: SparkSession, folder: str, warehouse: Warehou
 
 def fact_table_job(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the gold fact table built from the landed feeds."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_landing(spark, folder)
     return wh.write(star.build_fact(silver_rows(spark, folder)), "gold", "fact")
 
 
@@ -181,7 +181,7 @@ def null_census_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_job(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the landed rows that cannot be typed as ``bronze.quarantine``."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_landing(spark, folder)
     rows = bronze_ops.quarantine(landed.series_points(spark, folder), landed.period_points(spark, folder))
     return wh.write(rows, "bronze", "quarantine")
 

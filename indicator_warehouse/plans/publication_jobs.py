@@ -18,7 +18,7 @@ def monthly_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_table(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the monthly publication table and store it as ``gold.monthly``."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_landing(spark, folder)
     return wh.write(monthly_rows(spark, folder), "gold", "monthly")
 
 
@@ -34,7 +34,7 @@ def monthly_export(spark: SparkSession, folder: str, path: str | None = None,
     """Store the monthly table, export it as CSV (replacing an earlier export)
     and return the stored rows. The export folder defaults to
     ``exports/monthly`` under the warehouse root."""
-    wh = warehouse or Warehouse(spark)
+    wh = warehouse or Warehouse.for_landing(spark, folder)
     stored = wh.write(monthly_rows(spark, folder), "gold", "monthly")
     export_csv(stored, path or f"{wh.root}/exports/monthly")
     return stored

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from indicator_warehouse.operators import quality, reports
 from indicator_warehouse.plans.layers import overview_rows, silver_rows
 from indicator_warehouse.plans.reference_sql import over_layers, round2_sql
+from indicator_warehouse.sources import landed
 
 
 def indicator_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,3 +181,29 @@ SELECT indicator, source,
 FROM overview WHERE ref_date IS NOT NULL
 GROUP BY GROUPING SETS ((indicator, source, year, quarter), (indicator, source, year), (indicator, source))
 """)
+
+
+def ipca_history(spark: SparkSession, folder: str) -> DataFrame:
+    return indicator_history(spark, folder, "ipca")
+
+
+def selic_history(spark: SparkSession, folder: str) -> DataFrame:
+    return indicator_history(spark, folder, "selic")
+
+
+IPCA_HISTORY_SQL = _history_sql("ipca")
+SELIC_HISTORY_SQL = _history_sql("selic")
+
+
+def catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.catalog_reconciliation(silver_rows(spark, folder), landed.indicator_catalog(spark, folder))
+
+
+CATALOG_RECONCILIATION_SQL = over_layers("""
+, present AS (SELECT indicator, source, count(*) AS n FROM silver GROUP BY indicator, source)
+SELECT CASE WHEN p.n IS NOT NULL THEN p.indicator ELSE c.indicator END AS indicator,
+       CASE WHEN p.n IS NOT NULL THEN p.source ELSE c.source END AS source,
+       c.indicator IS NOT NULL AS in_catalog, p.n IS NOT NULL AS in_data,
+       coalesce(p.n, 0) AS row_count, c.published_name
+FROM present p FULL OUTER JOIN indicator_catalog c ON p.indicator = c.indicator AND p.source = c.source
+""")

@@ -12,6 +12,7 @@ session names none (a local run or a test) does the library choose its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,13 @@ class Warehouse:
         self.root = (root or f"{shared_folder(spark)}/warehouse").rstrip("/")
         self.fmt = fmt
 
+    @classmethod
+    def for_landing(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> Warehouse:
+        """The warehouse built from one landing folder: its own root under the
+        shared folder, so warehouses of different landing zones never mix."""
+        digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+        return cls(spark, f"{shared_folder(spark)}/warehouse/{digest}", fmt)
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
@@ -64,26 +72,39 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{layer}.{name}")
 
+    def _location(self, layer: str, name: str) -> str | None:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{name}`").collect()
+        for r in rows:
+            if r[0] == "Location":
+                return r[1].rstrip("/")
+        return None
+
+    def _registered_here(self, layer: str, name: str) -> bool:
+        if not self.exists(layer, name):
+            return False
+        location = self._location(layer, name) or ""
+        return location.replace("file:", "").rstrip("/") == self.path(layer, name).replace("file:", "").rstrip("/")
+
     def stored_schema(self, layer: str, name: str) -> StructType | None:
-        """Schema of the stored table, from the catalog or, in a new session,
-        from the files at its location."""
-        if self.exists(layer, name):
-            return self.spark.table(f"{layer}.{name}").schema
+        """Schema of the table stored under this root, read from its files."""
         try:
             return self.spark.read.format(self.fmt).load(self.path(layer, name)).schema
         except Exception:
             return None
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """Read a whole stored table by its two-part name."""
-        if not self.exists(layer, name):
+        """Read a whole stored table by its two-part name, pointing the name at
+        this root's copy first when the catalog names another."""
+        if not self._registered_here(layer, name):
             self._register(layer, name)
         return self.spark.table(f"{layer}.{name}")
 
     def _register(self, layer: str, name: str) -> None:
         self.ensure_layer(layer)
+        if self.exists(layer, name):
+            self.spark.sql(f"DROP TABLE `{layer}`.`{name}`")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{layer}`.`{name}` USING {self.fmt} LOCATION '{self.path(layer, name)}'"
+            f"CREATE TABLE `{layer}`.`{name}` USING {self.fmt} LOCATION '{self.path(layer, name)}'"
         )
 
     def write(

@@ -21,6 +21,9 @@ CASES = [
     (jobs.reconcile_counts, jobs.RECONCILE_COUNTS_SQL, None),
     (jobs.quality_checks, jobs.QUALITY_CHECKS_SQL, None),
     (jobs.calendar_rollup, jobs.CALENDAR_ROLLUP_SQL, None),
+    (jobs.ipca_history, jobs.IPCA_HISTORY_SQL, ["ref_date"]),
+    (jobs.selic_history, jobs.SELIC_HISTORY_SQL, ["ref_date"]),
+    (jobs.catalog_reconciliation, jobs.CATALOG_RECONCILIATION_SQL, None),
 ]
 
 
