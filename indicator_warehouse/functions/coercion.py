@@ -32,7 +32,9 @@ def parse_decimal_text(text: Column | str) -> Column:
     MIN, MAX or AVG downstream.
     """
     dotted = F.replace(_col(text).cast("string"), F.lit(","), F.lit("."))
-    parsed = F.nullif(F.regexp_extract(dotted, PLAIN_DECIMAL, 1), F.lit("")).try_cast("double")
+    # The pattern admits only plain decimals with optional surrounding blanks,
+    # which the cast trims; no extraction step is needed.
+    parsed = F.when(dotted.rlike(PLAIN_DECIMAL), dotted.try_cast("double"))
     # Only an exponent beyond the double range can still fail: it reads as infinity.
     return F.when(F.abs(parsed) < F.lit(float("inf")), parsed)
 

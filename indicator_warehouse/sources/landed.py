@@ -40,12 +40,23 @@ def read_landed(spark: SparkSession, folder: str, name: str, schema: StructType
     return spark.read.schema(schema).parquet(landed_path(folder, name))
 
 
+def spread_small_scan(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Hash-spread a scan that yields fewer partitions than the cluster has
+    task slots (a landing of few, large row groups), so typing and partial
+    aggregation use every core. A landing of many files is left as read: it
+    is already split, and spreading it would shuffle the whole input."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *columns)
+
+
 def series_points(spark: SparkSession, folder: str) -> DataFrame:
-    return read_landed(spark, folder, "series_points")
+    return spread_small_scan(read_landed(spark, folder, "series_points"), ["series_code", "data"])
 
 
 def period_points(spark: SparkSession, folder: str) -> DataFrame:
-    return read_landed(spark, folder, "period_points")
+    return spread_small_scan(read_landed(spark, folder, "period_points"), ["doc_id", "pos"])
 
 
 def feed_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -25,36 +24,70 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rel.fetchall()
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
+def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def bag(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+def _split(row):
+    """Exact part (everything but floats) and float part of a row."""
+    exact, floats = [], []
+    for v in row:
+        if isinstance(v, float):
+            exact.append("<float>")
+            floats.append(v)
+        else:
+            exact.append(_norm(v))
+    return tuple(exact), floats
 
 
-def assert_same_bag(spark_df, folder: str, sql: str, digits: int = 6, ordered_by: list[str] | None = None):
-    """The Spark result equals the reference rows as a bag (floats compared to
-    ``digits`` places); with ``ordered_by``, the Spark rows must also be sorted
+def _close(a: list, b: list, rel: float) -> bool:
+    for x, y in zip(a, b):
+        if x is None or y is None:
+            return False
+        if math.isnan(x) or math.isnan(y):
+            if not (math.isnan(x) and math.isnan(y)):
+                return False
+        elif not math.isclose(x, y, rel_tol=rel, abs_tol=rel):
+            return False
+    return True
+
+
+def bag_difference(got_rows, want_rows, rel: float = 1e-9):
+    """Rows of each side without a partner on the other: exact on every
+    non-float value, floats within ``rel``."""
+    groups: dict = {}
+    for r in want_rows:
+        exact, floats = _split(r)
+        groups.setdefault(exact, []).append(floats)
+    extra = []
+    for r in got_rows:
+        exact, floats = _split(r)
+        candidates = groups.get(exact, [])
+        for i, cand in enumerate(candidates):
+            if len(cand) == len(floats) and _close(cand, floats, rel):
+                candidates.pop(i)
+                break
+        else:
+            extra.append(r)
+    missing = [(k, f) for k, fl in groups.items() for f in fl]
+    return missing, extra
+
+
+def assert_same_bag(spark_df, folder: str, sql: str, digits: int = 9, ordered_by: list[str] | None = None):
+    """The Spark result equals the reference rows as a bag (floats within a
+    relative 10**-digits); with ``ordered_by``, the Spark rows must also be sorted
     on those columns."""
     cols, ref = duckdb_rows(folder, sql)
     got_rows = spark_df.collect()
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    got = bag([tuple(r) for r in got_rows], digits)
-    want = bag(ref, digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing={list(missing.items())[:5]} extra={list(extra.items())[:5]}"
+    missing, extra = bag_difference([tuple(r) for r in got_rows], ref, 10.0 ** -digits)
+    assert not missing and not extra, f"missing={missing[:5]} extra={extra[:5]}"
     if ordered_by:
         idx = [spark_df.columns.index(c) for c in ordered_by]
         keys = [tuple(r[i] for i in idx) for r in got_rows]
