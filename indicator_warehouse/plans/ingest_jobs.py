@@ -11,6 +11,7 @@ from indicator_warehouse.operators import bronze as bronze_ops
 from indicator_warehouse.operators import quality
 from indicator_warehouse.operators import requests as request_ops
 from indicator_warehouse.sources import landed, payloads
+from indicator_warehouse.sources.fetch import PERIOD_URL_TEMPLATE, SERIES_URL_TEMPLATE, fetch_payloads, request_urls
 from indicator_warehouse.sources.tables import Warehouse
 
 # Ingestion instant stamped on payload-derived rows unless the caller passes
@@ -122,3 +123,12 @@ FROM feed_payloads GROUP BY request_id, body HAVING count(*) > 1
 def payload_window_check(spark: SparkSession, folder: str) -> DataFrame:
     docs, reqs = _inputs(spark, folder)
     return request_ops.payload_window_check(docs, reqs)
+
+
+def resume_fetch(spark: SparkSession, folder: str, timeout: float = 30.0, partitions: int | None = None,
+                 series_template: str = SERIES_URL_TEMPLATE, period_template: str = PERIOD_URL_TEMPLATE) -> DataFrame:
+    """Fetch again only the requests that still lack an accepted payload, so an
+    interrupted ingest resumes without re-fetching what already arrived."""
+    docs, reqs = _inputs(spark, folder)
+    pending = reqs.join(request_ops.pending_requests(reqs, docs).select("request_id"), "request_id", "left_semi")
+    return fetch_payloads(request_urls(pending, series_template, period_template), timeout, partitions)

@@ -118,6 +118,10 @@ def gold_from_silver(wh: Warehouse, silver: DataFrame, check_keys: bool = True)
     overview = wh.write(star.build_overview(silver), "gold", "overview")
     if check_keys:
         check_key_integrity(dim_time, dim_indicator, fact)
+    # Parquet keeps row counts in its footers, so these counts read no data.
+    counts = {silver.count(), fact.count(), overview.count()}
+    if len(counts) != 1:
+        raise KeyIntegrityError("silver, fact and overview row counts differ")
     return {"dim_time": dim_time, "dim_indicator": dim_indicator, "fact": fact, "overview": overview}
 
 

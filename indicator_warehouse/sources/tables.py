@@ -147,10 +147,19 @@ def export_csv(monthly: DataFrame, path: str) -> None:
         .orderBy("indicator", "date")
         .write.mode("overwrite")
         .option("header", True)
+        # Published names keep their blanks ('SELIC ' is its own indicator).
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back with its declared schema."""
-    return spark.read.schema("date string, indicator string, value double").option("header", True).csv(path)
+    return (
+        spark.read.schema("date string, indicator string, value double")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

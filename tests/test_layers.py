@@ -196,3 +196,21 @@ def test_full_refresh_laws(spark, small):
     refresh.full_refresh(spark, small, wh).collect()
     after = {t: sorted(map(tuple, wh.read(*t).collect()), key=repr) for t in tables}
     assert before == after
+
+
+def test_monthly_export_reads_back(spark, small):
+    from indicator_warehouse.plans import publication_jobs
+    from indicator_warehouse.sources.tables import read_csv_export
+
+    wh = _warehouse(spark, "export")
+    path = f"{wh.root}/exports/monthly"
+    stored = publication_jobs.monthly_export(spark, small, path=path, warehouse=wh)
+    back = read_csv_export(spark, path)
+    assert back.count() == stored.count()
+    assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
+    import glob
+    first = sorted(glob.glob(path.replace("file:", "") + "/part-*.csv"))[0]
+    assert open(first, encoding="utf-8").readline().strip() == "date,indicator,value"
+    rows = stored.count()
+    publication_jobs.monthly_export(spark, small, path=path, warehouse=wh)
+    assert read_csv_export(spark, path).count() == rows
