@@ -115,7 +115,7 @@ def gold_from_silver(wh: Warehouse, silver: DataFrame, check_keys: bool = True)
     wh.write(star.source_label_dimension(silver), "gold", "dim_indicator", replace_schema=True)
     dim_indicator = wh.write(star.indicator_dimension(silver), "gold", "dim_indicator", replace_schema=True)
     fact = wh.write(star.build_fact(silver), "gold", "fact")
-    overview = wh.write(star.build_overview(silver), "gold", "overview")
+    overview = wh.write(star.build_overview(silver), "gold", "overview", cluster_by=["indicator", "ref_date"])
     if check_keys:
         check_key_integrity(dim_time, dim_indicator, fact)
     # Parquet keeps row counts in its footers, so these counts read no data.

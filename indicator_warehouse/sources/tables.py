@@ -114,12 +114,16 @@ class Warehouse:
         name: str,
         replace_schema: bool = False,
         partition_by: list[str] | None = None,
+        cluster_by: list[str] | None = None,
     ) -> DataFrame:
         """Replace table ``layer.name`` with ``df`` and return the stored table.
 
         Storing twice leaves one copy. A changed schema raises
         :class:`SchemaMismatchError` and leaves the stored table intact unless
         ``replace_schema`` is true, in which case data and schema are replaced.
+        ``cluster_by`` sorts each task's rows before writing, so every row group
+        covers a narrow range of those columns and filters on them skip row
+        groups through the Parquet statistics.
         """
         self.ensure_layer(layer)
         existing = self.stored_schema(layer, name)
@@ -130,6 +134,8 @@ class Warehouse:
             )
         if self.exists(layer, name):
             self.spark.sql(f"DROP TABLE `{layer}`.`{name}`")
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
         writer = df.write.format(self.fmt).mode("overwrite").option("path", self.path(layer, name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
