@@ -116,7 +116,7 @@ def reconcile_counts(silver: DataFrame, overview: DataFrame) -> DataFrame:
     ).withColumn("difference", F.col("gold_rows") - F.col("silver_rows"))
 
 
-# Names of the six checks, as the quality notebook of the warehouse calls them.
+# Names of the six checks as the quality report publishes them (Portuguese, like the feeds).
 CHECK_NULLS = "nulos_colunas_criticas"
 CHECK_DUPLICATES = "duplicidade_indicador_fonte_data"
 CHECK_VOLUME = "volume_por_indicador"
