@@ -134,8 +134,9 @@ def quality_report(silver: DataFrame, overview: DataFrame) -> DataFrame:
     * volume, date range and value range profiles: INFO, with the number of
       (indicator, source) groups they cover.
 
-    The overview is aggregated once to observation-key grain; every figure
-    derives from that aggregate and a count of silver, combined in one pass.
+    The overview is aggregated once to observation-key grain and that result
+    once more to series grain, a single chain whose last step is tiny; the
+    silver count joins it through a tagged union, not a join.
     """
     per_key = overview.groupBy(*OBSERVATION_KEY).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("value").isNull()).alias("value_nulls")
@@ -146,23 +147,24 @@ def quality_report(silver: DataFrame, overview: DataFrame) -> DataFrame:
         + F.when(F.col("ref_date").isNull(), F.col("n")).otherwise(0)
         + F.col("value_nulls")
     )
-    zero = F.lit(0).cast("bigint")
-    from_keys = per_key.select(
-        null_cells.cast("bigint").alias("null_cells"),
-        F.when(F.col("n") > 1, 1).otherwise(0).cast("bigint").alias("dup_groups"),
-        F.col("n").cast("bigint").alias("gold_rows"),
-        zero.alias("series_groups"),
-        zero.alias("silver_rows"),
+    per_series = per_key.groupBy(*SERIES_KEY).agg(
+        F.sum("n").alias("gold_rows"),
+        F.sum(null_cells).alias("null_cells"),
+        F.count_if(F.col("n") > 1).alias("dup_groups"),
     )
-    from_series = per_key.groupBy(*SERIES_KEY).agg(F.lit(1).cast("bigint").alias("series_groups")).select(
-        zero.alias("null_cells"), zero.alias("dup_groups"), zero.alias("gold_rows"), "series_groups",
+    zero = F.lit(0).cast("bigint")
+    from_overview = per_series.select(
+        F.col("null_cells").cast("bigint").alias("null_cells"),
+        F.col("dup_groups").cast("bigint").alias("dup_groups"),
+        F.col("gold_rows").cast("bigint").alias("gold_rows"),
+        F.lit(1).cast("bigint").alias("series_groups"),
         zero.alias("silver_rows"),
     )
     from_silver = silver.select(
         zero.alias("null_cells"), zero.alias("dup_groups"), zero.alias("gold_rows"), zero.alias("series_groups"),
         F.lit(1).cast("bigint").alias("silver_rows"),
     )
-    totals = from_keys.unionByName(from_series).unionByName(from_silver).agg(
+    totals = from_overview.unionByName(from_silver).agg(
         *[F.coalesce(F.sum(c), zero).alias(c) for c in
           ("null_cells", "dup_groups", "gold_rows", "series_groups", "silver_rows")]
     )

@@ -89,12 +89,17 @@ def _usable(overview: DataFrame) -> DataFrame:
     ).select("indicator", "ref_date", "year_month", "value")
 
 
-def monthly_table(overview: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Monthly publication table: one value per published name and month, the
-    value on the month's latest reference date (largest value on a tie).
-
-    ``max(struct(ref_date, value))`` is an ordinary aggregate, so the
-    reduction is partially aggregated on the map side."""
+def monthly_table(overview: DataFrame, catalog: DataFrame, reduce: str = "last") -> DataFrame:
+    """Monthly publication table: one value per published name and month.
+
+    ``reduce='last'`` takes the value on the month's latest reference date
+    (largest value on a tie); ``max(struct(ref_date, value))`` is an ordinary
+    aggregate, so the reduction is partially aggregated on the map side.
+    ``reduce='mean'`` takes the month's mean (see :func:`monthly_mean_table`)."""
+    if reduce == "mean":
+        return monthly_mean_table(overview, catalog).select("date", "indicator", "value")
+    if reduce != "last":
+        raise ValueError("reduce must be 'last' or 'mean'")
     named = _published_names(_usable(overview), catalog)
     last = named.groupBy(F.col("published").alias("indicator"), F.col("year_month").alias("date")).agg(
         F.max(F.struct("ref_date", "value")).alias("_last")
