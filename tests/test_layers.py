@@ -23,6 +23,7 @@ def _typed(spark, values, fn):
 
 
 def test_decimal_text(spark):
+    # made-up value texts covering the locale forms and placeholders feeds send
     cases = {
         "7,25": 7.25, "7.25": 7.25, "-0,4": -0.4, " 3,5 ": 3.5, "1e3": 1000.0, ".5": 0.5, "1.234": 1.234,
         "1.234,56": None, "...": None, "-": None, "X": None, "NaN": None, "1d": None, "0x1p3": None,
@@ -33,6 +34,7 @@ def test_decimal_text(spark):
 
 
 def test_day_first_dates(spark):
+    # made-up date texts: padded, unpadded, impossible, ISO, two-digit years
     cases = {
         "05/03/2020": dt.date(2020, 3, 5), "5/3/2020": dt.date(2020, 3, 5), "29/02/2020": dt.date(2020, 2, 29),
         "31/02/2020": None, "2020-03-05": None, "05/03/20": None, "05/03/2020 x": None, "": None, None: None,
