@@ -97,6 +97,9 @@ class Warehouse:
         this root's copy first when the catalog names another."""
         if not self._registered_here(layer, name):
             self._register(layer, name)
+        else:
+            # Files may have been added since the catalog listed them (a stream sink).
+            self.spark.catalog.refreshTable(f"{layer}.{name}")
         return self.spark.table(f"{layer}.{name}")
 
     def _register(self, layer: str, name: str) -> None:
