@@ -77,3 +77,14 @@ def test_quality_report_fails_on_lost_row(spark, small):
     shorter = overview.where(F.col("ref_date") != F.lit(first_key))
     report = {r.check_name: (r.observed, r.status) for r in quality.quality_report(silver, shorter).collect()}
     assert report["silver_vs_gold"][1] == "FAIL" and report["silver_vs_gold"][0] > 0
+
+
+def test_keys_survive_repartitioning(spark, small):
+    silver = layers.silver_rows(spark, small)
+    a = star.indicator_dimension(silver.repartition(3))
+    b = star.indicator_dimension(silver.repartition(11, "ref_date"))
+    assert a.count() == b.count() == a.select("indicator_id").distinct().count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    t1 = star.time_dimension(silver.repartition(5))
+    t2 = star.time_dimension(silver.coalesce(1))
+    assert t1.exceptAll(t2).count() == 0 and t2.exceptAll(t1).count() == 0
