@@ -193,3 +193,67 @@ def test_forecast_and_seasonal_shapes(spark, medium):
     for ind, factors in sums.items():
         assert len(factors) == 12, ind
         assert abs(sum(factors)) < 1e-6 * max(1.0, max(abs(f) for f in factors))
+
+
+def test_forecast_by_brute_force(spark, medium):
+    series = _monthly(spark, medium)
+    for r in jobs.forecast_next_month(spark, medium).collect():
+        s = series[r.indicator]
+        last = max(s)
+        window = sorted(m for m in s if m > last - 24)
+        if len(window) < 2:
+            want = s[last]
+        else:
+            x = np.array(window, dtype=float)
+            y = np.array([s[m] for m in window])
+            if np.all(x == x[0]):
+                want = s[last]
+            else:
+                slope, intercept = np.polyfit(x, y, 1)
+                want = intercept + slope * (last + 1)
+        assert math.isclose(r.forecast, want, rel_tol=1e-6, abs_tol=1e-6), r.indicator
+        assert r.months_used == len(window)
+
+
+def test_seasonal_adjustment_by_brute_force(spark, medium):
+    series = _monthly(spark, medium)
+    rows = jobs.seasonal_adjustment(spark, medium).collect()
+    got = {(r.indicator, int(r.date[:4]) * 12 + int(r.date[5:7]) - 1): r for r in rows}
+    for ind, s in series.items():
+        trend = {}
+        for m in s:
+            window = [m + k for k in range(-6, 7)]
+            if all(k in s for k in window):
+                trend[m] = (0.5 * s[m - 6] + sum(s[m + k] for k in range(-5, 6)) + 0.5 * s[m + 6]) / 12
+        raw = {}
+        for moy in range(12):
+            vals = [s[m] - trend[m] for m in trend if m % 12 == moy]
+            if vals:
+                raw[moy] = sum(vals) / len(vals)
+        factors = {}
+        if len(raw) == 12:
+            centre = sum(raw.values()) / 12
+            factors = {k: v - centre for k, v in raw.items()}
+        for m, v in s.items():
+            r = got[(ind, m)]
+            if m in trend:
+                assert math.isclose(r.trend, trend[m], rel_tol=1e-9, abs_tol=1e-9)
+            else:
+                assert r.trend is None
+            if m % 12 in factors:
+                assert math.isclose(r.seasonal, factors[m % 12], rel_tol=1e-6, abs_tol=1e-9)
+                assert math.isclose(r.adjusted, v - factors[m % 12], rel_tol=1e-9, abs_tol=1e-6)
+            else:
+                assert r.seasonal is None and r.adjusted is None
+
+
+def test_hp_trend_values_by_brute_force(spark, medium):
+    series = _monthly(spark, medium)
+    got = {}
+    for r in jobs.hp_trend(spark, medium).collect():
+        got.setdefault(r.indicator, []).append((r.date, r.trend))
+    for ind, s in series.items():
+        months = sorted(s)
+        want = hp_filter(np.array([s[m] for m in months]), 14400.0)
+        trend = [t for _, t in sorted(got[ind])]
+        assert np.allclose(trend, want, rtol=1e-9, atol=1e-9)
