@@ -35,6 +35,7 @@ REPORTS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one command."""
     parser = argparse.ArgumentParser(prog="indicator_warehouse")
     parser.add_argument("command", choices=["refresh", "export", "stream", "report"])
     parser.add_argument("landing", help="folder holding the landed feed tables")

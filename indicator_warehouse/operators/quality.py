@@ -61,7 +61,9 @@ def null_census(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def null_counts(overview: DataFrame, columns: Sequence[str] = ("indicator", "source", "ref_date", "value")) -> DataFrame:
+def null_counts(
+    overview: DataFrame, columns: Sequence[str] = ("indicator", "source", "ref_date", "value")
+) -> DataFrame:
     """A single row with the NULL count of each critical column (NaN is not NULL)."""
     return overview.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"{c}_nulls") for c in columns])
 

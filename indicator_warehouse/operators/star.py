@@ -42,6 +42,7 @@ def label_expression(overrides: Mapping[str, str] = DEFAULT_LABEL_OVERRIDES) ->
 
 
 def with_canonical_label(silver: DataFrame, overrides: Mapping[str, str] = DEFAULT_LABEL_OVERRIDES) -> DataFrame:
+    """Silver rows with their canonical indicator label added."""
     return silver.withColumn("indicator_label", label_expression(overrides))
 
 

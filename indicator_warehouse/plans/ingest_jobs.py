@@ -24,6 +24,7 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def payload_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted or rejected, with reason and element count, for every received document."""
     docs, reqs = _inputs(spark, folder)
     return payloads.classify_payloads(docs, reqs)
 
@@ -42,21 +43,25 @@ FROM feed_payloads p LEFT JOIN feed_requests r ON p.request_id = r.request_id
 
 
 def explode_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw text rows of every accepted series-feed document, tagged from the request."""
     docs, reqs = _inputs(spark, folder)
     return payloads.explode_series(docs, reqs)
 
 
 def explode_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw text rows of every accepted period-feed document, captions skipped."""
     docs, reqs = _inputs(spark, folder)
     return payloads.explode_periods(docs, reqs)
 
 
 def series_rows_from_payloads(spark: SparkSession, folder: str, ingested_at: datetime = DEFAULT_INGESTED_AT):
+    """Typed series-feed rows from the received documents, without storing them."""
     docs, reqs = _inputs(spark, folder)
     return bronze_ops.series_bronze(payloads.explode_series(docs, reqs), ingested_at)
 
 
 def period_rows_from_payloads(spark: SparkSession, folder: str, ingested_at: datetime = DEFAULT_INGESTED_AT):
+    """Typed period-feed rows from the received documents, without storing them."""
     docs, reqs = _inputs(spark, folder)
     return bronze_ops.period_bronze(payloads.explode_periods(docs, reqs), ingested_at)
 
@@ -84,6 +89,7 @@ def ingest_period_feed(spark: SparkSession, folder: str, ingested_at: datetime =
 
 
 def request_status_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request: attempts, accepted documents, elements received and completeness."""
     docs, reqs = _inputs(spark, folder)
     return request_ops.request_status(reqs, docs)
 
@@ -105,11 +111,13 @@ GROUP BY r.request_id, r.feed, r.indicator
 
 
 def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that still lack an accepted document, to resume an interrupted fetch."""
     docs, reqs = _inputs(spark, folder)
     return request_ops.pending_requests(reqs, docs)
 
 
 def duplicate_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat another document of the same request byte for byte."""
     return request_ops.duplicate_payloads(landed.feed_payloads(spark, folder))
 
 
@@ -121,6 +129,7 @@ FROM feed_payloads GROUP BY request_id, body HAVING count(*) > 1
 
 
 def payload_window_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted series document: elements dated outside the requested window."""
     docs, reqs = _inputs(spark, folder)
     return request_ops.payload_window_check(docs, reqs)
 

@@ -33,10 +33,12 @@ from indicator_warehouse.sources.tables import Warehouse
 
 
 def series_bronze_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed series-feed rows of a landing folder (lazy, nothing stored)."""
     return bronze_ops.series_bronze(landed.series_points(spark, folder))
 
 
 def period_bronze_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed period-feed rows of a landing folder, captions dropped (lazy, nothing stored)."""
     return bronze_ops.period_bronze(landed.period_points(spark, folder))
 
 
@@ -163,6 +165,7 @@ def fact_table_job(spark: SparkSession, folder: str, warehouse: Warehouse | None
 
 
 def canonical_label_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct silver series with their canonical indicator label."""
     return star.canonical_label(silver_rows(spark, folder))
 
 
@@ -170,14 +173,17 @@ def canonical_label_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coverage_series_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """First date, last date and rows per indicator and series code of the typed series feed."""
     return quality.coverage(series_bronze_rows(spark, folder), ["indicator", "series_code"])
 
 
 def coverage_period_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """First date, last date and rows per indicator of the typed period feed."""
     return quality.coverage(period_bronze_rows(spark, folder), ["indicator"], order=False)
 
 
 def null_census_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per column of both typed bronze feeds."""
     return quality.null_census(
         {"series": series_bronze_rows(spark, folder), "period": period_bronze_rows(spark, folder)}
     )
@@ -191,10 +197,12 @@ def quarantine_job(spark: SparkSession, folder: str, warehouse: Warehouse | None
 
 
 def deduplicate_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct landed series-feed rows with the number of copies of each."""
     return bronze_ops.deduplicate_landed(landed.series_points(spark, folder))
 
 
 def period_label_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per period-feed series: labels that match, contradict or cannot be checked against their codes."""
     return labels.label_consistency(landed.period_points(spark, folder))
 
 

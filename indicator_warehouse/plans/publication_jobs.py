@@ -26,6 +26,7 @@ MONTHLY_TABLE_SQL = over_monthly("SELECT date, indicator, value FROM monthly")
 
 
 def monthly_mean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly publication table with each month's mean and observation count."""
     return reports.monthly_mean_table(overview_rows(spark, folder), landed.indicator_catalog(spark, folder))
 
 
@@ -41,6 +42,7 @@ def monthly_export(spark: SparkSession, folder: str, path: str | None = None,
 
 
 def chronological_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every monthly publication row by month, then indicator."""
     return reports.chronological(monthly_rows(spark, folder))
 
 
@@ -48,10 +50,12 @@ CHRONOLOGICAL_LISTING_SQL = over_monthly("SELECT date, indicator, value FROM mon
 
 
 def indicator_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of each published indicator's monthly values."""
     return reports.indicator_mean(monthly_rows(spark, folder))
 
 
 def latest_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest published month per indicator."""
     return reports.latest_date(monthly_rows(spark, folder))
 
 
@@ -59,6 +63,7 @@ LATEST_DATE_SQL = over_monthly("SELECT indicator, max(date) AS latest_date FROM
 
 
 def indicator_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly values of the headline indicators by month."""
     return reports.indicator_trend(monthly_rows(spark, folder))
 
 
@@ -69,6 +74,7 @@ ORDER BY date, indicator
 
 
 def monthly_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline indicators side by side, one row per month."""
     return reports.monthly_pivot(monthly_rows(spark, folder))
 
 
@@ -83,6 +89,7 @@ GROUP BY date ORDER BY date
 
 
 def month_over_month_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each published value from the preceding calendar month."""
     return timeseries.month_over_month(monthly_rows(spark, folder))
 
 
@@ -103,6 +110,7 @@ MONTH_OVER_MONTH_CHANGE_SQL = _change_sql(1, "prev_value")
 
 
 def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each published value from the same month a year earlier."""
     return timeseries.year_over_year(monthly_rows(spark, folder))
 
 
@@ -110,34 +118,42 @@ YEAR_OVER_YEAR_CHANGE_SQL = _change_sql(12, "year_ago_value")
 
 
 def accumulated_12m(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rates compounded over the twelve months ending at each month."""
     return timeseries.accumulated_12m(monthly_rows(spark, folder))
 
 
 def rolling_mean_12m(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing twelve-month mean of each published indicator."""
     return timeseries.rolling_mean_12m(monthly_rows(spark, folder))
 
 
 def missing_month_interpolation(spark: SparkSession, folder: str) -> DataFrame:
+    """Published series with missing months filled by linear interpolation."""
     return timeseries.interpolate_missing_months(monthly_rows(spark, folder))
 
 
 def hp_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend and cycle of each published series by the Hodrick-Prescott filter."""
     return timeseries.hp_trend(monthly_rows(spark, folder))
 
 
 def seasonal_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonally adjusted published series (classical additive decomposition)."""
     return timeseries.seasonal_adjustment(monthly_rows(spark, folder))
 
 
 def forecast_next_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-month forecast of each published indicator from a recent linear trend."""
     return timeseries.forecast_next_month(monthly_rows(spark, folder))
 
 
 def pairwise_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of every pair of published indicators over their common months."""
     return timeseries.pairwise_correlation(monthly_rows(spark, folder))
 
 
 def monthly_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar months without a usable observation inside each series' span."""
     return timeseries.monthly_gaps(overview_rows(spark, folder))
 
 
@@ -157,12 +173,15 @@ WHERE m - prev > 1
 
 
 def value_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations more than four standard deviations from their series' mean."""
     return timeseries.value_outliers(overview_rows(spark, folder))
 
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of each series' values."""
     return timeseries.approx_value_quantiles(overview_rows(spark, folder))
 
 
 def approx_distinct_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct reference dates per series-feed series."""
     return timeseries.approx_distinct_dates(series_bronze_rows(spark, folder))

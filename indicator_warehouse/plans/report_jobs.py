@@ -64,6 +64,7 @@ def series_first_n(spark: SparkSession, folder: str, name: str = "selic", n: int
 
 
 def coverage_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """First date, last date and rows per indicator and source of silver."""
     return quality.coverage(silver_rows(spark, folder), ["indicator", "source"])
 
 
@@ -74,6 +75,7 @@ FROM silver GROUP BY indicator, source ORDER BY indicator, source
 
 
 def coverage_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """First date, last date and rows per indicator and source of the overview."""
     return quality.coverage(overview_rows(spark, folder), ["indicator", "source"])
 
 
@@ -84,6 +86,7 @@ FROM overview GROUP BY indicator, source ORDER BY indicator, source
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of the overview's indicator, source, date and value."""
     return quality.null_counts(overview_rows(spark, folder))
 
 
@@ -97,6 +100,7 @@ FROM overview
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Overview keys held by more than one row, largest groups first."""
     return quality.duplicate_keys(overview_rows(spark, folder))
 
 
@@ -107,6 +111,7 @@ FROM overview GROUP BY indicator, source, ref_date HAVING count(*) > 1 ORDER BY
 
 
 def volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Overview rows per indicator and source."""
     return quality.volume(overview_rows(spark, folder))
 
 
@@ -116,6 +121,7 @@ SELECT indicator, source, count(*) AS row_count FROM overview GROUP BY indicator
 
 
 def date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last reference date per indicator and source."""
     return quality.date_range(overview_rows(spark, folder))
 
 
@@ -126,6 +132,7 @@ FROM overview GROUP BY indicator, source ORDER BY indicator, source
 
 
 def value_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded minimum, maximum and mean value per indicator and source."""
     return quality.value_range(overview_rows(spark, folder))
 
 
@@ -137,6 +144,7 @@ FROM overview GROUP BY indicator, source ORDER BY indicator, source
 
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of silver and the overview and their difference."""
     return quality.reconcile_counts(silver_rows(spark, folder), overview_rows(spark, folder))
 
 
@@ -147,6 +155,7 @@ FROM (SELECT count(*) AS n FROM silver) s, (SELECT count(*) AS n FROM overview)
 
 
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The six named quality checks with observed figure and verdict."""
     return quality.quality_report(silver_rows(spark, folder), overview_rows(spark, folder))
 
 
@@ -170,6 +179,7 @@ UNION ALL SELECT 'silver_vs_gold', n, CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' EN
 
 
 def calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and value statistics per series at quarter, year and all-time grain."""
     return reports.calendar_rollup(overview_rows(spark, folder))
 
 
@@ -184,10 +194,12 @@ GROUP BY GROUPING SETS ((indicator, source, year, quarter), (indicator, source,
 
 
 def ipca_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The IPCA history, value column named ``ipca``."""
     return indicator_history(spark, folder, "ipca")
 
 
 def selic_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The SELIC history, value column named ``selic``."""
     return indicator_history(spark, folder, "selic")
 
 
@@ -196,6 +208,7 @@ SELIC_HISTORY_SQL = _history_sql("selic")
 
 
 def catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogued series against the series present in silver."""
     return quality.catalog_reconciliation(silver_rows(spark, folder), landed.indicator_catalog(spark, folder))
 
 

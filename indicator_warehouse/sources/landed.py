@@ -52,20 +52,25 @@ def spread_small_scan(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def series_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed series-feed rows, spread over the cluster when the landing is under-split."""
     return spread_small_scan(read_landed(spark, folder, "series_points"), ["series_code", "data"])
 
 
 def period_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed period-feed rows, spread over the cluster when the landing is under-split."""
     return spread_small_scan(read_landed(spark, folder, "period_points"), ["doc_id", "pos"])
 
 
 def feed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The request manifest."""
     return read_landed(spark, folder, "feed_requests")
 
 
 def feed_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The received documents."""
     return read_landed(spark, folder, "feed_payloads")
 
 
 def indicator_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The configured indicators with their published names."""
     return read_landed(spark, folder, "indicator_catalog")
