@@ -211,8 +211,14 @@ def test_monthly_export_reads_back(spark, small):
     assert back.count() == stored.count()
     assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
     import glob
-    first = sorted(glob.glob(path.replace("file:", "") + "/part-*.csv"))[0]
-    assert open(first, encoding="utf-8").readline().strip() == "date,indicator,value"
+    parts = sorted(glob.glob(path.replace("file:", "") + "/part-*.csv"))
+    assert open(parts[0], encoding="utf-8").readline().strip() == "date,indicator,value"
+    import csv
+    keys = []
+    for part in parts:
+        with open(part, encoding="utf-8", newline="") as fh:
+            keys += [(row["indicator"], row["date"]) for row in csv.DictReader(fh)]
+    assert keys == sorted(keys) and len(keys) == stored.count()
     rows = stored.count()
     publication_jobs.monthly_export(spark, small, path=path, warehouse=wh)
     assert read_csv_export(spark, path).count() == rows
