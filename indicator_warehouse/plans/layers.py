@@ -13,6 +13,9 @@ Two kinds of entry point live here:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +61,16 @@ def overview_rows(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------- storing jobs
 
 
+def in_parallel(*writes: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent table writes as concurrent Spark jobs and return their
+    results in order. The scheduler interleaves their tasks, so small writes
+    and the tails of large ones overlap instead of queueing; an error in any
+    write is raised here."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(w) for w in writes]
+        return [f.result() for f in futures]
+
+
 def series_bronze_job(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Type the landed series feed and store it as ``bronze.series_feed``."""
     wh = warehouse or Warehouse.for_landing(spark, folder)
@@ -71,16 +84,25 @@ def period_bronze_job(spark: SparkSession, folder: str, warehouse: Warehouse | N
 
 
 def silver_from_bronze(wh: Warehouse, series_bronze: DataFrame, period_bronze: DataFrame) -> DataFrame:
-    """Store both conformed feeds, then their union, and return the stored union."""
-    series = wh.write(conform_series(series_bronze), "silver", "series_feed")
-    periods = wh.write(conform_periods(period_bronze), "silver", "period_feed")
+    """Store both conformed feeds (concurrently), then their union, and return the stored union."""
+    wh.ensure_layer("silver")
+    series, periods = in_parallel(
+        lambda: wh.write(conform_series(series_bronze), "silver", "series_feed"),
+        lambda: wh.write(conform_periods(period_bronze), "silver", "period_feed"),
+    )
     return wh.write(unify(series, periods), "silver", "observations")
 
 
 def bronze_to_silver_job(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build and store bronze and silver; return the stored unified silver table."""
     wh = warehouse or Warehouse.for_landing(spark, folder)
-    return silver_from_bronze(wh, series_bronze_job(spark, folder, wh), period_bronze_job(spark, folder, wh))
+    return silver_from_bronze(wh, *bronze_jobs(spark, folder, wh))
+
+
+def bronze_jobs(spark: SparkSession, folder: str, wh: Warehouse) -> list[DataFrame]:
+    """Type and store both landed feeds concurrently; return (series, period)."""
+    wh.ensure_layer("bronze")
+    return in_parallel(lambda: series_bronze_job(spark, folder, wh), lambda: period_bronze_job(spark, folder, wh))
 
 
 class KeyIntegrityError(RuntimeError):
@@ -110,14 +132,24 @@ def check_key_integrity(dim_time: DataFrame, dim_indicator: DataFrame, fact: Dat
 def gold_from_silver(wh: Warehouse, silver: DataFrame, check_keys: bool = True) -> dict[str, DataFrame]:
     """Store the gold tables built from stored silver and return them.
 
-    The source-label draft of the indicator dimension is stored first and then
-    replaced, schema included, by the canonical-label dimension the fact uses.
+    The time dimension, the indicator dimension, the fact and the overview are
+    independent projections or DISTINCTs of silver and are written
+    concurrently. The source-label draft of the indicator dimension is stored
+    first and then replaced, schema included, by the canonical-label dimension
+    the fact uses. Key integrity and row counts are checked afterwards.
     """
-    dim_time = wh.write(star.time_dimension(silver), "gold", "dim_time")
-    wh.write(star.source_label_dimension(silver), "gold", "dim_indicator", replace_schema=True)
-    dim_indicator = wh.write(star.indicator_dimension(silver), "gold", "dim_indicator", replace_schema=True)
-    fact = wh.write(star.build_fact(silver), "gold", "fact")
-    overview = wh.write(star.build_overview(silver), "gold", "overview", cluster_by=["indicator", "ref_date"])
+    wh.ensure_layer("gold")
+
+    def indicator_dimensions() -> DataFrame:
+        wh.write(star.source_label_dimension(silver), "gold", "dim_indicator", replace_schema=True)
+        return wh.write(star.indicator_dimension(silver), "gold", "dim_indicator", replace_schema=True)
+
+    dim_time, dim_indicator, fact, overview = in_parallel(
+        lambda: wh.write(star.time_dimension(silver), "gold", "dim_time"),
+        indicator_dimensions,
+        lambda: wh.write(star.build_fact(silver), "gold", "fact"),
+        lambda: wh.write(star.build_overview(silver), "gold", "overview", cluster_by=["indicator", "ref_date"]),
+    )
     if check_keys:
         check_key_integrity(dim_time, dim_indicator, fact)
     # Parquet keeps row counts in its footers, so these counts read no data.

@@ -67,7 +67,13 @@ class Warehouse:
 
     def ensure_layer(self, layer: str) -> None:
         """Create the layer's database when absent."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
+        if not self.spark.catalog.databaseExists(layer):
+            try:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
+            except Exception:
+                # another job created it between the check and the statement
+                if not self.spark.catalog.databaseExists(layer):
+                    raise
 
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{layer}.{name}")
