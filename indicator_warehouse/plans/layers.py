@@ -321,3 +321,29 @@ DEDUPLICATE_LANDED_ROWS_SQL = """
 SELECT batch_id, indicator, series_code, data, valor, ingested_at, count(*) AS copies
 FROM series_points GROUP BY ALL
 """
+
+
+def silver_series_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The conformed series feed alone: the silver per-feed table of the series provider."""
+    return conform_series(series_bronze_rows(spark, folder))
+
+
+def silver_period_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The conformed period feed alone: the silver per-feed table of the period provider."""
+    return conform_periods(period_bronze_rows(spark, folder))
+
+
+_CALENDAR_SQL = """CAST(year(ref_date) AS INTEGER) AS year, CAST(month(ref_date) AS INTEGER) AS month,
+       CAST(quarter(ref_date) AS INTEGER) AS quarter, strftime(ref_date, '%Y-%m') AS year_month"""
+
+SILVER_SERIES_FEED_SQL = over_layers(f"""
+SELECT indicator, 'BCB_SGS' AS source, series_code AS source_code, indicator AS source_label, ref_date,
+       {_CALENDAR_SQL}, value, ingested_at
+FROM series_bronze
+""")
+
+SILVER_PERIOD_FEED_SQL = over_layers(f"""
+SELECT indicator, source, variable_code AS source_code, period_label AS source_label, ref_date,
+       {_CALENDAR_SQL}, value, ingested_at
+FROM period_bronze
+""")

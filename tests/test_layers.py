@@ -68,10 +68,12 @@ CASES = [
     (layers.null_census_bronze, layers.NULL_CENSUS_SQL),
     (lambda s, f: layers.quarantine_job(s, f), layers.BAD_ROWS_QUARANTINE_SQL),
     (layers.deduplicate_landed_rows, layers.DEDUPLICATE_LANDED_ROWS_SQL),
+    (layers.silver_series_feed, layers.SILVER_SERIES_FEED_SQL),
+    (layers.silver_period_feed, layers.SILVER_PERIOD_FEED_SQL),
 ]
 IDS = ["series_bronze", "period_bronze", "silver", "overview", "canonical_label", "time_dimension",
        "source_label_dimension", "indicator_dimension", "fact", "coverage_series", "coverage_period",
-       "null_census", "quarantine", "deduplicate"]
+       "null_census", "quarantine", "deduplicate", "silver_series_feed", "silver_period_feed"]
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
