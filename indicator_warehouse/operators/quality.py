@@ -223,3 +223,33 @@ def catalog_reconciliation(silver: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce(F.col("_rows"), F.lit(0).cast("bigint")).alias("row_count"),
         "published_name",
     )
+
+
+def frequency_check(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Observed dates per month of each catalogued series against its declared
+    frequency: a monthly series should have one dated value per month, a daily
+    one more than one on average. Observations are reduced to distinct dates
+    per series before anything meets the catalog."""
+    dated = silver.where(
+        F.col("indicator").isNotNull() & F.col("source").isNotNull()
+        & F.col("ref_date").isNotNull() & F.col("value").isNotNull()
+    )
+    per_month = (
+        dated.select("indicator", "source", "ref_date", "year_month").distinct()
+        .groupBy("indicator", "source", "year_month").agg(F.count(F.lit(1)).alias("_dates"))
+    )
+    per_series = per_month.groupBy("indicator", "source").agg(
+        F.count(F.lit(1)).alias("months_observed"),
+        F.avg("_dates").alias("mean_dates_per_month"),
+        F.max("_dates").alias("max_dates_per_month"),
+    )
+    declared = catalog.select("indicator", "source", "frequency")
+    joined = declared.join(per_series, ["indicator", "source"], "inner")
+    consistent = (
+        F.when(F.col("frequency") == "monthly", F.col("max_dates_per_month") == 1)
+        .when(F.col("frequency") == "daily", F.col("mean_dates_per_month") > 1)
+    )
+    return joined.select(
+        "indicator", "source", "frequency", "months_observed", "mean_dates_per_month",
+        F.col("max_dates_per_month").cast("bigint").alias("max_dates_per_month"), consistent.alias("consistent"),
+    )

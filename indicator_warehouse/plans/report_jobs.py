@@ -220,3 +220,24 @@ SELECT CASE WHEN p.n IS NOT NULL THEN p.indicator ELSE c.indicator END AS indica
        coalesce(p.n, 0) AS row_count, c.published_name
 FROM present p FULL OUTER JOIN indicator_catalog c ON p.indicator = c.indicator AND p.source = c.source
 """)
+
+
+def frequency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed dates per month of catalogued series against their declared frequency."""
+    return quality.frequency_check(silver_rows(spark, folder), landed.indicator_catalog(spark, folder))
+
+
+FREQUENCY_CHECK_SQL = over_layers("""
+, per_month AS (
+    SELECT indicator, source, year_month, count(DISTINCT ref_date) AS dates FROM silver
+    WHERE indicator IS NOT NULL AND source IS NOT NULL AND ref_date IS NOT NULL AND value IS NOT NULL
+    GROUP BY indicator, source, year_month),
+per_series AS (
+    SELECT indicator, source, count(*) AS months_observed, avg(dates) AS mean_dates_per_month,
+           max(dates) AS max_dates_per_month
+    FROM per_month GROUP BY indicator, source)
+SELECT c.indicator, c.source, c.frequency, p.months_observed, p.mean_dates_per_month, p.max_dates_per_month,
+       CASE WHEN c.frequency = 'monthly' THEN p.max_dates_per_month = 1
+            WHEN c.frequency = 'daily' THEN p.mean_dates_per_month > 1 END AS consistent
+FROM indicator_catalog c JOIN per_series p ON c.indicator = p.indicator AND c.source = p.source
+""")

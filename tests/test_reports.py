@@ -24,6 +24,7 @@ CASES = [
     (jobs.ipca_history, jobs.IPCA_HISTORY_SQL, ["ref_date"]),
     (jobs.selic_history, jobs.SELIC_HISTORY_SQL, ["ref_date"]),
     (jobs.catalog_reconciliation, jobs.CATALOG_RECONCILIATION_SQL, None),
+    (jobs.frequency_check, jobs.FREQUENCY_CHECK_SQL, None),
 ]
 
 
