@@ -7,4 +7,13 @@ a DataFrame transformation that Spark partitions, so the same code serves a
 handful of series on a laptop and millions of series on a cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions this package runs on executors (the fetcher, the label
+# normalisation and the trend solve) are shipped by value with each job, so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
