@@ -45,8 +45,13 @@ def spread_small_scan(df: DataFrame, columns: list[str]) -> DataFrame:
     task slots (a landing of few, large row groups), so typing and partial
     aggregation use every core. A landing of many files is left as read: it
     is already split, and spreading it would shuffle the whole input."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without a local SparkContext (Spark Connect) read as is
+        return df
+    if splits >= slots:
         return df
     return df.repartition(slots, *columns)
 
