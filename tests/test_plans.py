@@ -88,3 +88,11 @@ def test_keys_survive_repartitioning(spark, small):
     t1 = star.time_dimension(silver.repartition(5))
     t2 = star.time_dimension(silver.coalesce(1))
     assert t1.exceptAll(t2).count() == 0 and t2.exceptAll(t1).count() == 0
+
+
+def test_command_line_report(spark, small, capsys):
+    from indicator_warehouse.__main__ import main
+
+    main(["report", small, "--name", "quality_checks"])
+    out = capsys.readouterr().out
+    assert "silver_vs_gold" in out and "PASS" in out
