@@ -224,3 +224,23 @@ def test_monthly_export_reads_back(spark, small):
     rows = stored.count()
     publication_jobs.monthly_export(spark, small, path=path, warehouse=wh)
     assert read_csv_export(spark, path).count() == rows
+
+
+def test_refresh_rerun_after_stop_is_identical(spark, small, monkeypatch):
+    wh = _warehouse(spark, "stopped")
+    tables = [("bronze", "series_feed"), ("bronze", "period_feed"), ("silver", "observations"),
+              ("gold", "dim_time"), ("gold", "dim_indicator"), ("gold", "fact"), ("gold", "overview"),
+              ("gold", "monthly")]
+    refresh.full_refresh(spark, small, wh).collect()
+    clean = {t: sorted(map(tuple, wh.read(*t).collect()), key=repr) for t in tables}
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("simulated stop after silver")
+
+    monkeypatch.setattr(refresh, "gold_from_silver", stop)
+    with pytest.raises(RuntimeError):
+        refresh.full_refresh(spark, small, wh)
+    monkeypatch.undo()
+    refresh.full_refresh(spark, small, wh).collect()
+    again = {t: sorted(map(tuple, wh.read(*t).collect()), key=repr) for t in tables}
+    assert again == clean
