@@ -43,7 +43,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--name", choices=sorted(REPORTS), default="indicator_summary", help="report (report)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"indicator_warehouse {args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"indicator_warehouse {args.command}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if args.command == "refresh":
         refresh.full_refresh(spark, args.landing).show(truncate=False)
     elif args.command == "export":
