@@ -14,6 +14,6 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # Functions this package runs on executors (the fetcher, the label
-# normalisation and the trend solve) are shipped by value with each job, so
+# normalisation, the trend solve and the forecaster) are shipped by value with each job, so
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

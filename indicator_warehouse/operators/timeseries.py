@@ -192,28 +192,77 @@ def seasonal_adjustment(monthly: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_month(monthly: DataFrame, window_months: int = 24) -> DataFrame:
-    """Next-month forecast per indicator from a least-squares line through the
-    months with rows among the last ``window_months`` months; with fewer than
-    two such months, the last value carries forward."""
-    base = _with_month(monthly).withColumn("_last_m", F.max("_m").over(Window.partitionBy("indicator")))
-    recent = base.where(F.col("_m") > F.col("_last_m") - window_months)
-    fit = recent.groupBy("indicator").agg(
-        F.max("_m").alias("_last_m"),
-        F.max_by("value", "_m").alias("last_value"),
-        F.count(F.lit(1)).alias("months_used"),
-        F.regr_slope("value", "_m").alias("slope"),
-        F.regr_intercept("value", "_m").alias("intercept"),
-    )
-    line = F.col("intercept") + F.col("slope") * (F.col("_last_m") + 1)
-    return fit.select(
-        "indicator",
-        month_text_from_index(F.col("_last_m") + 1).alias("date"),
-        F.when(F.col("months_used") >= 2, F.coalesce(line, F.col("last_value")))
-        .otherwise(F.col("last_value")).alias("forecast"),
-        "last_value",
-        "slope",
-        F.col("months_used").cast("int").alias("months_used"),
+# Smoothing weights tried by the forecaster; 1.0 is the last value itself.
+SMOOTHING_ALPHAS = (0.1, 0.2, 0.3, 0.5, 0.7, 0.9, 1.0)
+
+
+def _one_step_predictions(y: np.ndarray, method: str, alpha: float) -> np.ndarray:
+    """Prediction of y[t] from y[:t] for t = 1..n-1 under one method."""
+    if method == "drift":
+        steps = np.arange(1, len(y))
+        cumulative = np.cumsum(np.diff(y))
+        mean_step = np.concatenate([[0.0], cumulative[:-1] / steps[:-1]])
+        return y[:-1] + mean_step
+    level = np.empty(len(y) - 1)
+    current = y[0]
+    for t in range(1, len(y)):
+        level[t - 1] = current
+        current = alpha * y[t] + (1 - alpha) * current
+    return level
+
+
+def _next_value(y: np.ndarray, method: str, alpha: float) -> float:
+    if method == "drift":
+        return float(y[-1] + (y[-1] - y[0]) / (len(y) - 1)) if len(y) > 1 else float(y[-1])
+    current = y[0]
+    for value in y[1:]:
+        current = alpha * value + (1 - alpha) * current
+    return float(current)
+
+
+def forecast_next_month(monthly: DataFrame, backtest_months: int = 24) -> DataFrame:
+    """Next-month forecast per published indicator, by the method that would
+    have forecast its own recent past best.
+
+    Candidates are simple exponential smoothing over a grid of weights (weight
+    1.0 is the last value carried forward) and the drift method (last value
+    plus the mean monthly change). Each is scored by its mean absolute
+    one-step-ahead error over the last ``backtest_months`` months of the
+    series; the best (the simplest on a tie) forecasts the month after the
+    latest published one. Months are taken in order as consecutive steps. Each
+    indicator's series is one group of at most twelve rows per year."""
+
+    def per_indicator(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
+        y = pdf["value"].to_numpy(dtype=float)
+        last = pdf["date"].iloc[-1]
+        year, month = int(last[:4]), int(last[5:7])
+        next_date = f"{year + month // 12:04d}-{month % 12 + 1:02d}"
+        candidates = [("smoothing", a) for a in sorted(SMOOTHING_ALPHAS, reverse=True)] + [("drift", 0.0)]
+        best = ("smoothing", 1.0, None)
+        if len(y) > 1:
+            window = min(backtest_months, len(y) - 1)
+            scored = []
+            for method, alpha in candidates:
+                errors = np.abs(_one_step_predictions(y, method, alpha) - y[1:])[-window:]
+                scored.append((float(errors.mean()), method, alpha))
+            error, method, alpha = min(scored, key=lambda c: c[0])
+            best = (method, alpha, error)
+        method, alpha, error = best
+        return pd.DataFrame({
+            "indicator": [pdf["indicator"].iloc[0]],
+            "date": [next_date],
+            "forecast": [_next_value(y, method, alpha)],
+            "last_value": [float(y[-1])],
+            "method": ["drift" if method == "drift" else f"smoothing {alpha:g}"],
+            "backtest_mae": [error],
+            "months_used": [len(y)],
+        })
+
+    return monthly.select("date", "indicator", "value").groupBy("indicator").applyInPandas(
+        per_indicator,
+        "indicator string, date string, forecast double, last_value double, method string, "
+        "backtest_mae double, months_used int",
     )
 
 

@@ -143,7 +143,7 @@ def seasonal_adjustment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_next_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Next-month forecast of each published indicator from a recent linear trend."""
+    """Next-month forecast of each published indicator by its best backtested simple method."""
     return timeseries.forecast_next_month(monthly_rows(spark, folder))
 
 

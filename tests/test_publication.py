@@ -195,24 +195,55 @@ def test_forecast_and_seasonal_shapes(spark, medium):
         assert abs(sum(factors)) < 1e-6 * max(1.0, max(abs(f) for f in factors))
 
 
+def _ses_path(y, alpha):
+    level, preds = y[0], []
+    for v in y[1:]:
+        preds.append(level)
+        level = alpha * v + (1 - alpha) * level
+    return preds, level
+
+
 def test_forecast_by_brute_force(spark, medium):
     series = _monthly(spark, medium)
     for r in jobs.forecast_next_month(spark, medium).collect():
         s = series[r.indicator]
-        last = max(s)
-        window = sorted(m for m in s if m > last - 24)
-        if len(window) < 2:
-            want = s[last]
-        else:
-            x = np.array(window, dtype=float)
-            y = np.array([s[m] for m in window])
-            if np.all(x == x[0]):
-                want = s[last]
-            else:
-                slope, intercept = np.polyfit(x, y, 1)
-                want = intercept + slope * (last + 1)
-        assert math.isclose(r.forecast, want, rel_tol=1e-6, abs_tol=1e-6), r.indicator
-        assert r.months_used == len(window)
+        y = [s[m] for m in sorted(s)]
+        if len(y) == 1:
+            assert r.forecast == y[0] and r.backtest_mae is None
+            continue
+        window = min(24, len(y) - 1)
+        scores = {}
+        for alpha in (1.0, 0.9, 0.7, 0.5, 0.3, 0.2, 0.1):
+            preds, level = _ses_path(y, alpha)
+            errs = [abs(p - v) for p, v in zip(preds, y[1:])][-window:]
+            scores[f"smoothing {alpha:g}"] = (sum(errs) / len(errs), level)
+        drift_preds = [y[t - 1] + ((y[t - 1] - y[0]) / (t - 1) if t > 1 else 0.0) for t in range(1, len(y))]
+        errs = [abs(p - v) for p, v in zip(drift_preds, y[1:])][-window:]
+        scores["drift"] = (sum(errs) / len(errs), y[-1] + (y[-1] - y[0]) / (len(y) - 1))
+        best = min(scores.values(), key=lambda v: v[0])[0]
+        assert math.isclose(r.backtest_mae, best, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(scores[r.method][0], best, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r.forecast, scores[r.method][1], rel_tol=1e-9, abs_tol=1e-9)
+        assert r.months_used == len(y)
+
+
+def test_forecast_held_out_accuracy(spark, medium):
+    """Forecast each series' last month from the months before it: the error
+    stays within a tenth of the naive last-value forecast."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from indicator_warehouse.operators import timeseries
+
+    monthly = jobs.monthly_rows(spark, medium)
+    ranked = monthly.withColumn("_r", F.row_number().over(Window.partitionBy("indicator").orderBy(F.desc("date"))))
+    held = ranked.where("_r = 1").select("indicator", F.col("date").alias("held"), F.col("value").alias("actual"))
+    fc = timeseries.forecast_next_month(ranked.where("_r > 1").drop("_r"))
+    r = fc.join(held, "indicator").where(F.col("date") == F.col("held")).agg(
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
+        F.avg(F.abs(F.col("last_value") - F.col("actual"))).alias("naive"),
+    ).collect()[0]
+    assert r.mae <= 1.1 * r.naive
 
 
 def test_seasonal_adjustment_by_brute_force(spark, medium):
