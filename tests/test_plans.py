@@ -96,3 +96,37 @@ def test_command_line_report(spark, small, capsys):
     main(["report", small, "--name", "quality_checks"])
     out = capsys.readouterr().out
     assert "silver_vs_gold" in out and "PASS" in out
+
+
+def test_shared_folder_prefers_the_session_setting_and_falls_back_once():
+    from indicator_warehouse.sources.tables import shared_folder
+
+    class Conf:
+        def __init__(self, value):
+            self.value = value
+
+        def get(self, key, default=None):
+            return self.value if key == "spark.checkpoint.dir" else default
+
+    class Context:
+        def __init__(self):
+            self.dir = None
+
+        def getConf(self):
+            return Conf(None)
+
+        def getCheckpointDir(self):
+            return self.dir
+
+        def setCheckpointDir(self, folder):
+            self.dir = folder + "/uuid"
+
+    class Session:
+        def __init__(self, value):
+            self.conf = Conf(value)
+            self.sparkContext = Context()
+
+    assert shared_folder(Session("hdfs://nn/shared/")) == "hdfs://nn/shared"
+    unset = Session(None)
+    first = shared_folder(unset)
+    assert first.endswith("/uuid") and shared_folder(unset) == first
