@@ -4,7 +4,9 @@ Monthly operators work on a month index (months since year 0), so "the
 previous calendar month" is a range-window offset of one and a missing month
 is simply absent from the frame. Windows are partitioned by indicator over
 the monthly table, whose groups are bounded by the calendar (twelve rows per
-year of history), never by the number of landed rows.
+year of history), never by the number of landed rows. The two per-series
+numerical steps (the Hodrick-Prescott solve and the forecaster's backtest)
+run in ``applyInPandas`` on exactly those bounded groups.
 """
 
 from __future__ import annotations
