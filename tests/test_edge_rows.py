@@ -66,7 +66,8 @@ def test_changes_do_not_bridge_gaps(spark):
 
 def test_accumulated_needs_twelve_months(spark):
     rows = [(f"2020-{k:02d}", "IPCA", 1.0) for k in range(1, 13)] + [("2021-02", "IPCA", 1.0), ("2020-12", "X", 1.0)]
-    got = {r.date: (r.accumulated, r.months_present) for r in timeseries.accumulated_12m(_monthly(spark, rows)).collect()}
+    acc = timeseries.accumulated_12m(_monthly(spark, rows)).collect()
+    got = {r.date: (r.accumulated, r.months_present) for r in acc}
     assert set(got) == {f"2020-{k:02d}" for k in range(1, 13)} | {"2021-02"}
     assert math.isclose(got["2020-12"][0], (1.01 ** 12 - 1) * 100, rel_tol=1e-12)
     assert got["2020-12"][1] == 12

@@ -78,7 +78,8 @@ def test_rolling_and_accumulated_by_brute_force(spark, medium):
 
 def test_interpolation_by_brute_force(spark, medium):
     series = _monthly(spark, medium)
-    got = {(r.indicator, r.date): (r.value, r.filled) for r in jobs.missing_month_interpolation(spark, medium).collect()}
+    filled = jobs.missing_month_interpolation(spark, medium).collect()
+    got = {(r.indicator, r.date): (r.value, r.filled) for r in filled}
     expected_count = sum(max(s) - min(s) + 1 for s in series.values())
     assert len(got) == expected_count
     for ind, s in series.items():
