@@ -9,8 +9,9 @@ overlaps are counted fragment by fragment and summed per pair.
 Only links between different sets are sought: documents with equal sets form a
 class with one representative. Within a group that shares a fragment, members are
 compared with one of them; only where that leaves the group in several components
-are members of different components compared. A large group of near copies thus
-costs one comparison per member, yet no link that joins components is lost.
+are links sought across these, among members that differ from the pivot in the
+same way. A large group of near copies thus costs about one comparison per
+member, yet no link that joins components is lost.
 """
 
 from __future__ import annotations
@@ -156,19 +157,8 @@ def meet(open_rows: DataFrame) -> DataFrame:
     )
 
 
-def linked(documents: DataFrame, pairs: DataFrame, sizes: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
-    """Those of the pairs (a, b) whose sets overlap by ``share``.
-
-    Each pair's overlap is counted apart in every fragment of the n-gram order, then summed.
-    """
-    kept, whole = share
-    size_a, size_b = (sizes.select(F.col("doc").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab")
-    pairs = written(
-        pairs.join(size_a, "a").join(size_b, "b")
-        .where(F.least("n_a", "n_b") * whole >= F.greatest("n_a", "n_b") * kept), "pairs",
-    )
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text").join(needed, "doc_id")
+def set_parts(documents: DataFrame, needed: DataFrame, size: int) -> DataFrame:
+    """doc, part and grams: the n-gram sets of the ``needed`` docs, cut into PARTS fragments."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -176,25 +166,94 @@ def linked(documents: DataFrame, pairs: DataFrame, sizes: DataFrame, size: int,
             for i, grams in zip(batch.column("doc_id").to_pylist(), shingles(words_of(text_bytes(batch.column("text"))), size)):
                 edges = np.searchsorted(grams, np.arange(1, PARTS, dtype=np.uint64) << np.uint64(61)).tolist()
                 for k, (s, e) in enumerate(zip([0, *edges], [*edges, len(grams)])):
-                    if s < e:
-                        doc.append(i)
-                        part.append(k)
-                        held.append(grams[s:e].view(np.int64))
+                    doc.append(i)
+                    part.append(k)
+                    held.append(grams[s:e].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc, pa.int64()), pa.array(part, pa.int32()), pa.array(held, pa.list_(pa.int64()))], ["doc", "part", "grams"]
             )
 
-    parts = written(texts.mapInArrow(cut, "doc bigint, part int, grams array<bigint>"), "set-parts")
-    of_a = parts.select(F.col("doc").alias("a"), "part", F.col("grams").alias("grams_a"))
-    of_b = parts.select(F.col("doc").alias("b"), "part", F.col("grams").alias("grams_b"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text").join(needed.select(F.col("doc").alias("doc_id")), "doc_id")
+    return written(texts.mapInArrow(cut, "doc bigint, part int, grams array<bigint>"), "set-parts")
+
+
+def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
+    """The table's doc and columns under names of one side of a pair."""
+    return table.select(F.col("doc").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+
+def linked(documents: DataFrame, pairs: DataFrame, sizes: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
+    """Those of the pairs (a, b) whose sets overlap by ``share``.
+
+    Each pair's overlap is counted apart in every fragment of the n-gram order, then summed.
+    """
+    kept, whole = share
+    pairs = written(
+        pairs.join(side(sizes, "a", "n"), "a").join(side(sizes, "b", "n"), "b")
+        .where(F.least("n_a", "n_b") * whole >= F.greatest("n_a", "n_b") * kept), "pairs",
+    )
+    parts = set_parts(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), size)
     common = F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common")
     return (
-        pairs.join(of_a, "a").join(of_b, ["b", "part"]).groupBy("a", "b", "n_a", "n_b").agg(common)
+        pairs.join(side(parts, "a", "part", "grams").withColumnRenamed("part_a", "part"), "a")
+        .join(side(parts, "b", "part", "grams").withColumnRenamed("part_b", "part"), ["b", "part"])
+        .groupBy("a", "b", "n_a", "n_b").agg(common)
         .where(F.col("common") * whole >= (F.col("n_a") + F.col("n_b") - F.col("common")) * kept)
         .select("a", "b")
     )
 
 
+def close_pairs(
+    documents: DataFrame, stars: DataFrame, sizes: DataFrame, size: int, share: tuple[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Links and further pairs to compare within groups, given as (pivot, doc).
+
+    Each member is described by the n-grams in which it differs from its pivot.
+    Two members that differ from each other in few n-grams, but not both from the
+    pivot, must share many of those. So they share one among the rarest of each,
+    which near copies with edits of their own do not: of a large group of these,
+    hardly any pairs are left. Returns (a, b) links to pivots, and the rare
+    differences (pivot, gram, doc, n, far, place) for :func:`rare_partners`.
+    """
+    kept, whole = share
+    needed = stars.select(F.explode(F.array("pivot", "doc")).alias("doc")).distinct()
+    parts = set_parts(documents, needed, size)
+    pivots = parts.select(F.col("doc").alias("pivot"), "part", F.col("grams").alias("of_pivot"))
+    apart = F.array_union(F.array_except("grams", "of_pivot"), F.array_except("of_pivot", "grams"))
+    differing = written(
+        stars.join(parts, "doc").join(pivots, ["pivot", "part"]).select("pivot", "doc", F.explode(apart).alias("gram")), "differences"
+    )
+    far = stars.join(differing.groupBy("pivot", "doc").agg(F.count("*").alias("far")), ["pivot", "doc"])
+    far = far.join(sizes, "doc").join(sizes.select(F.col("doc").alias("pivot"), F.col("n").alias("n_pivot")), "pivot")
+    links = far.where(F.col("far") * (whole + kept) <= (F.col("n") + F.col("n_pivot")) * (whole - kept)).select(
+        F.col("pivot").alias("a"), F.col("doc").alias("b")
+    )
+    often = differing.groupBy("pivot", "gram").agg(F.count("*").alias("often"))
+    rare = differing.join(often, ["pivot", "gram"]).join(far.select("pivot", "doc", "n", "far"), ["pivot", "doc"]).selectExpr(
+        "pivot", "gram", "doc", "n", "far", "often",
+        "row_number() OVER (PARTITION BY pivot, doc ORDER BY often, gram) AS place",
+    ).where("often > 1")
+    return links, written(rare, "rare-differences")
+
+
+def rare_partners(rare: DataFrame, place: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """Pairs (a, b) of members in different components that may link, by their rare differences."""
+    kept, whole = share
+    held = rare.join(place, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    columns = ["n", "far", "place", "component"]
+    one = side(held, "a", "pivot", "gram", *columns).withColumnsRenamed({"pivot_a": "pivot", "gram_a": "gram"})
+    other = side(held, "b", "pivot", "gram", *columns).withColumnsRenamed({"pivot_b": "pivot", "gram_b": "gram"})
+    # Shared differences that a linked pair has at least; each side's share lies beyond its place otherwise.
+    shared = f"ceil((far_a + far_b - floor((n_a + n_b) * {whole - kept} / {whole + kept})) / 2)"
+    return one.join(other, ["pivot", "gram"]).where(
+        f"a < b AND component_a <> component_b AND place_a <= far_a - {shared} + 1 AND place_b <= far_b - {shared} + 1"
+    ).select("a", "b").distinct()
+
+
+def placed_in(found: DataFrame, name: str) -> DataFrame:
+    return found.select(F.col("node").alias(name), F.col("component").alias(f"component_{name}"))
+
+
 def jaccard_components(documents: DataFrame, size: int = 5, share: tuple[int, int] = (4, 5)) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -225,23 +284,18 @@ def jaccard_components(documents: DataFrame, size: int = 5, share: tuple[int, in
     links = written(linked(documents, tried, sizes, size, share), "found-links")
     found = written(components(links), "components")
 
-    # Groups with members in several components: compare across these.
-    place = found.select(F.col("node").alias("a"), F.col("component").alias("c_a"))
-    place_b = found.select(F.col("node").alias("b"), F.col("component").alias("c_b"))
-    split = groups.join(place, "a", "left").join(place_b, "b", "left").where(
-        F.coalesce("c_a", "a") != F.coalesce("c_b", "b")
+    # Groups that this leaves in several components: look for links across these.
+    split = groups.join(placed_in(found, "a"), "a", "left").join(placed_in(found, "b"), "b", "left").where(
+        F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
     ).select("key").distinct()
-    members = groups.join(split, "key").select("key", F.explode(F.array("a", "b")).alias("a")).distinct().join(
-        place, "a", "left"
-    ).select("key", "a", F.coalesce("c_a", "a").alias("c_a"))
-    members = written(members, "split-groups")
-    others = members.select("key", F.col("a").alias("b"), F.col("c_a").alias("c_b"))
-    rest = members.join(others, "key").where("a < b AND c_a <> c_b").select("a", "b").distinct().join(
-        tried, ["a", "b"], "left_anti"
-    )
-    more = written(linked(documents, rest, sizes, size, share), "found-links")
-    if not more.isEmpty():
-        found = written(components(links.unionByName(more)), "components")
+    members = groups.join(split, "key").select("key", F.explode(F.array("a", "b")).alias("doc")).distinct()
+    stars = members.join(members.groupBy("key").agg(F.min("doc").alias("pivot")), "key").where("doc <> pivot")
+    near, rare = close_pairs(documents, written(stars.select("pivot", "doc").distinct(), "stars"), sizes, size, share)
+    links = written(links.unionByName(near), "found-links")
+    found = written(components(links), "components")
+    place = found.select(F.col("node").alias("doc"), "component")
+    rest = linked(documents, rare_partners(rare, place, share), sizes, size, share)
+    found = written(components(links.unionByName(rest)), "components")
     return placed.join(found, placed["first"] == found["node"], "left").select(
         F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc").alias("component_id")
     )
