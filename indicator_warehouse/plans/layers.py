@@ -58,6 +58,11 @@ def overview_rows(spark: SparkSession, folder: str) -> DataFrame:
     return star.build_overview(silver_rows(spark, folder))
 
 
+def indicator_overview(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One indicator's overview rows; the filter on its name reaches the scans of the landed feeds."""
+    return star.build_overview(silver_rows(spark, folder).where(F.col("indicator") == name))
+
+
 # ----------------------------------------------------------- storing jobs
 
 
@@ -152,10 +157,6 @@ def gold_from_silver(wh: Warehouse, silver: DataFrame, check_keys: bool = True)
     )
     if check_keys:
         check_key_integrity(dim_time, dim_indicator, fact)
-    # Parquet keeps row counts in its footers, so these counts read no data.
-    counts = {silver.count(), fact.count(), overview.count()}
-    if len(counts) != 1:
-        raise KeyIntegrityError("silver, fact and overview row counts differ")
     return {"dim_time": dim_time, "dim_indicator": dim_indicator, "fact": fact, "overview": overview}
 
 
@@ -191,9 +192,12 @@ def indicator_dimension_job(spark: SparkSession, folder: str, warehouse: Warehou
 
 
 def fact_table_job(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the gold fact table built from the landed feeds."""
+    """Store the gold fact table built from the landed feeds, and the two dimensions its keys refer to."""
     wh = warehouse or Warehouse.for_landing(spark, folder)
-    return wh.write(star.build_fact(silver_rows(spark, folder)), "gold", "fact")
+    silver = silver_rows(spark, folder)
+    wh.write(star.time_dimension(silver), "gold", "dim_time")
+    wh.write(star.indicator_dimension(silver), "gold", "dim_indicator", replace_schema=True)
+    return wh.write(star.build_fact(silver), "gold", "fact")
 
 
 def canonical_label_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from indicator_warehouse.operators import quality, reports
-from indicator_warehouse.plans.layers import overview_rows, silver_rows
+from indicator_warehouse.plans.layers import indicator_overview, overview_rows, silver_rows
 from indicator_warehouse.plans.reference_sql import over_layers, round2_sql
 from indicator_warehouse.sources import landed
 
@@ -45,7 +45,7 @@ ORDER BY o.indicator
 
 def indicator_history(spark: SparkSession, folder: str, name: str = "taxa_desocupacao") -> DataFrame:
     """One indicator's full history by date, value column named after it."""
-    return reports.indicator_history(overview_rows(spark, folder), name)
+    return reports.indicator_history(indicator_overview(spark, folder, name), name)
 
 
 def _history_sql(name: str) -> str:
@@ -60,7 +60,7 @@ INDICATOR_HISTORY_SQL = _history_sql("taxa_desocupacao")
 
 def series_first_n(spark: SparkSession, folder: str, name: str = "selic", n: int = 20) -> DataFrame:
     """The n earliest rows of one indicator's history."""
-    return reports.first_rows(reports.indicator_history(overview_rows(spark, folder), name), name, n)
+    return reports.first_rows(reports.indicator_history(indicator_overview(spark, folder, name), name), name, n)
 
 
 def coverage_silver(spark: SparkSession, folder: str) -> DataFrame:

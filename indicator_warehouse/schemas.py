@@ -86,8 +86,8 @@ INDICATOR_CATALOG = _schema(
 # ---------------------------------------------------------- payload documents
 
 # Only the fields the typing steps read are declared, so from_json skips the rest.
-SERIES_ELEMENTS = ArrayType(_schema(("data", StringType()), ("valor", StringType())))
-PERIOD_ELEMENTS = ArrayType(_schema(("V", StringType()), ("D3C", StringType()), ("D3N", StringType())))
+SERIES_ELEMENT = _schema(("data", StringType()), ("valor", StringType()))
+PERIOD_ELEMENT = _schema(("V", StringType()), ("D3C", StringType()), ("D3N", StringType()))
 
 # ---------------------------------------------------------------------- bronze
 

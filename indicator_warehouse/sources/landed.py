@@ -40,30 +40,16 @@ def read_landed(spark: SparkSession, folder: str, name: str, schema: StructType
     return spark.read.schema(schema).parquet(landed_path(folder, name))
 
 
-def spread_small_scan(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Hash-spread a scan that yields fewer partitions than the cluster has
-    task slots (a landing of few, large row groups), so typing and partial
-    aggregation use every core. A landing of many files is left as read: it
-    is already split, and spreading it would shuffle the whole input."""
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without a local SparkContext (Spark Connect) read as is
-        return df
-    if splits >= slots:
-        return df
-    return df.repartition(slots, *columns)
-
-
-def series_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed series-feed rows, spread over the cluster when the landing is under-split."""
-    return spread_small_scan(read_landed(spark, folder, "series_points"), ["series_code", "data"])
-
-
-def period_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed period-feed rows, spread over the cluster when the landing is under-split."""
-    return spread_small_scan(read_landed(spark, folder, "period_points"), ["doc_id", "pos"])
+def series_points(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """Landed series-feed rows. A landing of few, large row groups can be spread over ``partitions``."""
+    rows = read_landed(spark, folder, "series_points")
+    return rows.repartition(partitions, "series_code", "data") if partitions else rows
+
+
+def period_points(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """Landed period-feed rows. A landing of few, large row groups can be spread over ``partitions``."""
+    rows = read_landed(spark, folder, "period_points")
+    return rows.repartition(partitions, "doc_id", "pos") if partitions else rows
 
 
 def feed_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,11 +15,16 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
 
+#: The table property that marks a catalog entry as a warehouse's own.
+OWNER = "stored_by=indicator_warehouse"
+OWNED = "'stored_by' = 'indicator_warehouse'"
+
 
 class SchemaMismatchError(ValueError):
     """Raised when a write would silently change a stored table's schema."""
@@ -28,7 +33,7 @@ class SchemaMismatchError(ValueError):
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder for durable data: ``spark.checkpoint.dir``.
 
-    When it is unset, a fresh local folder is made and registered as the
+    A cluster must name one. When a local session names none, a fresh local folder is made and registered as the
     checkpoint directory, so later calls in the same session agree on it.
     """
     sc = spark.sparkContext
@@ -38,11 +43,22 @@ def shared_folder(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")
 
 
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored at its path."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+class ForeignTableError(ValueError):
+    """Raised when a table's name is taken by one that no warehouse stored."""
+
+
 def _comparable(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
@@ -78,12 +94,23 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{layer}.{name}")
 
-    def _location(self, layer: str, name: str) -> str | None:
+    def _details(self, layer: str, name: str) -> dict[str, str]:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{name}`").collect()
-        for r in rows:
-            if r[0] == "Location":
-                return r[1].rstrip("/")
-        return None
+        return {r[0]: r[1] for r in rows}
+
+    def _location(self, layer: str, name: str) -> str | None:
+        location = self._details(layer, name).get("Location")
+        return location.rstrip("/") if location else None
+
+    def _release(self, layer: str, name: str) -> None:
+        """Free a table's name for this root. Only the catalog entry of an external table
+        that a warehouse registered is dropped; any other table is left alone."""
+        if not self.exists(layer, name):
+            return
+        details = self._details(layer, name)
+        if details.get("Type") != "EXTERNAL" or OWNER not in (details.get("Table Properties") or ""):
+            raise ForeignTableError(f"{layer}.{name} exists and was not stored by a warehouse; it is left as it is")
+        self.spark.sql(f"DROP TABLE `{layer}`.`{name}`")
 
     def _registered_here(self, layer: str, name: str) -> bool:
         if not self.exists(layer, name):
@@ -95,8 +122,10 @@ class Warehouse:
         """Schema of the table stored under this root, read from its files."""
         try:
             return self.spark.read.format(self.fmt).load(self.path(layer, name)).schema
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if missing_path(error):
+                return None
+            raise
 
     def read(self, layer: str, name: str) -> DataFrame:
         """Read a whole stored table by its two-part name, pointing the name at
@@ -110,10 +139,10 @@ class Warehouse:
 
     def _register(self, layer: str, name: str) -> None:
         self.ensure_layer(layer)
-        if self.exists(layer, name):
-            self.spark.sql(f"DROP TABLE `{layer}`.`{name}`")
+        self._release(layer, name)
         self.spark.sql(
-            f"CREATE TABLE `{layer}`.`{name}` USING {self.fmt} LOCATION '{self.path(layer, name)}'"
+            f"CREATE TABLE `{layer}`.`{name}` USING {self.fmt} LOCATION '{self.path(layer, name)}' "
+            f"TBLPROPERTIES ({OWNED})"
         )
 
     def write(
@@ -141,14 +170,14 @@ class Warehouse:
                 f"{layer}.{name} stores {_comparable(existing)}; refusing to overwrite with "
                 f"{_comparable(df.schema)} without replace_schema=True"
             )
-        if self.exists(layer, name):
-            self.spark.sql(f"DROP TABLE `{layer}`.`{name}`")
+        self._release(layer, name)
         if cluster_by:
             df = df.sortWithinPartitions(*cluster_by)
         writer = df.write.format(self.fmt).mode("overwrite").option("path", self.path(layer, name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{layer}.{name}")
+        self.spark.sql(f"ALTER TABLE `{layer}`.`{name}` SET TBLPROPERTIES ({OWNED})")
         return self.spark.table(f"{layer}.{name}")
 
 
