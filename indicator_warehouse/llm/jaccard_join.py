@@ -157,14 +157,15 @@ def meet(open_rows: DataFrame) -> DataFrame:
     )
 
 
-def set_parts(documents: DataFrame, needed: DataFrame, size: int) -> DataFrame:
-    """doc, part and grams: the n-gram sets of the ``needed`` docs, cut into PARTS fragments."""
+def set_parts(documents: DataFrame, needed: DataFrame, size: int, parts: int = PARTS) -> DataFrame:
+    """doc, part and grams: the n-gram sets of the ``needed`` docs in their global order, cut into fragments."""
+    borders = np.array([k * (2**64 // parts) for k in range(1, parts)], np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             doc, part, held = [], [], []
             for i, grams in zip(batch.column("doc_id").to_pylist(), shingles(words_of(text_bytes(batch.column("text"))), size)):
-                edges = np.searchsorted(grams, np.arange(1, PARTS, dtype=np.uint64) << np.uint64(61)).tolist()
+                edges = np.searchsorted(grams, borders).tolist()
                 for k, (s, e) in enumerate(zip([0, *edges], [*edges, len(grams)])):
                     doc.append(i)
                     part.append(k)
@@ -206,47 +207,46 @@ def linked(documents: DataFrame, pairs: DataFrame, sizes: DataFrame, size: int,
 def close_pairs(
     documents: DataFrame, stars: DataFrame, sizes: DataFrame, size: int, share: tuple[int, int]
 ) -> tuple[DataFrame, DataFrame]:
-    """Links and further pairs to compare within groups, given as (pivot, doc).
-
-    Each member is described by the n-grams in which it differs from its pivot.
-    Two members that differ from each other in few n-grams, but not both from the
-    pivot, must share many of those. So they share one among the rarest of each,
-    which near copies with edits of their own do not: of a large group of these,
-    hardly any pairs are left. Returns (a, b) links to pivots, and the rare
-    differences (pivot, gram, doc, n, far, place) for :func:`rare_partners`.
+    """Links to pivots, and how members differ from them, for groups given as (pivot, doc).
+
+    Each member is described by the n-grams in which it differs from its pivot:
+    those of its own first, then those it lacks. Two members that differ from each
+    other in few n-grams, but not both from the pivot, must share many of these. So
+    they share one among the first of each, which near copies with edits of their
+    own do not: of a large group of these, hardly any pairs are left. Returns
+    (a, b) links, and (pivot, doc, n, far, first) for :func:`rare_partners`, where
+    far counts the differences and first holds as many as can matter.
     """
     kept, whole = share
     needed = stars.select(F.explode(F.array("pivot", "doc")).alias("doc")).distinct()
-    parts = set_parts(documents, needed, size)
-    pivots = parts.select(F.col("doc").alias("pivot"), "part", F.col("grams").alias("of_pivot"))
-    apart = F.array_union(F.array_except("grams", "of_pivot"), F.array_except("of_pivot", "grams"))
+    sets = set_parts(documents, needed, size, parts=1).join(sizes, "doc")
+    pivots = sets.select(F.col("doc").alias("pivot"), F.col("grams").alias("of_pivot"), F.col("n").alias("n_pivot"))
+    apart = F.concat(F.array_except("grams", "of_pivot"), F.array_except("of_pivot", "grams"))
     differing = written(
-        stars.join(parts, "doc").join(pivots, ["pivot", "part"]).select("pivot", "doc", F.explode(apart).alias("gram")), "differences"
+        stars.join(sets, "doc").join(pivots, "pivot").withColumn("apart", apart).select(
+            "pivot", "doc", "n", "n_pivot", F.size("apart").alias("far"),
+            F.slice("apart", 1, F.floor(F.col("n") * (whole - kept) / kept).cast("int") + 1).alias("first"),
+        ),
+        "differences",
     )
-    far = stars.join(differing.groupBy("pivot", "doc").agg(F.count("*").alias("far")), ["pivot", "doc"])
-    far = far.join(sizes, "doc").join(sizes.select(F.col("doc").alias("pivot"), F.col("n").alias("n_pivot")), "pivot")
-    links = far.where(F.col("far") * (whole + kept) <= (F.col("n") + F.col("n_pivot")) * (whole - kept)).select(
-        F.col("pivot").alias("a"), F.col("doc").alias("b")
-    )
-    often = differing.groupBy("pivot", "gram").agg(F.count("*").alias("often"))
-    rare = differing.join(often, ["pivot", "gram"]).join(far.select("pivot", "doc", "n", "far"), ["pivot", "doc"]).selectExpr(
-        "pivot", "gram", "doc", "n", "far", "often",
-        "row_number() OVER (PARTITION BY pivot, doc ORDER BY often, gram) AS place",
-    ).where("often > 1")
-    return links, written(rare, "rare-differences")
+    links = differing.where(F.col("far") * (whole + kept) <= (F.col("n") + F.col("n_pivot")) * (whole - kept))
+    return links.select(F.col("pivot").alias("a"), F.col("doc").alias("b")), differing
 
 
-def rare_partners(rare: DataFrame, place: DataFrame, share: tuple[int, int]) -> DataFrame:
-    """Pairs (a, b) of members in different components that may link, by their rare differences."""
+def rare_partners(differing: DataFrame, place: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """Pairs (a, b) of members in different components that may link, by their first differences."""
     kept, whole = share
-    held = rare.join(place, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    held = differing.join(place, "doc", "left").select(
+        "pivot", "doc", "n", "far", F.coalesce("component", "doc").alias("component"),
+        F.posexplode("first").alias("place", "gram"),
+    )
     columns = ["n", "far", "place", "component"]
     one = side(held, "a", "pivot", "gram", *columns).withColumnsRenamed({"pivot_a": "pivot", "gram_a": "gram"})
     other = side(held, "b", "pivot", "gram", *columns).withColumnsRenamed({"pivot_b": "pivot", "gram_b": "gram"})
-    # Shared differences that a linked pair has at least; each side's share lies beyond its place otherwise.
+    # Differences that a linked pair shares at least: the first such one has no more than the rest before it.
     shared = f"ceil((far_a + far_b - floor((n_a + n_b) * {whole - kept} / {whole + kept})) / 2)"
     return one.join(other, ["pivot", "gram"]).where(
-        f"a < b AND component_a <> component_b AND place_a <= far_a - {shared} + 1 AND place_b <= far_b - {shared} + 1"
+        f"a < b AND component_a <> component_b AND place_a <= far_a - {shared} AND place_b <= far_b - {shared}"
     ).select("a", "b").distinct()
 
 
@@ -289,12 +289,14 @@ def jaccard_components(documents: DataFrame, size: int = 5, share: tuple[int, in
         F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
     ).select("key").distinct()
     members = groups.join(split, "key").select("key", F.explode(F.array("a", "b")).alias("doc")).distinct()
-    stars = members.join(members.groupBy("key").agg(F.min("doc").alias("pivot")), "key").where("doc <> pivot")
-    near, rare = close_pairs(documents, written(stars.select("pivot", "doc").distinct(), "stars"), sizes, size, share)
+    # The one pair of a group of two has been compared.
+    pivots = members.groupBy("key").agg(F.min("doc").alias("pivot"), F.count("*").alias("held")).where("held > 2")
+    stars = members.join(pivots, "key").where("doc <> pivot")
+    near, differing = close_pairs(documents, written(stars.select("pivot", "doc").distinct(), "stars"), sizes, size, share)
     links = written(links.unionByName(near), "found-links")
     found = written(components(links), "components")
     place = found.select(F.col("node").alias("doc"), "component")
-    rest = linked(documents, rare_partners(rare, place, share), sizes, size, share)
+    rest = linked(documents, rare_partners(differing, place, share), sizes, size, share)
     found = written(components(links.unionByName(rest)), "components")
     return placed.join(found, placed["first"] == found["node"], "left").select(
         F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc").alias("component_id")
