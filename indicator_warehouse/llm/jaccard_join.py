@@ -31,6 +31,8 @@ from indicator_warehouse.llm.stored import written
 CUTS = 3
 #: Signatures a task holds before it pairs those of its own documents.
 HELD = 1_000_000
+#: Beyond this many members of a pivot, their differences are ordered by how many members share them.
+CROWD = 100
 #: Fragments in which the overlap of a pair is counted.
 PARTS = 8
 
@@ -207,7 +209,7 @@ def linked(documents: DataFrame, pairs: DataFrame, sizes: DataFrame, size: int,
 def close_pairs(
     documents: DataFrame, stars: DataFrame, sizes: DataFrame, size: int, share: tuple[int, int]
 ) -> tuple[DataFrame, DataFrame]:
-    """Links to pivots, and how members differ from them, for groups given as (pivot, doc).
+    """Links to pivots, and how members differ from them, for groups given as (pivot, doc, crowd).
 
     Each member is described by the n-grams in which it differs from its pivot:
     those of its own first, then those it lacks. Two members that differ from each
@@ -215,7 +217,8 @@ def close_pairs(
     they share one among the first of each, which near copies with edits of their
     own do not: of a large group of these, hardly any pairs are left. Returns
     (a, b) links, and (pivot, doc, n, far, first) for :func:`rare_partners`, where
-    far counts the differences and first holds as many as can matter.
+    far counts the differences and first holds as many as can matter. Where the
+    pivot's members are a crowd, those that fewest members share come first.
     """
     kept, whole = share
     needed = stars.select(F.explode(F.array("pivot", "doc")).alias("doc")).distinct()
@@ -225,7 +228,9 @@ def close_pairs(
     differing = written(
         stars.join(sets, "doc").join(pivots, "pivot").withColumn("apart", apart).select(
             "pivot", "doc", "n", "n_pivot", F.size("apart").alias("far"),
-            F.slice("apart", 1, F.floor(F.col("n") * (whole - kept) / kept).cast("int") + 1).alias("first"),
+            F.when(F.col("crowd"), F.col("apart")).otherwise(
+                F.slice("apart", 1, F.floor(F.col("n") * (whole - kept) / kept).cast("int") + 1)
+            ).alias("first"), "crowd",
         ),
         "differences",
     )
@@ -236,10 +241,14 @@ def close_pairs(
 def rare_partners(differing: DataFrame, place: DataFrame, share: tuple[int, int]) -> DataFrame:
     """Pairs (a, b) of members in different components that may link, by their first differences."""
     kept, whole = share
-    held = differing.join(place, "doc", "left").select(
-        "pivot", "doc", "n", "far", F.coalesce("component", "doc").alias("component"),
-        F.posexplode("first").alias("place", "gram"),
-    )
+    columns = ["pivot", "doc", "n", "far"]
+    crowded = differing.where("crowd").select(*columns, F.explode("first").alias("gram"))
+    often = crowded.groupBy("pivot", "gram").agg(F.count("*").alias("often"))
+    ordered = crowded.join(often, ["pivot", "gram"]).selectExpr(
+        *columns, "row_number() OVER (PARTITION BY pivot, doc ORDER BY often, gram) - 1 AS place", "gram", "often"
+    ).where("often > 1").drop("often")
+    held = differing.where("NOT crowd").select(*columns, F.posexplode("first").alias("place", "gram")).unionByName(ordered)
+    held = held.join(place, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     columns = ["n", "far", "place", "component"]
     one = side(held, "a", "pivot", "gram", *columns).withColumnsRenamed({"pivot_a": "pivot", "gram_a": "gram"})
     other = side(held, "b", "pivot", "gram", *columns).withColumnsRenamed({"pivot_b": "pivot", "gram_b": "gram"})
@@ -292,7 +301,9 @@ def jaccard_components(documents: DataFrame, size: int = 5, share: tuple[int, in
     # The one pair of a group of two has been compared.
     pivots = members.groupBy("key").agg(F.min("doc").alias("pivot"), F.count("*").alias("held")).where("held > 2")
     stars = members.join(pivots, "key").where("doc <> pivot")
-    near, differing = close_pairs(documents, written(stars.select("pivot", "doc").distinct(), "stars"), sizes, size, share)
+    stars = written(stars.select("pivot", "doc").distinct(), "stars")
+    crowds = stars.groupBy("pivot").agg((F.count("*") > CROWD).alias("crowd"))
+    near, differing = close_pairs(documents, stars.join(crowds, "pivot"), sizes, size, share)
     links = written(links.unionByName(near), "found-links")
     found = written(components(links), "components")
     place = found.select(F.col("node").alias("doc"), "component")

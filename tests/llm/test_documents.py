@@ -154,8 +154,9 @@ def test_language_model_adds_up_and_base_score_is_exact(spark):
         assert math.isclose(r["base_score"], want, rel_tol=1e-9) and r["n_known"] == r["n_tokens"] == len(own)
 
 
-@pytest.mark.parametrize("size,share", [(3, (9, 10)), (2, (4, 5))])
-def test_components_equal_comparing_all_pairs(spark, size, share):
+@pytest.mark.parametrize("size,share,crowd", [(3, (9, 10), 100), (2, (4, 5), 1)])
+def test_components_equal_comparing_all_pairs(spark, monkeypatch, size, share, crowd):
+    monkeypatch.setattr(jaccard_join, "CROWD", crowd)
     pick, texts = random.Random(5), [None, " ", "one", "one", "One  two", "one two"]
     for _ in range(60):
         base = [pick.choice("abcdefghij") + pick.choice("xyz") for _ in range(pick.randint(3, 60))]
