@@ -109,6 +109,8 @@ def test_shared_folder_prefers_the_session_setting_and_falls_back_once():
             return self.value if key == "spark.checkpoint.dir" else default
 
     class Context:
+        master = "local[4]"
+
         def __init__(self):
             self.dir = None
 
@@ -130,3 +132,7 @@ def test_shared_folder_prefers_the_session_setting_and_falls_back_once():
     unset = Session(None)
     first = shared_folder(unset)
     assert first.endswith("/uuid") and shared_folder(unset) == first
+    cluster = Session(None)
+    cluster.sparkContext.master = "spark://head:7077"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
