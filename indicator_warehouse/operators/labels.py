@@ -2,28 +2,22 @@
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from indicator_warehouse.functions.calendar import portuguese_month_label
 from indicator_warehouse.functions.coercion import parse_period_code
 
 
-@F.pandas_udf(StringType())
-def nfc(text: pd.Series) -> pd.Series:
-    """Unicode NFC form of each text (Arrow-batched; Spark has no built-in)."""
-    return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
-
-
 def normalised_label(label) -> F.Column:
-    """Label trimmed of outer blanks, lower-cased and in NFC form."""
+    """Label trimmed of outer blanks, lower-cased, its cedilla composed.
+
+    "ç" is the only letter beyond ASCII in the month names, so no other
+    composed form can make a label equal to an expected one."""
     trimmed = F.regexp_replace(label, r"(?U)^\s+|\s+$", "")
-    return nfc(F.lower(trimmed))
+    return F.replace(F.lower(trimmed), F.lit("c\u0327"), F.lit("\u00e7"))
 
 
 def label_consistency(period_points: DataFrame, by: Sequence[str] = ("indicator", "source", "variable_code"),

@@ -155,11 +155,19 @@ def monthly_pivot(monthly: DataFrame, names: Sequence[str] = HEADLINE_INDICATORS
 
 def calendar_rollup(overview: DataFrame) -> DataFrame:
     """Counts and value statistics per (indicator, source) at quarter, year and
-    all-time grain in one grouping-sets aggregate (one shuffle for all three)."""
+    all-time grain. Rows are reduced to quarters first, so the grouping sets
+    repeat one row per quarter instead of every observation."""
     dated = overview.where(F.col("ref_date").isNotNull()).select(
         "indicator", "source", "year", "quarter", "value"
     )
-    cube = dated.groupingSets(
+    quarters = dated.groupBy("indicator", "source", "year", "quarter").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("value").alias("_values"),
+        F.sum("value").alias("_sum"),
+        F.min("value").alias("_min"),
+        F.max("value").alias("_max"),
+    )
+    cube = quarters.groupingSets(
         [["indicator", "source", "year", "quarter"], ["indicator", "source", "year"], ["indicator", "source"]],
         "indicator",
         "source",
@@ -167,10 +175,10 @@ def calendar_rollup(overview: DataFrame) -> DataFrame:
         "quarter",
     ).agg(
         (F.grouping("year") * 2 + F.grouping("quarter")).alias("_gid"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.avg("value").alias("mean_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+        F.sum("_rows").alias("row_count"),
+        F.try_divide(F.sum("_sum"), F.sum("_values")).alias("mean_value"),
+        F.min("_min").alias("min_value"),
+        F.max("_max").alias("max_value"),
     )
     grain = F.when(F.col("_gid") == 0, "quarter").when(F.col("_gid") == 1, "year").otherwise("all")
     return cube.select(

@@ -272,8 +272,11 @@ def pairwise_correlation(monthly: DataFrame, min_months: int = 24) -> DataFrame:
     """Pearson correlation of every pair of published indicators over their
     common months (pairs with at least ``min_months`` shared months).
 
-    The monthly table is self-joined on the month, so the work is the number
-    of (pair, shared month) incidences that define the result."""
+    Indicators with fewer months than that are left out before the monthly
+    table is self-joined on the month, so the work is the number of (pair,
+    shared month) incidences among those that can have a result."""
+    held = F.count(F.lit(1)).over(Window.partitionBy("indicator"))
+    monthly = monthly.select("date", "indicator", "value", held.alias("_held")).where(F.col("_held") >= min_months)
     a = monthly.select("date", F.col("indicator").alias("indicator_a"), F.col("value").alias("va"))
     b = monthly.select("date", F.col("indicator").alias("indicator_b"), F.col("value").alias("vb"))
     pairs = a.join(b, "date").where(F.col("indicator_a") < F.col("indicator_b"))
