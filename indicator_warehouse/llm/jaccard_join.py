@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from indicator_warehouse.llm.batches import Words, distinct_sorted, mix, text_bytes, text_slices, windows, words_of
 from indicator_warehouse.llm.components import components
-from indicator_warehouse.llm.stored import written
+from indicator_warehouse.llm.stored import id_filter, scratch, written
 
 #: Independent cuts tried for sets that leave fragments empty, before falling back on single n-grams.
 CUTS = 3
@@ -159,12 +159,16 @@ def meet(open_rows: DataFrame) -> DataFrame:
     )
 
 
-def set_parts(documents: DataFrame, needed: DataFrame, size: int, parts: int = PARTS) -> DataFrame:
-    """doc, part and grams: the n-gram sets of the ``needed`` docs in their global order, cut into fragments."""
+def set_parts(documents: DataFrame, needed: DataFrame, size: int, folder: str, parts: int = PARTS) -> DataFrame:
+    """doc, part and grams: the n-gram sets of the ``needed`` docs in their global order, cut into fragments.
+
+    The texts are read where they lie: no text is shuffled to find the needed ones.
+    """
     borders = np.array([k * (2**64 // parts) for k in range(1, parts)], np.uint64)
+    among = id_filter(needed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(b.filter(pa.array(among(b.column("doc_id").to_numpy()))) for b in batches):
             doc, part, held = [], [], []
             for i, grams in zip(batch.column("doc_id").to_pylist(), shingles(words_of(text_bytes(batch.column("text"))), size)):
                 edges = np.searchsorted(grams, borders).tolist()
@@ -176,8 +180,8 @@ def set_parts(documents: DataFrame, needed: DataFrame, size: int, parts: int = P
                 [pa.array(doc, pa.int64()), pa.array(part, pa.int32()), pa.array(held, pa.list_(pa.int64()))], ["doc", "part", "grams"]
             )
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text").join(needed.select(F.col("doc").alias("doc_id")), "doc_id")
-    return written(texts.mapInArrow(cut, "doc bigint, part int, grams array<bigint>"), "set-parts")
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
+    return written(texts.mapInArrow(cut, "doc bigint, part int, grams array<bigint>"), "set-parts", folder)
 
 
 def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -191,19 +195,20 @@ def linked(documents: DataFrame, pairs: DataFrame, sizes: DataFrame, size: int,
     Each pair's overlap is counted apart in every fragment of the n-gram order, then summed.
     """
     kept, whole = share
-    pairs = written(
-        pairs.join(side(sizes, "a", "n"), "a").join(side(sizes, "b", "n"), "b")
-        .where(F.least("n_a", "n_b") * whole >= F.greatest("n_a", "n_b") * kept), "pairs",
-    )
-    parts = set_parts(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), size)
-    common = F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common")
-    return (
-        pairs.join(side(parts, "a", "part", "grams").withColumnRenamed("part_a", "part"), "a")
-        .join(side(parts, "b", "part", "grams").withColumnRenamed("part_b", "part"), ["b", "part"])
-        .groupBy("a", "b", "n_a", "n_b").agg(common)
-        .where(F.col("common") * whole >= (F.col("n_a") + F.col("n_b") - F.col("common")) * kept)
-        .select("a", "b")
-    )
+    with scratch(documents.sparkSession) as held:
+        pairs = written(
+            pairs.join(side(sizes, "a", "n"), "a").join(side(sizes, "b", "n"), "b")
+            .where(F.least("n_a", "n_b") * whole >= F.greatest("n_a", "n_b") * kept), "pairs", held,
+        )
+        parts = set_parts(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc")), size, held)
+        common = F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common")
+        return written(
+            pairs.join(side(parts, "a", "part", "grams").withColumnRenamed("part_a", "part"), "a")
+            .join(side(parts, "b", "part", "grams").withColumnRenamed("part_b", "part"), ["b", "part"])
+            .groupBy("a", "b", "n_a", "n_b").agg(common)
+            .where(F.col("common") * whole >= (F.col("n_a") + F.col("n_b") - F.col("common")) * kept)
+            .select("a", "b"), "linked-pairs",
+        )
 
 
 def close_pairs(
@@ -221,19 +226,20 @@ def close_pairs(
     pivot's members are a crowd, those that fewest members share come first.
     """
     kept, whole = share
-    needed = stars.select(F.explode(F.array("pivot", "doc")).alias("doc")).distinct()
-    sets = set_parts(documents, needed, size, parts=1).join(sizes, "doc")
-    pivots = sets.select(F.col("doc").alias("pivot"), F.col("grams").alias("of_pivot"), F.col("n").alias("n_pivot"))
+    needed = stars.select(F.explode(F.array("pivot", "doc")).alias("doc"))
     apart = F.concat(F.array_except("grams", "of_pivot"), F.array_except("of_pivot", "grams"))
-    differing = written(
-        stars.join(sets, "doc").join(pivots, "pivot").withColumn("apart", apart).select(
-            "pivot", "doc", "n", "n_pivot", F.size("apart").alias("far"),
-            F.when(F.col("crowd"), F.col("apart")).otherwise(
-                F.slice("apart", 1, F.floor(F.col("n") * (whole - kept) / kept).cast("int") + 1)
-            ).alias("first"), "crowd",
-        ),
-        "differences",
-    )
+    with scratch(documents.sparkSession) as held:
+        sets = set_parts(documents, needed, size, held, parts=1).join(sizes, "doc")
+        pivots = sets.select(F.col("doc").alias("pivot"), F.col("grams").alias("of_pivot"), F.col("n").alias("n_pivot"))
+        differing = written(
+            stars.join(sets, "doc").join(pivots, "pivot").withColumn("apart", apart).select(
+                "pivot", "doc", "n", "n_pivot", F.size("apart").alias("far"),
+                F.when(F.col("crowd"), F.col("apart")).otherwise(
+                    F.slice("apart", 1, F.floor(F.col("n") * (whole - kept) / kept).cast("int") + 1)
+                ).alias("first"), "crowd",
+            ),
+            "differences",
+        )
     links = differing.where(F.col("far") * (whole + kept) <= (F.col("n") + F.col("n_pivot")) * (whole - kept))
     return links.select(F.col("pivot").alias("a"), F.col("doc").alias("b")), differing
 
@@ -272,25 +278,24 @@ def jaccard_components(documents: DataFrame, size: int = 5, share: tuple[int, in
     texts have no n-grams and link with nothing; a null doc_id links with nothing
     either. A repeated doc_id gives a row each time.
     """
-    described = written(describe(documents, size, share), "signatures")
-    info = described.where(F.col("n").isNotNull()).select("doc", "n", "key")
-    classes = info.where(F.col("key").isNotNull() & F.col("doc").isNotNull()).groupBy("key").agg(
-        F.min("doc").alias("first"), F.first("n").alias("n")
-    )
-    sizes = classes.select(F.col("first").alias("doc"), "n")
-    placed = info.join(classes.select("key", "first"), "key", "left")
-    member = written(placed.where(F.col("first").isNotNull()).select("doc", "first").distinct(), "classes")
-
-    open_rows = described.where(F.col("n").isNull() & F.col("pivot").isNull())
-    shared = described.where(F.col("pivot").isNotNull()).select("doc", "key", "pivot").unionByName(meet(open_rows))
-    first = member.select(F.col("doc"), F.col("first").alias("x"))
-    of_pivot = member.select(F.col("doc").alias("pivot"), F.col("first").alias("y"))
-    groups = written(
-        shared.join(first, "doc").join(of_pivot, "pivot").where("x <> y")
-        .select("key", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), "fragment-groups",
-    )
+    with scratch(documents.sparkSession) as held:
+        described = written(describe(documents, size, share), "signatures", held)
+        info = described.where(F.col("n").isNotNull()).select("doc", "n", "key")
+        classes = info.where(F.col("key").isNotNull() & F.col("doc").isNotNull()).groupBy("key").agg(F.min("doc").alias("first"))
+        placed = written(info.join(classes, "key", "left").select("doc", "n", "first"), "classes")
+        member = written(placed.where(F.col("first").isNotNull()).select("doc", "first").distinct(), "members", held)
+
+        open_rows = described.where(F.col("n").isNull() & F.col("pivot").isNull())
+        shared = described.where(F.col("pivot").isNotNull()).select("doc", "key", "pivot").unionByName(meet(open_rows))
+        first = member.select(F.col("doc"), F.col("first").alias("x"))
+        of_pivot = member.select(F.col("doc").alias("pivot"), F.col("first").alias("y"))
+        groups = written(
+            shared.join(first, "doc").join(of_pivot, "pivot").where("x <> y")
+            .select("key", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), "fragment-groups",
+        )
+    sizes = placed.where("doc = first").select("doc", "n").distinct()
     tried = groups.select("a", "b").distinct()
-    links = written(linked(documents, tried, sizes, size, share), "found-links")
+    links = linked(documents, tried, sizes, size, share)
     found = written(components(links), "components")
 
     # Groups that this leaves in several components: look for links across these.

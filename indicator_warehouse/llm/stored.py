@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from indicator_warehouse.llm.batches import per_worker
 
@@ -30,13 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir().rstrip("/")
 
 
-def written(table: DataFrame, name: str) -> DataFrame:
-    """The table, computed once and read back from the shared folder."""
-    path = f"{shared_folder(table.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
+def written(table: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """The table, computed once and read back from the shared folder, or from a scratch folder in it."""
+    path = f"{folder or shared_folder(table.sparkSession) + '/llm'}/{name}-{uuid.uuid4().hex}"
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[str]:
+    """A new folder for tables that nothing reads once the block ends; it is removed then."""
+    folder = f"{shared_folder(spark)}/llm/scratch-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def array_folder(spark: SparkSession, name: str) -> str:
     """A new folder for array files, as a path that every machine can open.
 
@@ -90,3 +103,33 @@ def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     key, count = key[order], count[order]
     first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(key) else np.zeros(0, np.int64)
     return key[first], np.add.reduceat(count, first) if len(first) else count
+
+
+def id_filter(ids: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for use in tasks that tells which ids are among those of the table's only column.
+
+    The ids are stored as sorted arrays that workers map into memory, so rows with
+    large columns can be filtered where they lie, without a shuffle or a broadcast.
+    """
+    spark = ids.sparkSession
+    shards, spread = int(spark.conf.get("spark.sql.shuffle.partitions")), 1_000_003
+    folder = array_folder(spark, "ids")
+
+    def store(rows: pa.Table) -> pa.Table:
+        shard = rows.column("shard")[0].as_py()
+        save_array(folder, f"ids-{shard}", np.sort(rows.column("id").to_numpy()))
+        return pa.table({"shard": [shard]})
+
+    id_ = F.col(ids.columns[0])
+    distinct = ids.select(id_.alias("id"), F.pmod(F.pmod(id_, F.lit(spread)), F.lit(shards)).alias("shard")).distinct()
+    by_shard(distinct, store, "shard bigint").collect()
+
+    def among(wanted: np.ndarray) -> np.ndarray:
+        out, shard = np.zeros(len(wanted), bool), wanted % spread % shards
+        order = np.argsort(shard, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+            if len(part):
+                out[part] = find(mapped(folder, f"ids-{shard[part[0]]}"), wanted[part])[1]
+        return out
+
+    return among
