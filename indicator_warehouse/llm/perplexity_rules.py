@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from indicator_warehouse.llm.batches import (
     Bytes, Words, distinct_sorted, mix, sums, text_bytes, text_slices, windows, words_of,
 )
-from indicator_warehouse.llm.stored import array_folder, by_shard, find, mapped, merged, save_array, written
+from indicator_warehouse.llm.stored import array_folder, by_shard, find, mapped, merged, save_array, scratch, written
 
 #: Bytes in an n-gram.
 ORDER = 5
@@ -105,13 +105,6 @@ def fit_byte_model(documents: DataFrame) -> str:
 
     Orders below the longest count in how many longer n-grams they end, as Kneser-Ney asks.
     """
-    counts = [written(count_grams(documents), "byte-grams")]
-    for _ in range(ORDER - 1):
-        shorter = counts[-1].groupBy("lang", F.shiftrightunsigned("gram", 8).alias("gram")).count()
-        counts.append(written(shorter, "byte-grams"))
-    model = None
-    for order, table in enumerate(reversed(counts), 1):
-        model = written(smoothed(table, order, model), "byte-model")
     folder = array_folder(documents.sparkSession, "byte-model")
 
     def store(rows: pa.Table) -> pa.Table:
@@ -121,7 +114,15 @@ def fit_byte_model(documents: DataFrame) -> str:
         save_array(folder, f"scores-{shard}", rows.column("score").to_numpy()[order])
         return pa.table({"shard": [shard]})
 
-    by_shard(model.select(lang_code().alias("shard"), "gram", F.log10("p").alias("score")), store, "shard bigint").collect()
+    with scratch(documents.sparkSession) as held:
+        counts = [written(count_grams(documents), "byte-grams", held)]
+        for _ in range(ORDER - 1):
+            shorter = counts[-1].groupBy("lang", F.shiftrightunsigned("gram", 8).alias("gram")).count()
+            counts.append(written(shorter, "byte-grams", held))
+        model = None
+        for order, table in enumerate(reversed(counts), 1):
+            model = written(smoothed(table, order, model), "byte-model", held)
+        by_shard(model.select(lang_code().alias("shard"), "gram", F.log10("p").alias("score")), store, "shard bigint").collect()
     return folder
 
 
