@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,3 +134,19 @@ def id_filter(ids: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
         return out
 
     return among
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not among those of the other table's only column.
+
+    No text is shuffled. A document with a null doc_id stays.
+    """
+    among = id_filter(ids.where(F.col(ids.columns[0]).isNotNull()))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc = batch.column("doc_id").cast(pa.int64())
+            found = among(np.asarray(pa.compute.fill_null(doc, 0)))
+            yield batch.filter(pa.array(~found | np.asarray(doc.is_null())))
+
+    return documents.mapInArrow(keep, documents.schema)
