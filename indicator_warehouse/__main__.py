@@ -7,7 +7,8 @@ Commands:
   (``--path`` to choose the folder);
 * ``stream``   process everything landed since the last run with the continuous
   jobs (typing, payload ingest, current state, coverage) and stop;
-* ``report``   print one report by name, e.g. ``indicator_summary``.
+* ``report``   print one report by name, e.g. ``indicator_summary``; with
+  ``--stored`` from the tables of the last refresh instead of the landed feeds.
 
 The Spark session comes from the environment (``spark-submit`` options or
 ``SparkSession.builder.getOrCreate()``); set ``spark.checkpoint.dir`` to the
@@ -21,6 +22,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from indicator_warehouse.plans import publication_jobs, refresh, report_jobs
+from indicator_warehouse.sources.tables import Warehouse
 from indicator_warehouse.streaming import continuous
 
 REPORTS = {
@@ -41,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("landing", help="folder holding the landed feed tables")
     parser.add_argument("--path", help="export folder (export)")
     parser.add_argument("--name", choices=sorted(REPORTS), default="indicator_summary", help="report (report)")
+    parser.add_argument("--stored", action="store_true", help="read the stored silver and gold tables (report)")
     args = parser.parse_args(argv)
 
     spark = (
@@ -60,7 +63,8 @@ def main(argv: list[str] | None = None) -> None:
             job(spark, args.landing)
         print("continuous jobs are up to date")
     else:
-        REPORTS[args.name](spark, args.landing).show(50, truncate=False)
+        warehouse = Warehouse.for_landing(spark, args.landing) if args.stored else None
+        REPORTS[args.name](spark, args.landing, warehouse=warehouse).show(50, truncate=False)
 
 
 if __name__ == "__main__":

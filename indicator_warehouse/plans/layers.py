@@ -45,21 +45,27 @@ def period_bronze_rows(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_ops.period_bronze(landed.period_points(spark, folder))
 
 
-def silver_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Unified silver observations of both feeds."""
+def silver_rows(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Unified silver observations of both feeds, or those stored in ``warehouse`` if one is given."""
+    if warehouse is not None:
+        return warehouse.read("silver", "observations")
     return unify(
         conform_series(series_bronze_rows(spark, folder)),
         conform_periods(period_bronze_rows(spark, folder)),
     )
 
 
-def overview_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The gold overview computed from the landed feeds."""
+def overview_rows(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The gold overview computed from the landed feeds, or the one stored in ``warehouse`` if one is given."""
+    if warehouse is not None:
+        return warehouse.read("gold", "overview")
     return star.build_overview(silver_rows(spark, folder))
 
 
-def indicator_overview(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One indicator's overview rows; the filter on its name reaches the scans of the landed feeds."""
+def indicator_overview(spark: SparkSession, folder: str, name: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """One indicator's overview rows; the filter on its name reaches the scans of the landed feeds or stored table."""
+    if warehouse is not None:
+        return overview_rows(spark, folder, warehouse).where(F.col("indicator") == name)
     return star.build_overview(silver_rows(spark, folder).where(F.col("indicator") == name))
 
 

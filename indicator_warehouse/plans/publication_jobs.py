@@ -11,9 +11,9 @@ from indicator_warehouse.sources import landed
 from indicator_warehouse.sources.tables import Warehouse, export_csv
 
 
-def monthly_rows(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_rows(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The monthly publication table computed from the landed feeds."""
-    return reports.monthly_table(overview_rows(spark, folder), landed.indicator_catalog(spark, folder))
+    return reports.monthly_table(overview_rows(spark, folder, warehouse), landed.indicator_catalog(spark, folder))
 
 
 def monthly_table(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -73,9 +73,9 @@ ORDER BY date, indicator
 """)
 
 
-def monthly_pivot(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_pivot(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The headline indicators side by side, one row per month."""
-    return reports.monthly_pivot(monthly_rows(spark, folder))
+    return reports.monthly_pivot(monthly_rows(spark, folder, warehouse))
 
 
 MONTHLY_PIVOT_SQL = over_monthly("""

@@ -1,7 +1,8 @@
 """Report and quality jobs over the silver table and the gold overview.
 
 Each job takes a SparkSession and a landing folder and returns a lazy
-DataFrame planned from the Parquet scans of the landed feeds to the report.
+DataFrame planned from the Parquet scans of the landed feeds to the report; given
+a warehouse, it reads the silver and gold tables stored there instead.
 Beside each job is its reference SQL (DuckDB), which the tests compare with.
 """
 
@@ -10,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from indicator_warehouse.operators import quality, reports
-from indicator_warehouse.plans.layers import indicator_overview, overview_rows, silver_rows
+from indicator_warehouse.plans.layers import indicator_overview, overview_rows, silver_rows, silver_to_gold_job
 from indicator_warehouse.plans.reference_sql import over_layers, round2_sql
 from indicator_warehouse.sources import landed
+from indicator_warehouse.sources.tables import Warehouse
 
 
-def indicator_summary(spark: SparkSession, folder: str) -> DataFrame:
+def indicator_summary(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Per indicator and source: date span, row count and rounded value range and mean."""
-    return reports.indicator_summary(overview_rows(spark, folder))
+    return reports.indicator_summary(overview_rows(spark, folder, warehouse))
 
 
 INDICATOR_SUMMARY_SQL = over_layers(f"""
@@ -28,9 +30,9 @@ FROM overview GROUP BY indicator, source ORDER BY indicator, source
 """)
 
 
-def latest_observations(spark: SparkSession, folder: str) -> DataFrame:
+def latest_observations(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every row at each indicator's latest date, ties kept, value rounded."""
-    return reports.latest_observations(overview_rows(spark, folder))
+    return reports.latest_observations(overview_rows(spark, folder, warehouse))
 
 
 LATEST_OBSERVATIONS_SQL = over_layers(f"""
@@ -43,9 +45,10 @@ ORDER BY o.indicator
 """)
 
 
-def indicator_history(spark: SparkSession, folder: str, name: str = "taxa_desocupacao") -> DataFrame:
+def indicator_history(spark: SparkSession, folder: str, name: str = "taxa_desocupacao",
+                      warehouse: Warehouse | None = None) -> DataFrame:
     """One indicator's full history by date, value column named after it."""
-    return reports.indicator_history(indicator_overview(spark, folder, name), name)
+    return reports.indicator_history(indicator_overview(spark, folder, name, warehouse), name)
 
 
 def _history_sql(name: str) -> str:
@@ -58,14 +61,16 @@ FROM overview WHERE indicator = '{name}' ORDER BY ref_date NULLS FIRST
 INDICATOR_HISTORY_SQL = _history_sql("taxa_desocupacao")
 
 
-def series_first_n(spark: SparkSession, folder: str, name: str = "selic", n: int = 20) -> DataFrame:
+def series_first_n(spark: SparkSession, folder: str, name: str = "selic", n: int = 20,
+                   warehouse: Warehouse | None = None) -> DataFrame:
     """The n earliest rows of one indicator's history."""
-    return reports.first_rows(reports.indicator_history(indicator_overview(spark, folder, name), name), name, n)
+    history = reports.indicator_history(indicator_overview(spark, folder, name, warehouse), name)
+    return reports.first_rows(history, name, n)
 
 
-def coverage_silver(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_silver(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """First date, last date and rows per indicator and source of silver."""
-    return quality.coverage(silver_rows(spark, folder), ["indicator", "source"])
+    return quality.coverage(silver_rows(spark, folder, warehouse), ["indicator", "source"])
 
 
 COVERAGE_SILVER_SQL = over_layers("""
@@ -74,9 +79,9 @@ FROM silver GROUP BY indicator, source ORDER BY indicator, source
 """)
 
 
-def coverage_gold(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_gold(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """First date, last date and rows per indicator and source of the overview."""
-    return quality.coverage(overview_rows(spark, folder), ["indicator", "source"])
+    return quality.coverage(overview_rows(spark, folder, warehouse), ["indicator", "source"])
 
 
 COVERAGE_GOLD_SQL = over_layers("""
@@ -85,9 +90,9 @@ FROM overview GROUP BY indicator, source ORDER BY indicator, source
 """)
 
 
-def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+def null_counts(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """NULL counts of the overview's indicator, source, date and value."""
-    return quality.null_counts(overview_rows(spark, folder))
+    return quality.null_counts(overview_rows(spark, folder, warehouse))
 
 
 NULL_COUNTS_SQL = over_layers("""
@@ -99,9 +104,9 @@ FROM overview
 """)
 
 
-def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Overview keys held by more than one row, largest groups first."""
-    return quality.duplicate_keys(overview_rows(spark, folder))
+    return quality.duplicate_keys(overview_rows(spark, folder, warehouse))
 
 
 DUPLICATE_KEYS_SQL = over_layers("""
@@ -110,9 +115,9 @@ FROM overview GROUP BY indicator, source, ref_date HAVING count(*) > 1 ORDER BY
 """)
 
 
-def volume(spark: SparkSession, folder: str) -> DataFrame:
+def volume(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Overview rows per indicator and source."""
-    return quality.volume(overview_rows(spark, folder))
+    return quality.volume(overview_rows(spark, folder, warehouse))
 
 
 VOLUME_SQL = over_layers("""
@@ -120,9 +125,9 @@ SELECT indicator, source, count(*) AS row_count FROM overview GROUP BY indicator
 """)
 
 
-def date_range(spark: SparkSession, folder: str) -> DataFrame:
+def date_range(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """First and last reference date per indicator and source."""
-    return quality.date_range(overview_rows(spark, folder))
+    return quality.date_range(overview_rows(spark, folder, warehouse))
 
 
 DATE_RANGE_SQL = over_layers("""
@@ -131,9 +136,9 @@ FROM overview GROUP BY indicator, source ORDER BY indicator, source
 """)
 
 
-def value_range(spark: SparkSession, folder: str) -> DataFrame:
+def value_range(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rounded minimum, maximum and mean value per indicator and source."""
-    return quality.value_range(overview_rows(spark, folder))
+    return quality.value_range(overview_rows(spark, folder, warehouse))
 
 
 VALUE_RANGE_SQL = over_layers(f"""
@@ -143,9 +148,14 @@ FROM overview GROUP BY indicator, source ORDER BY indicator, source
 """)
 
 
-def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of silver and the overview and their difference."""
-    return quality.reconcile_counts(silver_rows(spark, folder), overview_rows(spark, folder))
+def reconcile_counts(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Row counts of the stored silver and overview tables and their difference.
+
+    Without a warehouse, the landing's layers are built and stored first."""
+    if warehouse is None:
+        warehouse = Warehouse.for_landing(spark, folder)
+        silver_to_gold_job(spark, folder, warehouse)
+    return quality.reconcile_counts(silver_rows(spark, folder, warehouse), overview_rows(spark, folder, warehouse))
 
 
 RECONCILE_COUNTS_SQL = over_layers("""
@@ -154,9 +164,9 @@ FROM (SELECT count(*) AS n FROM silver) s, (SELECT count(*) AS n FROM overview)
 """)
 
 
-def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+def quality_checks(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The six named quality checks with observed figure and verdict."""
-    return quality.quality_report(silver_rows(spark, folder), overview_rows(spark, folder))
+    return quality.quality_report(silver_rows(spark, folder, warehouse), overview_rows(spark, folder, warehouse))
 
 
 QUALITY_CHECKS_SQL = over_layers("""
@@ -178,9 +188,9 @@ UNION ALL SELECT 'silver_vs_gold', n, CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' EN
 """)
 
 
-def calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_rollup(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Counts and value statistics per series at quarter, year and all-time grain."""
-    return reports.calendar_rollup(overview_rows(spark, folder))
+    return reports.calendar_rollup(overview_rows(spark, folder, warehouse))
 
 
 CALENDAR_ROLLUP_SQL = over_layers("""
@@ -193,23 +203,24 @@ GROUP BY GROUPING SETS ((indicator, source, year, quarter), (indicator, source,
 """)
 
 
-def ipca_history(spark: SparkSession, folder: str) -> DataFrame:
+def ipca_history(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The IPCA history, value column named ``ipca``."""
-    return indicator_history(spark, folder, "ipca")
+    return indicator_history(spark, folder, "ipca", warehouse)
 
 
-def selic_history(spark: SparkSession, folder: str) -> DataFrame:
+def selic_history(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The SELIC history, value column named ``selic``."""
-    return indicator_history(spark, folder, "selic")
+    return indicator_history(spark, folder, "selic", warehouse)
 
 
 IPCA_HISTORY_SQL = _history_sql("ipca")
 SELIC_HISTORY_SQL = _history_sql("selic")
 
 
-def catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_reconciliation(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Catalogued series against the series present in silver."""
-    return quality.catalog_reconciliation(silver_rows(spark, folder), landed.indicator_catalog(spark, folder))
+    catalog = landed.indicator_catalog(spark, folder)
+    return quality.catalog_reconciliation(silver_rows(spark, folder, warehouse), catalog)
 
 
 CATALOG_RECONCILIATION_SQL = over_layers("""
@@ -222,9 +233,9 @@ FROM present p FULL OUTER JOIN indicator_catalog c ON p.indicator = c.indicator
 """)
 
 
-def frequency_check(spark: SparkSession, folder: str) -> DataFrame:
+def frequency_check(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Observed dates per month of catalogued series against their declared frequency."""
-    return quality.frequency_check(silver_rows(spark, folder), landed.indicator_catalog(spark, folder))
+    return quality.frequency_check(silver_rows(spark, folder, warehouse), landed.indicator_catalog(spark, folder))
 
 
 FREQUENCY_CHECK_SQL = over_layers("""

@@ -42,6 +42,22 @@ def test_history_filter_reaches_stored_overview(spark, medium):
     assert "PushedFilters: [IsNotNull(indicator), EqualTo(indicator,selic)]" in plan
 
 
+def test_reports_read_stored_tables(spark, small):
+    wh = Warehouse(spark, root=f"{spark.conf.get('spark.checkpoint.dir')}/stored-reports")
+    layers.silver_to_gold_job(spark, small, wh)
+    plan = _plan(report_jobs.indicator_history(spark, small, "selic", wh))
+    assert "series_points" not in plan and "period_points" not in plan
+    assert "PushedFilters: [IsNotNull(indicator), EqualTo(indicator,selic)]" in plan
+    stored = report_jobs.indicator_summary(spark, small, wh).collect()
+    assert stored == report_jobs.indicator_summary(spark, small).collect()
+    assert report_jobs.reconcile_counts(spark, small, wh).first().difference == 0
+    kept = wh.read("gold", "overview").where("indicator <> 'selic'").checkpoint()
+    wh.write(kept, "gold", "overview")
+    assert report_jobs.reconcile_counts(spark, small, wh).first().difference < 0
+    verdicts = {r.check_name: r.status for r in report_jobs.quality_checks(spark, small, wh).collect()}
+    assert verdicts["silver_vs_gold"] == "FAIL"
+
+
 def test_gold_has_no_join_of_observations(spark, medium):
     plan = _plan(star.build_overview(layers.silver_rows(spark, medium)))
     assert "Join" not in plan
