@@ -211,7 +211,7 @@ def measure(documents: DataFrame, model: str) -> DataFrame:
     )
 
 
-def judge(measured: DataFrame, width: float = 6.0) -> DataFrame:
+def judge(measured: DataFrame, width: float = 2.5) -> DataFrame:
     """Add base_failed, perplexity (per byte), its language's band and kept.
 
     The band spans the language's median log perplexity plus and minus ``width``

@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from indicator_warehouse.llm import (
@@ -130,6 +131,13 @@ def test_rules_count_what_a_plain_version_counts(documents):
         assert not (got["base_failed"] and got["kept"])
 
 
+def test_perplexity_bands_reject_junk_that_passes_the_plain_rules(spark, medium):
+    labels = spark.read.parquet(f"{medium}/labels.parquet")
+    passed = perplexity_rules.document_rules(spark, medium).where("NOT base_failed").join(labels, "doc_id")
+    shares = {r["quality"]: r["kept"] for r in passed.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert shares[0] < 0.85 and shares[1] > 0.97
+
+
 def test_byte_model_probabilities_add_up(spark):
     documents = spark.createDataFrame([(1, "abracadabra abracadabra", "en"), (2, "banana bandana cabana", "en")], "doc_id long, text string, lang string")
     counts = perplexity_rules.count_grams(documents)
