@@ -2,7 +2,8 @@
 
 The perplexity comes from an n-gram model of bytes with interpolated modified
 Kneser-Ney smoothing, one per language, counted by Spark over all documents and
-stored as sorted hash arrays that workers map into memory. Bytes keep the model
+stored as sorted arrays that workers map into memory, a language's n-grams dealt
+to as many of them as their number asks for. Bytes keep the model
 small: it grows with the languages' spelling, not with the corpus. Text far
 harder to predict than the language's other documents (noise, symbols, foreign
 text) lies above the band, text far easier (repeats, templates) below it.
@@ -11,6 +12,7 @@ text) lies above the band, text far easier (repeats, templates) below it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,10 @@ from indicator_warehouse.llm.stored import array_folder, by_shard, find, mapped,
 
 #: Bytes in an n-gram.
 ORDER = 5
+#: About how many n-grams one stored array holds.
+PART = 250_000
+#: N-grams are dealt to parts by their remainder of this prime.
+SPREAD = 1_000_003
 #: Log10 probability of a byte whose n-gram the model lacks.
 UNSEEN = -4.0
 SYMBOLS = np.zeros(256, bool)
@@ -100,8 +106,28 @@ def smoothed(counts: DataFrame, order: int, lower: DataFrame | None) -> DataFram
     )
 
 
-def fit_byte_model(documents: DataFrame) -> str:
-    """Count and smooth the model of all documents; returns the folder of its arrays.
+@dataclass
+class ByteModel:
+    """Where the arrays are, and to how many parts each language's n-grams are dealt."""
+
+    folder: str
+    parts: dict[int, int]
+
+    def scores(self, lang: int, grams: np.ndarray) -> np.ndarray:
+        """Log10 probability of the last byte of each of the language's sorted n-grams."""
+        out = np.full(len(grams), UNSEEN)
+        part = (grams % np.uint64(SPREAD) % np.uint64(self.parts.get(lang, 1))).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        for of in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            if len(of):
+                shard = f"{lang}-{part[of[0]]}"
+                at, there = find(mapped(self.folder, f"grams-{shard}"), grams[of])
+                out[of[there]] = mapped(self.folder, f"scores-{shard}")[at[there]]
+        return out
+
+
+def fit_byte_model(documents: DataFrame) -> ByteModel:
+    """Count, smooth and store the model of all documents.
 
     Orders below the longest count in how many longer n-grams they end, as Kneser-Ney asks.
     """
@@ -122,29 +148,33 @@ def fit_byte_model(documents: DataFrame) -> str:
         model = None
         for order, table in enumerate(reversed(counts), 1):
             model = written(smoothed(table, order, model), "byte-model", held)
-        by_shard(model.select(lang_code().alias("shard"), "gram", F.log10("p").alias("score")), store, "shard bigint").collect()
-    return folder
+        model = model.select(lang_code().alias("code"), "gram", F.log10("p").alias("score"))
+        sizes = model.groupBy("code").agg(F.ceil(F.count("*") / PART).alias("parts"))
+        part = F.pmod(F.pmod("gram", F.lit(SPREAD)), "parts")
+        by_shard(
+            model.join(F.broadcast(sizes), "code").select(F.concat_ws("-", "code", part).alias("shard"), "gram", "score"),
+            store, "shard string",
+        ).collect()
+        return ByteModel(folder, {r["code"]: r["parts"] for r in sizes.collect()})
 
 
 def lang_code() -> Column:
     return F.crc32(F.encode(F.coalesce("lang", F.lit("")), "UTF-8"))
 
 
-def byte_scores(text: Bytes, lang: np.ndarray, model: str) -> tuple[np.ndarray, np.ndarray]:
+def byte_scores(text: Bytes, lang: np.ndarray, model: ByteModel) -> tuple[np.ndarray, np.ndarray]:
     """Summed log10 probability of each text's bytes, and how many were scored."""
     n = len(text.offsets) - 1
     total, scored = np.zeros(n), np.zeros(n)
     grams, doc = byte_grams(text)
     code = lang[doc]
-    for shard in distinct_sorted(lang).tolist():
-        of = code == shard
+    for one in distinct_sorted(lang).tolist():
+        of = code == one
         # Sorted by n-gram, each is looked up once; the text's number rides in the low bits.
         both = np.sort((grams[of] << np.uint64(24)) | doc[of].astype(np.uint64))
         sorted_grams = both >> np.uint64(24)
         first = np.flatnonzero(np.concatenate(([True], sorted_grams[1:] != sorted_grams[:-1])))[: len(both)]
-        at, there = find(mapped(model, f"grams-{shard}"), sorted_grams[first])
-        value = np.full(len(first), UNSEEN)
-        value[there] = mapped(model, f"scores-{shard}")[at[there]]
+        value = model.scores(one, sorted_grams[first])
         texts = (both & np.uint64((1 << 24) - 1)).astype(np.int64)
         total += sums(np.repeat(value, np.diff(np.append(first, len(both)))), texts, n)
         scored += np.bincount(texts, minlength=n)
@@ -176,7 +206,7 @@ def repeated_words(words: Words, size: int = 5) -> np.ndarray:
     return sums(np.cumsum(edge[:-1]) > 0, words.doc, len(words.counts)).astype(np.int64)
 
 
-def measure(documents: DataFrame, model: str) -> DataFrame:
+def measure(documents: DataFrame, model: ByteModel) -> DataFrame:
     """Per document the counts behind the plain rules, and the log10 probability of its bytes.
 
     A null text counts as empty; words are runs of characters other than ASCII white space.

@@ -146,6 +146,20 @@ def test_byte_model_probabilities_add_up(spark):
     assert 0.5 < total[0] <= 1 and total[2] > 0
 
 
+def test_byte_model_of_one_language_is_stored_in_bounded_parts(spark, monkeypatch):
+    # Made-up random strings: nearly every n-gram is new.
+    pick = random.Random(4)
+    texts = ["".join(pick.choices("abcdefghijklmnop", k=400)) for _ in range(20)]
+    documents = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    whole = perplexity_rules.fit_byte_model(documents)
+    monkeypatch.setattr(perplexity_rules, "PART", 500)
+    cut = perplexity_rules.fit_byte_model(documents)
+    sizes = [len(np.load(f"{cut.folder}/{f}")) for f in os.listdir(cut.folder) if f.startswith("grams-")]
+    assert len(sizes) > 10 and max(sizes) < 2 * 500
+    scores = [{r["doc_id"]: r["log_probability"] for r in perplexity_rules.measure(documents, m).collect()} for m in (whole, cut)]
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9) and min(scores[0].values()) > 400 * perplexity_rules.UNSEEN / 2
+
+
 def test_language_model_adds_up_and_base_score_is_exact(spark):
     texts = ["a b a b c", "a b d", "b a", None, "the A b", "c c c a"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
