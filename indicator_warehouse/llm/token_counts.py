@@ -125,9 +125,9 @@ class Counts:
         return out
 
 
-def frequent_pieces(documents: DataFrame, path: str, sample_documents: int) -> Counts:
-    """Table of the pieces most frequent in some ``sample_documents`` documents.
-    The choice of documents affects speed only, never a count."""
+def frequent_pieces(documents: DataFrame, path: str) -> Counts:
+    """Table of the pieces most frequent in all documents; each task sends only its own most frequent ones.
+    What the table holds affects speed only, never a count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, total, lengths = worker_encoder(path), Counter(), {}
@@ -140,10 +140,15 @@ def frequent_pieces(documents: DataFrame, path: str, sample_documents: int) -> C
                 span_hashes(text.data, starts, ends), return_index=True, return_counts=True
             )
             top = np.argsort(-times)[: 1 << TABLE_BITS]
+            names = distinct[top].tolist()
+            total.update(dict(zip(names, times[top].tolist())))
+            new = top[np.array([h not in lengths for h in names], bool)]
             lengths.update(zip(
-                distinct[top].tolist(), encoded_lengths(encoder, text.data, starts[first[top]], ends[first[top]]).tolist()
+                distinct[new].tolist(), encoded_lengths(encoder, text.data, starts[first[new]], ends[first[new]]).tolist()
             ))
-            total.update(dict(zip(distinct[top].tolist(), times[top].tolist())))
+            if len(total) > CACHED:
+                total = Counter(dict(total.most_common(1 << TABLE_BITS)))
+                lengths = {h: lengths[h] for h in total}
         best = [h for h, _ in total.most_common(1 << TABLE_BITS)]
         yield pa.RecordBatch.from_pydict({
             "hash": pa.array(np.array(best, np.uint64).view(np.int64)),
@@ -152,7 +157,7 @@ def frequent_pieces(documents: DataFrame, path: str, sample_documents: int) -> C
         })
 
     found = (
-        documents.select("text").limit(sample_documents)
+        documents.select("text")
         .mapInArrow(count, "hash bigint, times bigint, length bigint")
         .groupBy("hash").agg(F.sum("times").alias("times"), F.first("length").alias("length"))
         .orderBy(F.desc("times"), "hash").limit(1 << TABLE_BITS).toPandas()
@@ -160,14 +165,14 @@ def frequent_pieces(documents: DataFrame, path: str, sample_documents: int) -> C
     return Counts.of_frequent(found["hash"].to_numpy(np.int64).view(np.uint64), found["length"].to_numpy(np.int64))
 
 
-def count_tokens(documents: DataFrame, tokenizer: str | None = None, sample_documents: int = 2000) -> DataFrame:
+def count_tokens(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """doc_id, n_bytes (UTF-8) and n_tokens of every document.
 
     Counts equal those of the tokenizer over the whole text, special tokens in
     it included. Null and empty texts have none. Repeated rows are counted each.
     """
     path = tokenizer_path(tokenizer, "byte_bpe_50k.json")
-    table = frequent_pieces(documents, path, sample_documents)
+    table = frequent_pieces(documents, path)
     shared = documents.sparkSession.sparkContext.broadcast((table.keys, table.lengths))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

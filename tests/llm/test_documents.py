@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,6 +19,7 @@ from indicator_warehouse.llm import (
     jaccard_join, language_model, packing, perplexity_rules, quality_ranking, sharding, token_counts, toxicity,
     vector_search, word_bpe,
 )
+from indicator_warehouse.llm.batches import span_hashes, text_bytes
 
 SCHEMA = "doc_id long, text string, lang string, score double, n long, shard int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,6 +106,13 @@ def test_token_counts_equal_the_tokenizers(documents):
         assert counts[i] == (len((text or "").encode()), len(encoder.encode(text or "").ids))
 
 
+def test_frequent_pieces_come_from_all_documents(spark):
+    documents = spark.range(0, 9000, 1, 3).selectExpr("if(id < 6000, 'one', 'zebra') AS text")
+    table = token_counts.frequent_pieces(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = text_bytes(pa.array(["one", "zebra"]))
+    assert np.isin(span_hashes(text.data, text.offsets[:-1], text.offsets[1:]), table.keys).all()
+
+
 def test_backtracking_equals_merging_and_decodes(documents):
     encoder = tokenizer("word_bpe_49k.json")
     rows = {r["doc_id"]: r for r in word_bpe.decode_documents(word_bpe.encode_documents(documents)).collect()}
