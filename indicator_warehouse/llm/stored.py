@@ -136,17 +136,16 @@ def id_filter(ids: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return among
 
 
-def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among those of the other table's only column.
+def filter_by_key(documents: DataFrame, key: str, keys: DataFrame, among: bool) -> DataFrame:
+    """The documents whose ``key`` is among those of the other table's only column, or is not; the key is left out.
 
-    No text is shuffled. A document with a null doc_id stays.
+    No text is shuffled. Neither table's key is ever null.
     """
-    among = id_filter(ids.where(F.col(ids.columns[0]).isNotNull()))
+    known, schema = id_filter(keys), documents.drop(key).schema
+    names = schema.names
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc = batch.column("doc_id").cast(pa.int64())
-            found = among(np.asarray(pa.compute.fill_null(doc, 0)))
-            yield batch.filter(pa.array(~found | np.asarray(doc.is_null())))
+            yield batch.filter(pa.array(known(batch.column(key).to_numpy()) == among)).select(names)
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.mapInArrow(keep, schema)
