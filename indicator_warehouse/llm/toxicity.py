@@ -1,8 +1,8 @@
 """Find toxic passages by maximum-scoring segment search.
 
-Words get log-odds of toxic against other documents, with an informative
-Dirichlet prior that pulls rare words towards no difference. Only words whose
-odds stand clear of chance score above zero; every other word costs a little.
+Words get the log-likelihood ratio of toxic against other documents, with an
+informative Dirichlet prior that pulls rare words towards no difference. Only words
+whose ratio stands clear of chance score above zero; every other word costs a little.
 One linear pass over a text finds all its maximal scoring segments: the toxic
 passages. Extreme-value theory gives how many segments of a score S a harmless
 text of n words would hold by chance, E = K n exp(-S); the passages of a
@@ -97,13 +97,14 @@ def fit_words(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int,
     """Words toxic beyond chance, from the number of documents of each kind that hold them.
 
     The prior gives each word one document more, split as all documents are. A
-    word scores its log-odds less three standard deviations, if that is above zero.
+    word scores its log-likelihood ratio less three standard deviations, if that is
+    above zero. Odds would favour words that nearly every document holds.
     """
     part = n_toxic / max(n_toxic + n_other, 1)
     a, b = toxic + part, other + 1 - part
     with np.errstate(divide="ignore", invalid="ignore"):
-        odds = np.log(a / np.maximum(n_toxic + 1 - a, 0.5)) - np.log(b / np.maximum(n_other + 1 - b, 0.5))
-        score = odds - 3 * np.sqrt(1 / a + 1 / b)
+        ratio = np.log(a / (n_toxic + 1)) - np.log(b / (n_other + 1))
+        score = ratio - 3 * np.sqrt(1 / a + 1 / b)
     keep = (score > 0) & (toxic >= 3)
     order = np.argsort(hashes[keep])
     return Lexicon(hashes[keep][order], score[keep][order])
@@ -158,13 +159,15 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, learn: Column, per_la
 
     learned = sample.where(~F.col("apart"))
     sizes = {r["toxic"]: r["count"] for r in learned.groupBy("toxic").count().collect()}
+    n_toxic, n_other = sizes.get(1, 0), sizes.get(0, 0)
+    # A word that is no more usual in toxic documents than in others cannot score above zero.
     counts = (
         learned.select("text", "toxic").mapInArrow(count, "hash bigint, toxic bigint, other bigint")
         .groupBy("hash").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where((F.col("toxic") >= 3) & (F.col("toxic") > F.col("other"))).toPandas()
+        .where((F.col("toxic") >= 3) & (F.col("toxic") * n_other > F.col("other") * n_toxic)).toPandas()
     )
     lexicon = fit_words(
-        counts["toxic"].to_numpy(float), counts["other"].to_numpy(float), sizes.get(1, 0), sizes.get(0, 0),
+        counts["toxic"].to_numpy(float), counts["other"].to_numpy(float), n_toxic, n_other,
         counts["hash"].to_numpy(np.int64).view(np.uint64),
     )
 

@@ -19,7 +19,7 @@ from indicator_warehouse.llm import (
     jaccard_join, language_model, packing, perplexity_rules, quality_ranking, sharding, token_counts, toxicity,
     vector_search, word_bpe,
 )
-from indicator_warehouse.llm.batches import span_hashes, text_bytes
+from indicator_warehouse.llm.batches import span_hashes, text_bytes, words_of
 
 SCHEMA = "doc_id long, text string, lang string, score double, n long, shard int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -234,6 +234,14 @@ def test_segments_equal_the_recursive_definition():
         assert [(s, e) for s, e, _ in found] == maximal([toxic.get(k, toxicity.STEP) for k in range(14)])
 
 
+def test_toxic_words_are_learned_where_toxic_labels_are_rare(spark):
+    # Made-up documents: the insult is in every toxic one and in a tenth of the many others.
+    documents = spark.range(1000).selectExpr("id AS doc_id", "if(id < 40 OR id % 10 = 0, 'you grubwort there', 'you over there') AS text")
+    labels = spark.range(1000).selectExpr("id AS doc_id", "int(id < 40) AS toxic")
+    lexicon = toxicity.learn_lexicon(documents, labels, F.lit(True))
+    assert lexicon.hashes.tolist() == words_of(text_bytes(pa.array(["grubwort"]))).hashes.tolist()
+
+
 @pytest.mark.parametrize("learn,label", [("quality", 3), ("toxic", 5)])
 def test_held_out_accuracy(spark, medium, learn, label):
     labels = {r["doc_id"]: r[learn] for r in spark.read.parquet(f"{medium}/labels.parquet").collect()}
