@@ -1,9 +1,18 @@
 """Layer tables: bronze, silver and gold databases in the session catalog.
 
-Every table is an external Parquet table (the format is a parameter) under a
-warehouse root. Writes replace the table's contents; a write whose columns or
-types differ from the stored table is refused before anything is touched,
-unless schema replacement is asked for explicitly.
+Every table lies in a folder under a warehouse root (Parquet; the format is a
+parameter). A write never touches what is stored: its rows go to a new folder, and then a
+new version of the table is written beside the earlier ones, a small file that
+lists the table's schema and folders. Writing that file is the one step that
+changes the table, so a job stopped at any moment leaves the old table or the new
+one, and can simply be run again. Readers keep the version that they began
+with. Earlier versions and folders of stopped writes are left to the storage's
+retention rules.
+
+A write replaces the table's contents; one whose columns or types differ from
+the stored table is refused before anything is written, unless schema
+replacement is asked for explicitly. An append keeps the stored folders and adds one.
+The session catalog has a view of each table, for use in SQL.
 
 The warehouse root defaults to a folder under ``spark.checkpoint.dir``, the
 shared folder a cluster names for durable intermediate data. Only when the
@@ -13,7 +22,10 @@ session names none (a local run or a test) does the library choose its own.
 from __future__ import annotations
 
 import hashlib
+import json
 import tempfile
+import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +33,7 @@ from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold")
 
-#: The table property that marks a catalog entry as a warehouse's own.
+#: The property that marks a view in the catalog as a warehouse's own.
 OWNER = "stored_by=indicator_warehouse"
 OWNED = "'stored_by' = 'indicator_warehouse'"
 
@@ -91,72 +103,102 @@ class Warehouse:
                 if not self.spark.catalog.databaseExists(layer):
                     raise
 
-    def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{layer}.{name}")
-
-    def _details(self, layer: str, name: str) -> dict[str, str]:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{name}`").collect()
-        return {r[0]: r[1] for r in rows}
-
-    def _location(self, layer: str, name: str) -> str | None:
-        location = self._details(layer, name).get("Location")
-        return location.rstrip("/") if location else None
-
-    def _release(self, layer: str, name: str) -> None:
-        """Free a table's name for this root. Only the catalog entry of an external table
-        that a warehouse registered is dropped; any other table is left alone."""
-        if not self.exists(layer, name):
-            return
-        details = self._details(layer, name)
-        if details.get("Type") != "EXTERNAL" or OWNER not in (details.get("Table Properties") or ""):
-            raise ForeignTableError(f"{layer}.{name} exists and was not stored by a warehouse; it is left as it is")
-        self.spark.sql(f"DROP TABLE `{layer}`.`{name}`")
-
-    def _registered_here(self, layer: str, name: str) -> bool:
-        if not self.exists(layer, name):
-            return False
-        location = self._location(layer, name) or ""
-        return location.replace("file:", "").rstrip("/") == self.path(layer, name).replace("file:", "").rstrip("/")
+    def _versions(self, layer: str, name: str):
+        """The file system of a table's version files, and their folder in it."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/_versions")
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    def version(self, layer: str, name: str) -> dict | None:
+        """The table's current version: its number, schema, folders and the parts appended to it. None if nothing is stored."""
+        files, folder = self._versions(layer, name)
+        if not files.exists(folder):
+            return None
+        stored = [f.getPath() for f in files.listStatus(folder) if f.getPath().getName().endswith(".json")]
+        if not stored:
+            return None
+        stream = files.open(max(stored, key=lambda path: path.getName()))
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _switch(self, layer: str, name: str, before: dict | None, schema: StructType, folders: list[str], parts: list[str]) -> None:
+        """Make these folders the table, in one step."""
+        number = before["number"] + 1 if before else 1
+        files, folder = self._versions(layer, name)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        draft = path(folder, f"{uuid.uuid4().hex}.draft")
+        stream = files.create(draft, False)
+        stream.write(json.dumps(
+            {"number": number, "schema": schema.jsonValue(), "folders": folders, "parts": parts}
+        ).encode("utf-8"))
+        stream.close()
+        if not files.rename(draft, path(folder, f"{number:08d}.json")):
+            raise RuntimeError(f"{layer}.{name} was changed by another job meanwhile; run this one again")
 
     def stored_schema(self, layer: str, name: str) -> StructType | None:
-        """Schema of the table stored under this root, read from its files."""
-        try:
-            return self.spark.read.format(self.fmt).load(self.path(layer, name)).schema
-        except AnalysisException as error:
-            if missing_path(error):
-                return None
-            raise
+        """Schema of the table stored under this root."""
+        version = self.version(layer, name)
+        return StructType.fromJson(version["schema"]) if version else None
+
+    def has_part(self, layer: str, name: str, part: str) -> bool:
+        """Whether the stored table holds the rows once appended under this name."""
+        version = self.version(layer, name)
+        return version is not None and part in version["parts"]
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """Read a whole stored table by its two-part name, pointing the name at
-        this root's copy first when the catalog names another."""
-        if not self._registered_here(layer, name):
-            self._register(layer, name)
-        else:
-            # Files may have been added since the catalog listed them (a stream sink).
-            self.spark.catalog.refreshTable(f"{layer}.{name}")
-        return self.spark.table(f"{layer}.{name}")
-
-    def _register(self, layer: str, name: str) -> None:
+        """Read a whole stored table, and point the catalog's view at this root's copy.
+
+        The folder itself is read where a stream maintains it."""
+        version = self.version(layer, name)
+        self._show(layer, name, version)
+        if version is None:
+            return self.spark.read.format(self.fmt).load(self.path(layer, name))
+        reader = self.spark.read.format(self.fmt)
+        if self.fmt == "parquet":
+            return reader.schema(StructType.fromJson(version["schema"])).load(self._paths(layer, name, version))
+        return reduce(DataFrame.unionByName, [reader.load(p) for p in self._paths(layer, name, version)])
+
+    def _paths(self, layer: str, name: str, version: dict | None) -> list[str]:
+        path = self.path(layer, name)
+        return [f"{path}/{folder}" for folder in version["folders"]] if version else [path]
+
+    def _check_name(self, layer: str, name: str) -> None:
+        """Refuse a name that the catalog gives to a table or view which no warehouse stored."""
+        if self.spark.catalog.tableExists(f"{layer}.{name}"):
+            details = {r[0]: r[1] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{name}`").collect()}
+            if details.get("Type") != "VIEW" or OWNER not in (details.get("Table Properties") or ""):
+                raise ForeignTableError(f"{layer}.{name} exists and was not stored by a warehouse; it is left as it is")
+
+    def _show(self, layer: str, name: str, version: dict | None) -> None:
         self.ensure_layer(layer)
-        self._release(layer, name)
-        self.spark.sql(
-            f"CREATE TABLE `{layer}`.`{name}` USING {self.fmt} LOCATION '{self.path(layer, name)}' "
-            f"TBLPROPERTIES ({OWNED})"
-        )
+        self._check_name(layer, name)
+        rows = " UNION ALL ".join(f"SELECT * FROM {self.fmt}.`{p}`" for p in self._paths(layer, name, version))
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` TBLPROPERTIES ({OWNED}) AS {rows}")
+
+    def _guard(self, df: DataFrame, layer: str, name: str, before: dict | None) -> None:
+        if before is None:
+            return
+        existing = _comparable(StructType.fromJson(before["schema"]))
+        if existing != _comparable(df.schema):
+            raise SchemaMismatchError(
+                f"{layer}.{name} stores {existing}; refusing {_comparable(df.schema)} without replace_schema=True"
+            )
+
+    def _store(self, df: DataFrame, layer: str, name: str, cluster_by: list[str] | None) -> str:
+        """Write the rows to a new folder and return its name."""
+        folder = f"rows-{uuid.uuid4().hex}"
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
+        df.write.format(self.fmt).save(f"{self.path(layer, name)}/{folder}")
+        return folder
 
     def write(
-        self,
-        df: DataFrame,
-        layer: str,
-        name: str,
-        replace_schema: bool = False,
-        partition_by: list[str] | None = None,
-        cluster_by: list[str] | None = None,
+        self, df: DataFrame, layer: str, name: str, replace_schema: bool = False, cluster_by: list[str] | None = None
     ) -> DataFrame:
         """Replace table ``layer.name`` with ``df`` and return the stored table.
 
-        Storing twice leaves one copy. A changed schema raises
+        Storing twice leaves one copy; ``df`` may be made from the table itself. A changed schema raises
         :class:`SchemaMismatchError` and leaves the stored table intact unless
         ``replace_schema`` is true, in which case data and schema are replaced.
         ``cluster_by`` sorts each task's rows before writing, so every row group
@@ -164,21 +206,25 @@ class Warehouse:
         groups through the Parquet statistics.
         """
         self.ensure_layer(layer)
-        existing = self.stored_schema(layer, name)
-        if existing is not None and not replace_schema and _comparable(existing) != _comparable(df.schema):
-            raise SchemaMismatchError(
-                f"{layer}.{name} stores {_comparable(existing)}; refusing to overwrite with "
-                f"{_comparable(df.schema)} without replace_schema=True"
-            )
-        self._release(layer, name)
-        if cluster_by:
-            df = df.sortWithinPartitions(*cluster_by)
-        writer = df.write.format(self.fmt).mode("overwrite").option("path", self.path(layer, name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(f"{layer}.{name}")
-        self.spark.sql(f"ALTER TABLE `{layer}`.`{name}` SET TBLPROPERTIES ({OWNED})")
-        return self.spark.table(f"{layer}.{name}")
+        self._check_name(layer, name)
+        before = self.version(layer, name)
+        if not replace_schema:
+            self._guard(df, layer, name, before)
+        self._switch(layer, name, before, df.schema, [self._store(df, layer, name, cluster_by)], [])
+        return self.read(layer, name)
+
+    def append(self, df: DataFrame, layer: str, name: str, part: str, cluster_by: list[str] | None = None) -> DataFrame:
+        """Add rows to a table, once: a ``part`` that the table holds already is not added again.
+
+        A later :meth:`write` replaces all parts."""
+        self.ensure_layer(layer)
+        self._check_name(layer, name)
+        before = self.version(layer, name)
+        self._guard(df, layer, name, before)
+        if before is None or part not in before["parts"]:
+            folders, parts = (before["folders"], before["parts"]) if before else ([], [])
+            self._switch(layer, name, before, df.schema, [*folders, self._store(df, layer, name, cluster_by)], [*parts, part])
+        return self.read(layer, name)
 
 
 def export_csv(monthly: DataFrame, path: str) -> None:
