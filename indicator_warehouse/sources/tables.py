@@ -122,7 +122,7 @@ class Warehouse:
         finally:
             stream.close()
 
-    def _switch(self, layer: str, name: str, before: dict | None, schema: StructType, folders: list[str], parts: list[str]) -> None:
+    def _switch(self, layer: str, name: str, before: dict | None, schema: StructType, folders: list[str], parts: dict[str, str]) -> None:
         """Make these folders the table, in one step."""
         number = before["number"] + 1 if before else 1
         files, folder = self._versions(layer, name)
@@ -159,6 +159,12 @@ class Warehouse:
             return reader.schema(StructType.fromJson(version["schema"])).load(self._paths(layer, name, version))
         return reduce(DataFrame.unionByName, [reader.load(p) for p in self._paths(layer, name, version)])
 
+    def read_part(self, layer: str, name: str, part: str) -> DataFrame:
+        """The rows that were appended under this name."""
+        version = self.version(layer, name)
+        path = f"{self.path(layer, name)}/{version['parts'][part]}"
+        return self.spark.read.format(self.fmt).schema(StructType.fromJson(version["schema"])).load(path)
+
     def _paths(self, layer: str, name: str, version: dict | None) -> list[str]:
         path = self.path(layer, name)
         return [f"{path}/{folder}" for folder in version["folders"]] if version else [path]
@@ -210,20 +216,23 @@ class Warehouse:
         before = self.version(layer, name)
         if not replace_schema:
             self._guard(df, layer, name, before)
-        self._switch(layer, name, before, df.schema, [self._store(df, layer, name, cluster_by)], [])
+        self._switch(layer, name, before, df.schema, [self._store(df, layer, name, cluster_by)], {})
         return self.read(layer, name)
 
-    def append(self, df: DataFrame, layer: str, name: str, part: str, cluster_by: list[str] | None = None) -> DataFrame:
+    def append(
+        self, df: DataFrame, layer: str, name: str, part: str, anew: bool = False, cluster_by: list[str] | None = None
+    ) -> DataFrame:
         """Add rows to a table, once: a ``part`` that the table holds already is not added again.
 
-        A later :meth:`write` replaces all parts."""
+        With ``anew``, the part replaces what the table held. A later :meth:`write` replaces all parts."""
         self.ensure_layer(layer)
         self._check_name(layer, name)
         before = self.version(layer, name)
         self._guard(df, layer, name, before)
         if before is None or part not in before["parts"]:
-            folders, parts = (before["folders"], before["parts"]) if before else ([], [])
-            self._switch(layer, name, before, df.schema, [*folders, self._store(df, layer, name, cluster_by)], [*parts, part])
+            folders, parts = (before["folders"], before["parts"]) if before and not anew else ([], {})
+            added = self._store(df, layer, name, cluster_by)
+            self._switch(layer, name, before, df.schema, [*folders, added], {**parts, part: added})
         return self.read(layer, name)
 
 
