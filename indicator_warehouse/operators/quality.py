@@ -253,3 +253,30 @@ def frequency_check(silver: DataFrame, catalog: DataFrame) -> DataFrame:
         "indicator", "source", "frequency", "months_observed", "mean_dates_per_month",
         F.col("max_dates_per_month").cast("bigint").alias("max_dates_per_month"), consistent.alias("consistent"),
     )
+
+
+def reconcile_figures(answered: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per series, how many distinct answered figures landed, landed with another value, or are missing.
+
+    Both inputs have indicator, source, source_code, ref_date and value; rows without a date or value are no figures.
+    """
+    series = ["indicator", "source", "source_code"]
+
+    def figures(rows: DataFrame, of_answer: bool) -> DataFrame:
+        return rows.where("ref_date IS NOT NULL AND value IS NOT NULL").select(
+            *series, "ref_date", "value", F.lit(of_answer).alias("answered"), F.lit(not of_answer).alias("landed")
+        )
+
+    values = figures(answered, True).unionByName(figures(landed, False)).groupBy(*series, "ref_date", "value").agg(
+        F.max("answered").alias("answered"), F.max("landed").alias("landed")
+    )
+    dates = values.groupBy(*series, "ref_date").agg(
+        F.count_if("answered").alias("figures"), F.count_if(F.col("answered") & F.col("landed")).alias("same"), F.max("landed").alias("any")
+    )
+    lost = ~F.col("any") & (F.col("figures") > 0)
+    return dates.groupBy(*series).agg(
+        F.sum("figures").alias("figures"), F.sum("same").alias("landed"),
+        F.sum(F.when(F.col("any"), F.col("figures") - F.col("same")).otherwise(0)).alias("different"),
+        F.sum(F.when(lost, F.col("figures")).otherwise(0)).alias("missing"),
+        F.min(F.when(lost, F.col("ref_date"))).alias("first_missing"), F.max(F.when(lost, F.col("ref_date"))).alias("last_missing"),
+    ).where("figures > 0")

@@ -50,6 +50,13 @@ PERIOD_POINTS = _schema(
     ("ingested_at", TimestampType()),
 )
 
+RECORDED_RESPONSES = _schema(
+    ("response_id", LongType()),
+    ("url", StringType()),
+    ("http_status", IntegerType()),
+    ("body", StringType()),
+)
+
 FEED_REQUESTS = _schema(
     ("request_id", LongType()),
     ("feed", StringType()),

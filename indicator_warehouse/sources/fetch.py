@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -90,3 +90,21 @@ def fetch_payloads(requests_with_url: DataFrame, timeout: float = 30.0, partitio
     manifest = requests_with_url.select("request_id", "url")
     n = partitions or manifest.sparkSession.sparkContext.defaultParallelism
     return manifest.repartition(n, "request_id").mapInPandas(fetch, FETCHED_SCHEMA)
+
+
+def recorded_answers(recordings: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A fetcher that replays recorded responses (response_id, url, http_status, body) instead of asking the services.
+
+    An address answers with its latest recording; one never recorded lands as an error.
+    """
+    latest = recordings.where(F.col("url").isNotNull()).groupBy("url").agg(
+        F.max_by(F.struct("http_status", "body"), "response_id").alias("answer")
+    )
+
+    def replay(requests_with_url: DataFrame) -> DataFrame:
+        return requests_with_url.select("request_id", "url").join(latest, "url", "left").select(
+            "request_id", "url", "answer.http_status", "answer.body",
+            F.when(F.col("answer").isNull(), "no response recorded").alias("error"), F.current_timestamp().alias("fetched_at"),
+        )
+
+    return replay

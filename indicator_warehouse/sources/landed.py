@@ -23,6 +23,7 @@ LANDED_SCHEMAS: dict[str, StructType] = {
     "feed_requests": schemas.FEED_REQUESTS,
     "feed_payloads": schemas.FEED_PAYLOADS,
     "indicator_catalog": schemas.INDICATOR_CATALOG,
+    "recorded_responses": schemas.RECORDED_RESPONSES,
 }
 
 
