@@ -70,7 +70,7 @@ def first_rows(history: DataFrame, value_column: str, n: int = 20) -> DataFrame:
     ).limit(n)
 
 
-def _published_names(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+def published_names(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Observation rows with their published name: the catalog's name for the
     indicator (exact match), else the indicator upper-cased with blanks kept.
 
@@ -100,16 +100,21 @@ def monthly_table(overview: DataFrame, catalog: DataFrame, reduce: str = "last")
         return monthly_mean_table(overview, catalog).select("date", "indicator", "value")
     if reduce != "last":
         raise ValueError("reduce must be 'last' or 'mean'")
-    named = _published_names(_usable(overview), catalog)
+    return month_ends(overview, catalog).drop("ref_date")
+
+
+def month_ends(overview: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The publication table with the reference date that each value is from."""
+    named = published_names(_usable(overview), catalog)
     last = named.groupBy(F.col("published").alias("indicator"), F.col("year_month").alias("date")).agg(
         F.max(F.struct("ref_date", "value")).alias("_last")
     )
-    return last.select("date", "indicator", F.col("_last.value").alias("value"))
+    return last.select("date", "indicator", "_last.value", "_last.ref_date")
 
 
 def monthly_mean_table(overview: DataFrame, catalog: DataFrame) -> DataFrame:
     """Monthly publication table with the month's mean and observation count."""
-    named = _published_names(_usable(overview), catalog)
+    named = published_names(_usable(overview), catalog)
     return named.groupBy(F.col("published").alias("indicator"), F.col("year_month").alias("date")).agg(
         F.avg("value").alias("value"), F.count(F.lit(1)).alias("observations")
     ).select("date", "indicator", "value", "observations")
@@ -192,3 +197,20 @@ def calendar_rollup(overview: DataFrame) -> DataFrame:
         "min_value",
         "max_value",
     )
+
+
+def publication_lineage(monthly: DataFrame, landed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The landed rows behind every published figure, equal ones counted together.
+
+    ``monthly`` has date, indicator, value and the ref_date that the value is from. ``landed`` has the typed ref_date and
+    value, the raw texts and the origin of every landed row.
+    """
+    named = published_names(landed.where("ref_date IS NOT NULL AND value IS NOT NULL"), catalog)
+    origin = ["feed", "batch_id", "raw_indicator", "source", "source_code", "date_text", "value_text"]
+    # Equal rows meet first, so a figure landed any number of times joins once per distinct origin.
+    rows = named.groupBy(F.col("published").alias("indicator"), "ref_date", "value", *origin).agg(
+        F.count("*").alias("copies"), F.min("ingested_at").alias("first_ingested_at")
+    )
+    return monthly.join(rows, ["indicator", "ref_date", "value"]).select(
+        "date", "indicator", "value", "ref_date", *origin, "copies", "first_ingested_at"
+    )

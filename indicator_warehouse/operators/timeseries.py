@@ -321,3 +321,60 @@ def approx_distinct_dates(bronze: DataFrame, by: Sequence[str] = ("indicator", "
     """Estimated distinct non-null reference dates per series (HyperLogLog++
     with relative standard deviation ``rsd``; 0 when none)."""
     return bronze.groupBy(*by).agg(F.approx_count_distinct("ref_date", rsd).alias("dates_estimate"))
+
+
+def constant_spells(state: DataFrame) -> DataFrame:
+    """The spans in which each series kept one value: first and last date, the value, observations and the change before it.
+
+    ``state`` has one row per indicator, source and date; rows without a value are
+    left out, and dates without one do not end a spell.
+    """
+    by_date = Window.partitionBy(*SERIES_KEY).orderBy("ref_date")
+    changed = F.coalesce(F.col("value") != F.lag("value").over(by_date), F.lit(True)).cast("int")
+    numbered = state.where("value IS NOT NULL").select(*SERIES_KEY, "ref_date", "value", changed.alias("_new")).withColumn(
+        "_spell", F.sum("_new").over(by_date)
+    )
+    spells = numbered.groupBy(*SERIES_KEY, "_spell").agg(
+        F.min("ref_date").alias("first_date"), F.max("ref_date").alias("last_date"), F.first("value").alias("value"),
+        F.count("*").alias("observations"),
+    )
+    before = F.lag("value").over(Window.partitionBy(*SERIES_KEY).orderBy("first_date"))
+    return spells.withColumn("change", F.col("value") - before).drop("_spell")
+
+
+def macro_panel(monthly: DataFrame) -> DataFrame:
+    """Policy rate, twelve-month inflation and unemployment per month, with the real rate and the misery index.
+
+    A month without one of the figures has no value for what depends on it.
+    """
+    inflation = accumulated_12m(monthly).select("date", F.col("accumulated").alias("inflation_12m"))
+    levels = monthly.where(F.col("indicator").isin("SELIC", "IPCA", "UNEMPLOYMENT")).groupBy("date").agg(
+        F.max(F.when(F.col("indicator") == "SELIC", F.col("value"))).alias("policy_rate"),
+        F.max(F.when(F.col("indicator") == "UNEMPLOYMENT", F.col("value"))).alias("unemployment"),
+    )
+    real = (F.try_divide(1 + F.col("policy_rate") / 100, 1 + F.col("inflation_12m") / 100) - 1) * 100
+    return levels.join(inflation, "date", "left").select(
+        "date", "policy_rate", "inflation_12m", "unemployment", real.alias("real_rate"),
+        (F.col("inflation_12m") + F.col("unemployment")).alias("misery_index"),
+    ).orderBy("date")
+
+
+def response_to_decisions(monthly: DataFrame, spells: DataFrame, months: int = 12) -> DataFrame:
+    """Mean change of each indicator, up to ``months`` after rises and cuts, from the month before the decision.
+
+    ``spells`` are those of the policy rate; each with a change is a decision. There
+    are at most a few per month, so they are broadcast to the monthly values.
+    """
+    decisions = spells.where("change IS NOT NULL").groupBy(
+        month_index("first_date").alias("_month"), F.when(F.col("change") > 0, "rise").otherwise("cut").alias("direction")
+    ).agg(F.count("*").alias("_times"))
+    asked = decisions.select("*", F.explode(F.sequence(F.lit(0), F.lit(months))).alias("months_after")).select(
+        "direction", "_times", "months_after", (F.col("_month") + F.col("months_after")).alias("_m"), (F.col("_month") - 1).alias("_base")
+    )
+    held = _with_month(monthly).select("indicator", "_m", "value")
+    base = held.select("indicator", F.col("_m").alias("_base"), F.col("value").alias("_before"))
+    found = held.join(F.broadcast(asked), "_m").join(base, ["indicator", "_base"])
+    return found.groupBy("indicator", "direction", "months_after").agg(
+        F.sum("_times").alias("decisions"),
+        F.round(F.sum((F.col("value") - F.col("_before")) * F.col("_times")) / F.sum("_times"), 9).alias("mean_response"),
+    )

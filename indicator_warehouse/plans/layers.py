@@ -248,6 +248,16 @@ def period_label_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return labels.label_consistency(landed.period_points(spark, folder))
 
 
+def repair_indicator_names(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the silver observations under repaired names as ``silver.repaired_observations``;
+    return each stray spelling with what its repair recovered."""
+    wh = warehouse or Warehouse.for_landing(spark, folder)
+    silver = silver_rows(spark, folder)
+    repairs = labels.name_repairs(silver)
+    wh.write(labels.repair_names(silver, repairs), "silver", "repaired_observations")
+    return labels.recovered_dates(silver, repairs)
+
+
 # ------------------------------------------------------- reference SQL
 
 SERIES_BRONZE_SQL = over_layers("SELECT * FROM series_bronze")
@@ -357,3 +367,20 @@ SELECT indicator, source, variable_code AS source_code, period_label AS source_l
        {_CALENDAR_SQL}, value, ingested_at
 FROM period_bronze
 """)
+
+
+REPAIR_INDICATOR_NAMES_SQL = over_layers("""
+, names AS (
+    SELECT source, source_code, indicator, lower(regexp_replace(indicator, '^\\s+|\\s+$', '', 'g')) AS plain, count(*) AS row_count
+    FROM silver WHERE indicator IS NOT NULL GROUP BY source, source_code, indicator),
+repairs AS (
+    SELECT *, first_value(indicator) OVER (PARTITION BY source, source_code, plain
+                                           ORDER BY row_count DESC, length(indicator), indicator DESC) AS repaired_name FROM names)
+SELECT r.source, r.source_code, r.indicator, r.repaired_name, r.row_count,
+       (SELECT count(DISTINCT s.ref_date) FROM silver s
+        WHERE s.source IS NOT DISTINCT FROM r.source AND s.source_code IS NOT DISTINCT FROM r.source_code AND s.indicator = r.indicator
+          AND s.value IS NOT NULL AND s.ref_date NOT IN (
+              SELECT o.ref_date FROM silver o WHERE o.source IS NOT DISTINCT FROM r.source AND o.source_code IS NOT DISTINCT FROM r.source_code
+                 AND o.indicator = r.repaired_name AND o.value IS NOT NULL AND o.ref_date IS NOT NULL)) AS recovered_dates
+FROM repairs r WHERE r.indicator <> r.repaired_name
+""")

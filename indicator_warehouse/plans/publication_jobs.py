@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from indicator_warehouse.functions.coercion import parse_day_first_date, parse_decimal_text, parse_period_code
 from indicator_warehouse.operators import reports, timeseries
+from indicator_warehouse.plans.history_jobs import SPELLS_CTE_SQL, current_state_rows
 from indicator_warehouse.plans.layers import overview_rows, series_bronze_rows
-from indicator_warehouse.plans.reference_sql import over_layers, over_monthly
+from indicator_warehouse.plans.reference_sql import (
+    MONTHLY_BODY_SQL, day_first_date_sql, decimal_text_sql, over_layers, over_monthly, period_code_sql,
+)
 from indicator_warehouse.sources import landed
 from indicator_warehouse.sources.tables import Warehouse, export_csv
 
@@ -185,3 +190,76 @@ def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct reference dates per series-feed series."""
     return timeseries.approx_distinct_dates(series_bronze_rows(spark, folder))
+
+
+def macro_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Policy rate, inflation, unemployment, real rate and misery index per month."""
+    return timeseries.macro_panel(monthly_rows(spark, folder))
+
+
+MACRO_PANEL_SQL = over_monthly("""
+, months AS (SELECT DISTINCT date FROM monthly WHERE indicator IN ('SELIC', 'IPCA', 'UNEMPLOYMENT')),
+rates AS (
+    SELECT a.date, CASE WHEN count(*) = 12 THEN (product(1 + b.value / 100) - 1) * 100 END AS inflation_12m
+    FROM monthly a JOIN monthly b ON b.indicator = 'IPCA'
+     AND CAST(b.date || '-01' AS DATE) BETWEEN CAST(a.date || '-01' AS DATE) - INTERVAL 11 MONTH AND CAST(a.date || '-01' AS DATE)
+    WHERE a.indicator = 'IPCA' GROUP BY a.date)
+SELECT m.date, s.value AS policy_rate, r.inflation_12m, u.value AS unemployment,
+       CASE WHEN r.inflation_12m <> -100 THEN ((1 + s.value / 100) / (1 + r.inflation_12m / 100) - 1) * 100 END AS real_rate,
+       r.inflation_12m + u.value AS misery_index
+FROM months m LEFT JOIN monthly s ON s.date = m.date AND s.indicator = 'SELIC'
+LEFT JOIN monthly u ON u.date = m.date AND u.indicator = 'UNEMPLOYMENT' LEFT JOIN rates r ON r.date = m.date
+ORDER BY m.date
+""")
+
+
+def policy_rate_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How each published indicator moved in the year after rises and cuts of the policy rate."""
+    rate = current_state_rows(spark, folder).where("indicator = 'selic' AND source = 'BCB_SGS'")
+    return timeseries.response_to_decisions(monthly_rows(spark, folder), timeseries.constant_spells(rate))
+
+
+POLICY_RATE_RESPONSE_SQL = SPELLS_CTE_SQL.rstrip() + f""",
+monthly AS ({MONTHLY_BODY_SQL}),
+indexed AS (SELECT indicator, CAST(left(date, 4) AS INTEGER) * 12 + CAST(right(date, 2) AS INTEGER) AS m, value FROM monthly),
+decisions AS (
+    SELECT year(first_date) * 12 + month(first_date) AS m, CASE WHEN change > 0 THEN 'rise' ELSE 'cut' END AS direction
+    FROM changes WHERE indicator = 'selic' AND source = 'BCB_SGS' AND change IS NOT NULL)
+SELECT a.indicator, d.direction, CAST(a.m - d.m AS INTEGER) AS months_after, count(*) AS decisions,
+       round(avg(a.value - b.value), 9) AS mean_response
+FROM decisions d JOIN indexed a ON a.m BETWEEN d.m AND d.m + 12 JOIN indexed b ON b.indicator = a.indicator AND b.m = d.m - 1
+GROUP BY ALL
+"""
+
+
+def publication_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing runs and raw texts behind every published monthly figure."""
+    series = landed.series_points(spark, folder).select(
+        F.lit("series").alias("feed"), "batch_id", "indicator", F.lit("BCB_SGS").alias("source"), F.col("series_code").alias("source_code"),
+        F.col("data").alias("date_text"), F.col("valor").alias("value_text"),
+        parse_day_first_date("data").alias("ref_date"), parse_decimal_text("valor").alias("value"), "ingested_at",
+    )
+    periods = landed.period_points(spark, folder).where("pos > 0").select(
+        F.lit("period").alias("feed"), "batch_id", "indicator", "source", F.col("variable_code").alias("source_code"),
+        F.col("d3c").alias("date_text"), F.col("v").alias("value_text"),
+        parse_period_code("d3c").alias("ref_date"), parse_decimal_text("v").alias("value"), "ingested_at",
+    )
+    catalog = landed.indicator_catalog(spark, folder)
+    rows = series.unionByName(periods).withColumn("raw_indicator", F.col("indicator"))
+    return reports.publication_lineage(reports.month_ends(overview_rows(spark, folder), catalog), rows, catalog)
+
+
+PUBLICATION_LINEAGE_SQL = over_monthly(f"""
+, ends AS ({MONTHLY_BODY_SQL.replace('SELECT year_month AS date', 'SELECT ref_date, year_month AS date', 1).replace('SELECT o.year_month', 'SELECT o.ref_date, o.year_month', 1)}),
+raw AS (
+    SELECT 'series' AS feed, batch_id, indicator, 'BCB_SGS' AS source, series_code AS source_code, data AS date_text, valor AS value_text,
+           {day_first_date_sql('data')} AS ref_date, {decimal_text_sql('valor')} AS value, ingested_at FROM series_points
+    UNION ALL
+    SELECT 'period', batch_id, indicator, source, variable_code, d3c, v, {period_code_sql('d3c')}, {decimal_text_sql('v')}, ingested_at
+    FROM period_points WHERE pos > 0)
+SELECT e.date, e.indicator, e.value, e.ref_date, r.feed, r.batch_id, r.indicator AS raw_indicator, r.source, r.source_code,
+       r.date_text, r.value_text, count(*) AS copies, min(r.ingested_at) AS first_ingested_at
+FROM raw r LEFT JOIN indicator_catalog c ON r.indicator = c.indicator
+JOIN ends e ON e.indicator = coalesce(c.published_name, upper(r.indicator)) AND e.ref_date = r.ref_date AND e.value = r.value
+GROUP BY ALL
+""")

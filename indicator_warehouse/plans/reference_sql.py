@@ -112,7 +112,7 @@ silver AS ({_SILVER_BODY}),
 overview AS ({_OVERVIEW_BODY})
 """
 
-_MONTHLY_BODY = """
+MONTHLY_BODY_SQL = """
 SELECT year_month AS date, published AS indicator, value
 FROM (
     SELECT o.year_month, coalesce(c.published_name, upper(o.indicator)) AS published, o.value,
@@ -125,7 +125,7 @@ WHERE rn = 1
 """
 
 # Layer CTEs plus the monthly publication table as ``monthly``.
-MONTHLY_CTE_SQL = LAYERS_CTE_SQL + f", monthly AS ({_MONTHLY_BODY})\n"
+MONTHLY_CTE_SQL = LAYERS_CTE_SQL + f", monthly AS ({MONTHLY_BODY_SQL})\n"
 
 
 def round2_sql(expr: str) -> str:

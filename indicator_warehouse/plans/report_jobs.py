@@ -8,10 +8,16 @@ Beside each job is its reference SQL (DuckDB), which the tests compare with.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from indicator_warehouse.operators import quality, reports
-from indicator_warehouse.plans.layers import indicator_overview, overview_rows, silver_rows, silver_to_gold_job
+from indicator_warehouse.plans import refresh
+from indicator_warehouse.plans.layers import (
+    in_parallel, indicator_overview, overview_rows, silver_rows, silver_to_gold_job,
+)
 from indicator_warehouse.plans.reference_sql import over_layers, round2_sql
 from indicator_warehouse.sources import landed
 from indicator_warehouse.sources.tables import Warehouse
@@ -164,8 +170,17 @@ FROM (SELECT count(*) AS n FROM silver) s, (SELECT count(*) AS n FROM overview)
 """)
 
 
+def stored_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse stored from a landing; a full refresh stores it where that has not been done."""
+    warehouse = Warehouse.for_landing(spark, folder)
+    if not all(warehouse.version(*table) for table in (("silver", "observations"), ("gold", "overview"), ("gold", "monthly"))):
+        refresh.full_refresh(spark, folder, warehouse)
+    return warehouse
+
+
 def quality_checks(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The six named quality checks with observed figure and verdict."""
+    """The six named quality checks, with observed figure and verdict, on the stored silver and overview tables."""
+    warehouse = warehouse or stored_warehouse(spark, folder)
     return quality.quality_report(silver_rows(spark, folder, warehouse), overview_rows(spark, folder, warehouse))
 
 
@@ -252,3 +267,24 @@ SELECT c.indicator, c.source, c.frequency, p.months_observed, p.mean_dates_per_m
             WHEN c.frequency = 'daily' THEN p.mean_dates_per_month > 1 END AS consistent
 FROM indicator_catalog c JOIN per_series p ON c.indicator = p.indicator AND c.source = p.source
 """)
+
+
+def stored_reports(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the nine analytical reports, made from the stored gold tables alone, and count their rows.
+
+    Each report is stored in the gold layer as ``report_`` and its name. Rows landed since the last refresh change nothing.
+    """
+    wh = warehouse or stored_warehouse(spark, folder)
+    overview, monthly = wh.read("gold", "overview"), wh.read("gold", "monthly")
+    made = {
+        "indicator_summary": reports.indicator_summary(overview),
+        "latest_observations": reports.latest_observations(overview),
+        **{f"history_{name}": indicator_history(spark, folder, name, wh) for name in ("taxa_desocupacao", "ipca", "selic")},
+        "chronological_listing": reports.chronological(monthly),
+        "indicator_mean": reports.indicator_mean(monthly),
+        "latest_date": reports.latest_date(monthly),
+        "indicator_trend": reports.indicator_trend(monthly),
+    }
+    stored = in_parallel(*[lambda n=name, rows=rows: wh.write(rows, "gold", f"report_{n}") for name, rows in made.items()])
+    counts = [rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name, rows in zip(made, stored)]
+    return reduce(DataFrame.unionByName, counts)
