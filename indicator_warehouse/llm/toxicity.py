@@ -28,6 +28,9 @@ from indicator_warehouse.llm.stored import find
 BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 #: What a word without toxic odds adds to a segment.
 STEP = -0.25
+#: Log of how many times as usual in toxic documents a word must be at least. Words less apart than
+#: that add up to long passages in harmless texts on the same subjects.
+APART = 2.2
 
 
 @dataclass
@@ -50,9 +53,12 @@ class Lexicon:
         return at[there], self.scores[place[there]] if there.any() else np.zeros(0)
 
     def evidence(self, segments: list[tuple[int, int, float]], n_words: int) -> float:
-        """Surprise, in nats, of a text's segments: the sum over those rarer than one by chance."""
+        """Surprise, in nats, of a text's segments: the sum over those rarer than one by chance.
+
+        A hundredth of the best segment ranks texts whose segments may all be chance."""
         chance = np.log(self.rate * max(n_words, 1))
-        return float(sum(max(s - chance, 0.0) for _, _, s in segments))
+        scores = [s for _, _, s in segments]
+        return float(sum(max(s - chance, 0.0) for s in scores) + max(scores, default=0.0) / 100)
 
 
 def segments(places: list[int], scores: list[float]) -> list[tuple[int, int, float]]:
@@ -98,14 +104,14 @@ def fit_words(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int,
 
     The prior gives each word one document more, split as all documents are. A
     word scores its log-likelihood ratio less three standard deviations, if that is
-    above zero. Odds would favour words that nearly every document holds.
+    above zero and the ratio above APART. Odds would favour words that nearly every document holds.
     """
     part = n_toxic / max(n_toxic + n_other, 1)
     a, b = toxic + part, other + 1 - part
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = np.log(a / (n_toxic + 1)) - np.log(b / (n_other + 1))
         score = ratio - 3 * np.sqrt(1 / a + 1 / b)
-    keep = (score > 0) & (toxic >= 3)
+    keep = (score > 0) & (toxic >= 3) & (ratio > APART)
     order = np.argsort(hashes[keep])
     return Lexicon(hashes[keep][order], score[keep][order])
 

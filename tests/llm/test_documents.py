@@ -242,14 +242,24 @@ def test_toxic_words_are_learned_where_toxic_labels_are_rare(spark):
     assert lexicon.hashes.tolist() == words_of(text_bytes(pa.array(["grubwort"]))).hashes.tolist()
 
 
-@pytest.mark.parametrize("learn,label", [("quality", 3), ("toxic", 5)])
-def test_held_out_accuracy(spark, medium, learn, label):
-    labels = {r["doc_id"]: r[learn] for r in spark.read.parquet(f"{medium}/labels.parquet").collect()}
-    rows = (quality_ranking.document_quality if learn == "quality" else toxicity.document_toxicity)(spark, medium).collect()
+def test_held_out_quality(spark, medium):
+    labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{medium}/labels.parquet").collect()}
+    rows = quality_ranking.document_quality(spark, medium).collect()
     held = [r["predicted"] == labels[r["doc_id"]] for r in rows if r["held_out"] and r["doc_id"] in labels]
     assert len(held) > 20 and sum(held) / len(held) > 0.93
 
 
+def test_held_out_toxic_documents_are_found(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    held = [r for r in toxicity.document_toxicity(spark, folder).collect() if r["held_out"] and r["doc_id"] in labels]
+    toxic, other = ([r for r in held if labels[r["doc_id"]] == kind] for kind in (1, 0))
+    assert len(toxic) > 50 and sum(r["predicted"] for r in toxic) > 0.85 * len(toxic)
+    assert sum(r["predicted"] for r in other) < 0.02 * len(other)
+    cut = sorted(r["score"] for r in other)[int(0.9 * len(other))]
+    assert sum(r["score"] > cut for r in toxic) > 0.9 * len(toxic)
+
+
 def test_neighbours_reach_nine_tenths_of_the_true_ones(spark, medium):
     vectors = {r["vec_id"]: np.array(r["embedding"], float) for r in spark.read.parquet(f"{medium}/embeddings.parquet").collect()}
     found = collections.defaultdict(list)
