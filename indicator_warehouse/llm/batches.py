@@ -29,13 +29,15 @@ def per_worker(key: tuple, make: Callable[[], object]) -> object:
     return kept[key]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_BYTES of text, or a single longer text."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, or a single longer text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0), dtype=np.int64)
-        part = np.cumsum(sizes) // SLICE_BYTES
+        part = np.cumsum(sizes) // size
         cuts = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1, [len(sizes)]))
         for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             yield batch.slice(start, end - start)

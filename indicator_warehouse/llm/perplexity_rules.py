@@ -28,6 +28,9 @@ from indicator_warehouse.llm.stored import array_folder, by_shard, find, mapped,
 ORDER = 5
 #: About how many n-grams one stored array holds.
 PART = 250_000
+#: N-grams that a task adds up before it sends them on, and bytes of text it works on at a time.
+HELD = 1_000_000
+SLICE = 1_000_000
 #: N-grams are dealt to parts by their remainder of this prime.
 SPREAD = 1_000_003
 #: Log10 probability of a byte whose n-gram the model lacks.
@@ -49,24 +52,32 @@ def byte_grams(text: Bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_grams(documents: DataFrame) -> DataFrame:
-    """lang, gram and count over all texts; each task adds up its own first."""
+    """lang, gram and count over all texts; each task adds up its own first, HELD at a time."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in text_slices(batches):
-            text = text_bytes(batch.column("text"))
-            grams, doc = byte_grams(text)
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, (keys, counts) in held.items():
+                for at in range(0, len(keys), 100_000):
+                    part = slice(at, at + 100_000)
+                    yield pa.RecordBatch.from_pydict({
+                        "lang": [lang] * len(keys[part]), "gram": keys[part].astype(np.int64), "count": counts[part],
+                    })
+            held.clear()
+
+        for batch in text_slices(batches, size=SLICE):
+            grams, doc = byte_grams(text_bytes(batch.column("text")))
             langs, code = np.unique(np.array(batch.column("lang").to_pylist(), object).astype(str), return_inverse=True)
             for i, lang in enumerate(langs.tolist()):
-                keys, counts = np.unique(grams[code[doc] == i], return_counts=True)
+                keys = np.sort(grams[code[doc] == i])
+                first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))[: len(keys)]
+                keys, counts = keys[first], np.diff(np.append(first, len(keys)))
                 before = held.get(lang, (keys[:0], counts[:0]))
                 held[lang] = merged([before[0], keys], [before[1], counts])
-        for lang, (keys, counts) in held.items():
-            for at in range(0, len(keys), 200_000):
-                part = slice(at, at + 200_000)
-                yield pa.RecordBatch.from_pydict({
-                    "lang": [lang] * len(keys[part]), "gram": keys[part].astype(np.int64), "count": counts[part],
-                })
+            if sum(len(keys) for keys, _ in held.values()) > HELD:
+                yield from counted()
+        yield from counted()
 
     return (
         documents.select(F.coalesce("lang", F.lit("")).alias("lang"), "text")
@@ -213,7 +224,7 @@ def measure(documents: DataFrame, model: ByteModel) -> DataFrame:
     """
 
     def rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SLICE):
             text = text_bytes(batch.column("text"))
             words = words_of(text, lower=False)
             chars = np.concatenate(([0], np.cumsum((text.data & 0xC0) != 0x80)))
