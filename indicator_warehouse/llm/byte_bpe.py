@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import os
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 from indicator_warehouse.llm.batches import per_worker
 
@@ -36,11 +38,23 @@ def byte_encoder(content: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-def worker_encoder(path: str) -> tiktoken.Encoding:
-    """The encoder of a tokenizer file, built once per worker."""
+class Encoder:
+    """Token ids of whole texts, as the tokenizer file gives them, special tokens included."""
 
-    def load() -> tiktoken.Encoding:
+    def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as f:
-            return byte_encoder(f.read())
+            self.fast = byte_encoder(f.read())
+        self.path = path
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # About a million blanks in a row exceed what the fast encoder's pattern can match.
+            slow = per_worker(("tokenizer", self.path), lambda: Tokenizer.from_file(self.path))
+            return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    return per_worker(("byte-level", path), load)
+
+def worker_encoder(path: str) -> Encoder:
+    """The encoder of a tokenizer file, built once per worker."""
+    return per_worker(("byte-level", path), lambda: Encoder(path))

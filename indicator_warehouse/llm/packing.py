@@ -161,7 +161,7 @@ def pack_documents(
 
         for batch in text_slices(batches):
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = encoder.ids(text or "").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 full = total - total % longest
                 whole += [[(doc, at, ids[4 * at: 4 * (at + longest)], total)] for at in range(0, full, longest)]

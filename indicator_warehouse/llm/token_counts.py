@@ -15,12 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_warehouse.llm.batches import _SPACE, Bytes, per_worker, span_hashes, sums, text_bytes, text_slices
-from indicator_warehouse.llm.byte_bpe import tokenizer_path, worker_encoder
+from indicator_warehouse.llm.byte_bpe import Encoder, tokenizer_path, worker_encoder
 
 #: UTF-8 of white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000.
 WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
@@ -60,18 +59,18 @@ def wide_spaced(text: Bytes) -> np.ndarray:
     return out
 
 
-def encoded_lengths(encoder: tiktoken.Encoding, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def encoded_lengths(encoder: Encoder, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Token count of each piece. Those with a word are encoded together, a line each."""
     out = np.zeros(len(starts), np.int64)
     blank = _SPACE[data[ends - 1]]
     held = data.tobytes()
     for i in np.flatnonzero(blank).tolist():
-        out[i] = len(encoder.encode_to_numpy(held[starts[i]: ends[i]].decode(), allowed_special="all"))
+        out[i] = len(encoder.ids(held[starts[i]: ends[i]].decode()))
     words = np.flatnonzero(~blank)
     if len(words):
         lines = b"\n".join(held[s:e] for s, e in zip(starts[words].tolist(), ends[words].tolist()))
-        ids = encoder.encode_to_numpy(lines.decode(), allowed_special="all")
-        breaks = np.flatnonzero(ids == encoder.encode("\n")[0])
+        ids = encoder.ids(lines.decode())
+        breaks = np.flatnonzero(ids == encoder.ids("\n")[0])
         out[words] = np.diff(np.concatenate(([-1], breaks, [len(ids)]))) - 1
     return out
 
@@ -92,7 +91,7 @@ class Counts:
         keys[slots], held[slots] = hashes, lengths
         return cls(keys, held)
 
-    def of(self, text: Bytes, encoder: tiktoken.Encoding, cache: dict[int, int]) -> np.ndarray:
+    def of(self, text: Bytes, encoder: Encoder, cache: dict[int, int]) -> np.ndarray:
         """Token count of every text of a slice."""
         n = len(text.offsets) - 1
         whole = wide_spaced(text)
@@ -121,7 +120,7 @@ class Counts:
         out = sums(counts, doc, n).astype(np.int64)
         for i in np.flatnonzero(whole).tolist():
             held = text.data[text.offsets[i]: text.offsets[i + 1]].tobytes().decode()
-            out[i] = len(encoder.encode_to_numpy(held, allowed_special="all"))
+            out[i] = len(encoder.ids(held))
         return out
 
 
