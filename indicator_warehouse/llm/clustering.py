@@ -135,12 +135,9 @@ def cluster_vectors(
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """All embeddings in eight clusters, with the inertia of each cluster and a checksum of its centroid."""
     found, centroids = cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
-    texts = [(i, ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())]
-    each = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    each = each.join(spark.createDataFrame(texts, "cluster int, centroid string"), "cluster").crossJoin(
-        found.agg(F.sum("distance").alias("inertia"))
-    )
-    # One row per cluster.
+    sums = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())  # one row per cluster
+    rows = [(i, sums.get(i), sum(sums.values()), ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())]
+    each = spark.createDataFrame(rows, "cluster int, cluster_inertia bigint, inertia bigint, centroid string")
     return found.join(F.broadcast(each), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256")
     )
