@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicator_warehouse.llm.batches import Words, distinct_sorted, mix, text_bytes, text_slices, windows, words_of
@@ -255,6 +255,12 @@ def rare_partners(differing: DataFrame, place: DataFrame, share: tuple[int, int]
     ).where("often > 1").drop("often")
     held = differing.where("NOT crowd").select(*columns, F.posexplode("first").alias("place", "gram")).unionByName(ordered)
     held = held.join(place, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    # Members that are in one component already need no comparison: near copies that all link to their
+    # pivot share its own edits, and are left out here before they meet.
+    together = Window.partitionBy("pivot", "gram")
+    held = held.withColumns({"least": F.min("component").over(together), "most": F.max("component").over(together)}).where(
+        "least < most"
+    ).drop("least", "most")
     columns = ["n", "far", "place", "component"]
     one = side(held, "a", "pivot", "gram", *columns).withColumnsRenamed({"pivot_a": "pivot", "gram_a": "gram"})
     other = side(held, "b", "pivot", "gram", *columns).withColumnsRenamed({"pivot_b": "pivot", "gram_b": "gram"})
@@ -295,7 +301,14 @@ def jaccard_components(documents: DataFrame, size: int = 5, share: tuple[int, in
         )
     sizes = placed.where("doc = first").select("doc", "n").distinct()
     tried = groups.select("a", "b").distinct()
-    links = linked(documents, tried, sizes, size, share)
+    # A near copy shares fragments with many others: first it is compared with the lowest of them alone,
+    # then with those that this has not put into its component.
+    links = linked(documents, tried.groupBy("b").agg(F.min("a").alias("a")), sizes, size, share)
+    found = written(components(links), "components")
+    apart = tried.join(placed_in(found, "a"), "a", "left").join(placed_in(found, "b"), "b", "left").where(
+        F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
+    ).select("a", "b")
+    links = written(links.unionByName(linked(documents, apart, sizes, size, share)), "found-links")
     found = written(components(links), "components")
 
     # Groups that this leaves in several components: look for links across these.
