@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -12,6 +13,8 @@ import pyarrow as pa
 
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 4_000_000
+#: The same where every word or byte of a slice needs many numbers.
+SMALL_SLICE = 1_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -29,6 +32,13 @@ def per_worker(key: tuple, make: Callable[[], object]) -> object:
     return kept[key]
 
 
+def give_back() -> None:
+    """Return memory that this worker has freed to the system, so that it holds little while it waits for its next task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_slices(
     batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -41,6 +51,7 @@ def text_slices(
         cuts = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1, [len(sizes)]))
         for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             yield batch.slice(start, end - start)
+    give_back()
 
 
 @dataclass

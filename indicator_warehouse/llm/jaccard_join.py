@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indicator_warehouse.llm.batches import Words, distinct_sorted, mix, text_bytes, text_slices, windows, words_of
+from indicator_warehouse.llm.batches import SMALL_SLICE, Words, distinct_sorted, mix, text_bytes, text_slices, windows, words_of
 from indicator_warehouse.llm.components import components
 from indicator_warehouse.llm.stored import id_filter, scratch, written
 
@@ -117,7 +117,7 @@ def describe(documents: DataFrame, size: int, share: tuple[int, int]) -> DataFra
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, keys, held, seen = [], [], 0, set()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SMALL_SLICE):
             ids = batch.column("doc_id").to_pylist()
             sets = shingles(words_of(text_bytes(batch.column("text"))), size)
             whole = [int(mix(np.array([mix(g).sum() + np.uint64(len(g))])).view(np.int64)[0]) if len(g) else None for g in sets]
@@ -168,7 +168,7 @@ def set_parts(documents: DataFrame, needed: DataFrame, size: int, folder: str, p
     among = id_filter(needed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(b.filter(pa.array(among(b.column("doc_id").to_numpy()))) for b in batches):
+        for batch in text_slices((b.filter(pa.array(among(b.column("doc_id").to_numpy()))) for b in batches), size=SMALL_SLICE):
             doc, part, held = [], [], []
             for i, grams in zip(batch.column("doc_id").to_pylist(), shingles(words_of(text_bytes(batch.column("text"))), size)):
                 edges = np.searchsorted(grams, borders).tolist()

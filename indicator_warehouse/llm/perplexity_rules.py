@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicator_warehouse.llm.batches import (
-    Bytes, Words, distinct_sorted, mix, sums, text_bytes, text_slices, windows, words_of,
+    SMALL_SLICE, Bytes, Words, distinct_sorted, mix, sums, text_bytes, text_slices, windows, words_of,
 )
 from indicator_warehouse.llm.stored import array_folder, by_shard, find, mapped, merged, save_array, scratch, written
 
@@ -28,9 +28,8 @@ from indicator_warehouse.llm.stored import array_folder, by_shard, find, mapped,
 ORDER = 5
 #: About how many n-grams one stored array holds.
 PART = 250_000
-#: N-grams that a task adds up before it sends them on, and bytes of text it works on at a time.
+#: N-grams that a task adds up before it sends them on.
 HELD = 1_000_000
-SLICE = 1_000_000
 #: N-grams are dealt to parts by their remainder of this prime.
 SPREAD = 1_000_003
 #: Log10 probability of a byte whose n-gram the model lacks.
@@ -66,7 +65,7 @@ def count_grams(documents: DataFrame) -> DataFrame:
                     })
             held.clear()
 
-        for batch in text_slices(batches, size=SLICE):
+        for batch in text_slices(batches, size=SMALL_SLICE):
             grams, doc = byte_grams(text_bytes(batch.column("text")))
             langs, code = np.unique(np.array(batch.column("lang").to_pylist(), object).astype(str), return_inverse=True)
             for i, lang in enumerate(langs.tolist()):
@@ -224,7 +223,7 @@ def measure(documents: DataFrame, model: ByteModel) -> DataFrame:
     """
 
     def rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, size=SLICE):
+        for batch in text_slices(batches, size=SMALL_SLICE):
             text = text_bytes(batch.column("text"))
             words = words_of(text, lower=False)
             chars = np.concatenate(([0], np.cumsum((text.data & 0xC0) != 0x80)))

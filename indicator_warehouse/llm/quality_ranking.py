@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicator_warehouse.llm.batches import Bytes, distinct_sorted, sums, text_bytes, text_slices, windows, words_of
+from indicator_warehouse.llm.batches import SMALL_SLICE, Bytes, distinct_sorted, sums, text_bytes, text_slices, windows, words_of
 
 #: Classes of bytes: each ASCII mark on its own, then digits, capitals, small letters, blanks, controls, other bytes.
 CLASSES = np.full(256, 37, np.int64)
@@ -123,7 +123,7 @@ def learn_ranking(documents: DataFrame, labels: DataFrame, learn: Column, per_la
     )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SMALL_SLICE):
             rows = features(text_bytes(batch.column("text")))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(batch.column("quality"), pa.int32()), pa.array(list(rows), pa.list_(pa.float64()))
@@ -143,7 +143,7 @@ def score_quality(documents: DataFrame, ranking: Ranking) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SMALL_SLICE):
             raw = ranking.of(features(text_bytes(batch.column("text"))))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(1 / (1 + np.exp(np.clip(ranking.cut - raw, -30, 30)))), pa.array(raw)
@@ -158,7 +158,7 @@ def keep_good(documents: DataFrame, ranking: Ranking) -> DataFrame:
     """The documents at or above the ranking's cut, all their columns unchanged."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SMALL_SLICE):
             yield batch.filter(pa.array(ranking.of(features(text_bytes(batch.column("text")))) >= ranking.cut))
 
     return documents.mapInArrow(keep, documents.schema)
