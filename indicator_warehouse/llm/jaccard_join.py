@@ -92,49 +92,56 @@ def signatures(grams: np.ndarray, share: tuple[int, int]) -> np.ndarray:
     return np.concatenate(out)
 
 
-def describe(documents: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
-    """Two kinds of rows: (doc, n, key of its whole set) for every document, and (doc, key, pivot) per signature.
+def whole_sets(documents: DataFrame, size: int) -> DataFrame:
+    """doc, n (n-grams) and key of its whole set, for every document; sets are equal where their keys are."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, size=SMALL_SLICE):
+            sets = shingles(words_of(text_bytes(batch.column("text"))), size)
+            key = [int(mix(np.array([mix(g).sum() + np.uint64(len(g))])).view(np.int64)[0]) if len(g) else None for g in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(g) for g in sets], pa.int64()), pa.array(key, pa.int64())], ["doc", "n", "key"]
+            )
+
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(work, "doc bigint, n bigint, key bigint")
+
+
+def describe(documents: DataFrame, chosen: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
+    """(doc, key, pivot) for every signature of the ``chosen`` docs.
 
     A task pairs documents of its own that share a signature: only the first keeps its row
     open (no pivot) to meet other tasks' documents. So however many documents share a
     signature, each task sends one.
     """
-    schema = "doc bigint, n bigint, key bigint, pivot bigint"
-
-    def rows(doc, n, key, pivot, open_: np.ndarray | None = None) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
-            pa.array(doc, pa.int64()), pa.array(n, pa.int64()), pa.array(key, pa.int64()), pa.array(pivot, pa.int64(), mask=open_)
-        ], ["doc", "n", "key", "pivot"])
+    among = id_filter(chosen)
 
     def paired(docs: list[int], keys: list[np.ndarray]) -> pa.RecordBatch:
-        key, doc = np.concatenate(keys), np.repeat(docs, [len(k) for k in keys])
+        key, doc = np.concatenate(keys), np.repeat(np.array(docs, np.int64), [len(k) for k in keys])
         order = np.argsort(key, kind="stable")
         key, doc = key[order], doc[order]
         opens = np.concatenate(([True], key[1:] != key[:-1]))
         pivot = doc[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
         keep = opens | (doc != pivot)
-        return rows(doc[keep], np.full(keep.sum(), None), key[keep].view(np.int64), pivot[keep], opens[keep])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc[keep]), pa.array(key[keep].view(np.int64)), pa.array(pivot[keep], mask=opens[keep])], ["doc", "key", "pivot"]
+        )
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, keys, held, seen = [], [], 0, set()
-        for batch in text_slices(batches, size=SMALL_SLICE):
-            ids = batch.column("doc_id").to_pylist()
-            sets = shingles(words_of(text_bytes(batch.column("text"))), size)
-            whole = [int(mix(np.array([mix(g).sum() + np.uint64(len(g))])).view(np.int64)[0]) if len(g) else None for g in sets]
-            yield rows(ids, [len(g) for g in sets], whole, [None] * len(ids))
-            for doc, grams, key in zip(ids, sets, whole):
-                if doc is not None and len(grams) and key not in seen:
-                    seen.add(key)
+        docs, keys, held = [], [], 0
+        for batch in text_slices((b.filter(pa.array(among(b.column("doc_id").to_numpy()))) for b in batches), size=SMALL_SLICE):
+            for doc, grams in zip(batch.column("doc_id").to_pylist(), shingles(words_of(text_bytes(batch.column("text"))), size)):
+                if len(grams):
                     docs.append(doc)
                     keys.append(signatures(grams, share))
                     held += len(keys[-1])
             if held > HELD:
                 yield paired(docs, keys)
-                docs, keys, held, seen = [], [], 0, set()
+                docs, keys, held = [], [], 0
         if docs:
             yield paired(docs, keys)
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(work, schema)
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
+    return texts.mapInArrow(work, "doc bigint, key bigint, pivot bigint")
 
 
 def meet(open_rows: DataFrame) -> DataFrame:
@@ -285,20 +292,13 @@ def jaccard_components(documents: DataFrame, size: int = 5, share: tuple[int, in
     either. A repeated doc_id gives a row each time.
     """
     with scratch(documents.sparkSession) as held:
-        described = written(describe(documents, size, share), "signatures", held)
-        info = described.where(F.col("n").isNotNull()).select("doc", "n", "key")
-        classes = info.where(F.col("key").isNotNull() & F.col("doc").isNotNull()).groupBy("key").agg(F.min("doc").alias("first"))
-        placed = written(info.join(classes, "key", "left").select("doc", "n", "first"), "classes")
-        member = written(placed.where(F.col("first").isNotNull()).select("doc", "first").distinct(), "members", held)
-
-        open_rows = described.where(F.col("n").isNull() & F.col("pivot").isNull())
-        shared = described.where(F.col("pivot").isNotNull()).select("doc", "key", "pivot").unionByName(meet(open_rows))
-        first = member.select(F.col("doc"), F.col("first").alias("x"))
-        of_pivot = member.select(F.col("doc").alias("pivot"), F.col("first").alias("y"))
-        groups = written(
-            shared.join(first, "doc").join(of_pivot, "pivot").where("x <> y")
-            .select("key", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")), "fragment-groups",
-        )
+        sets = written(whole_sets(documents, size), "whole-sets", held)
+        classes = sets.where("key IS NOT NULL AND doc IS NOT NULL").groupBy("key").agg(F.min("doc").alias("first"))
+        placed = written(sets.join(classes, "key", "left").select("doc", "n", "first"), "classes")
+        # One document stands for all with its set.
+        described = written(describe(documents, placed.where("doc = first").select("doc"), size, share), "signatures", held)
+        shared = described.where("pivot IS NOT NULL").unionByName(meet(described.where("pivot IS NULL")))
+        groups = written(shared.select("key", F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")), "fragment-groups")
     sizes = placed.where("doc = first").select("doc", "n").distinct()
     tried = groups.select("a", "b").distinct()
     # A near copy shares fragments with many others: first it is compared with the lowest of them alone,
