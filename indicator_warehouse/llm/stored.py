@@ -42,13 +42,16 @@ def written(table: DataFrame, name: str, folder: str | None = None) -> DataFrame
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[str]:
-    """A new folder for tables that nothing reads once the block ends; it is removed then."""
+    """A new folder for tables that nothing reads once the block ends; it is removed then.
+
+    So are the shuffle files behind them: Spark deletes these once the driver's garbage collector has met their tables."""
     folder = f"{shared_folder(spark)}/llm/scratch-{uuid.uuid4().hex}"
     try:
         yield folder
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        spark._jvm.System.gc()
 
 
 def array_folder(spark: SparkSession, name: str) -> str:
