@@ -16,7 +16,7 @@ member, yet no link that joins components is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 
 from indicator_warehouse.llm.batches import SMALL_SLICE, Words, distinct_sorted, mix, text_bytes, text_slices, windows, words_of
 from indicator_warehouse.llm.components import components
-from indicator_warehouse.llm.stored import id_filter, scratch, written
+from indicator_warehouse.llm.stored import array_folder, by_shard, find, id_filter, mapped, save_array, scratch, written
 
 #: Independent cuts tried for sets that leave fragments empty, before falling back on single n-grams.
 CUTS = 3
 #: Signatures a task holds before it pairs those of its own documents.
 HELD = 1_000_000
+#: N-grams per shard when repeated signatures are sought; a set has about half as many signatures as n-grams.
+SHARD_KEYS = 4_000_000
 #: Beyond this many members of a pivot, their differences are ordered by how many members share them.
 CROWD = 100
 #: Fragments in which the overlap of a pair is counted.
@@ -106,17 +108,86 @@ def whole_sets(documents: DataFrame, size: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(work, "doc bigint, n bigint, key bigint")
 
 
+def signed(
+    batches: Iterator[pa.RecordBatch], among: Callable[[np.ndarray], np.ndarray], size: int, share: tuple[int, int]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(doc, key) arrays with every signature of the documents that are ``among`` those to sign, slice by slice."""
+    for batch in text_slices((b.filter(pa.array(among(b.column("doc_id").to_numpy()))) for b in batches), size=SMALL_SLICE):
+        sets = shingles(words_of(text_bytes(batch.column("text"))), size)
+        keys = [signatures(grams, share) if len(grams) else grams for grams in sets]
+        if any(map(len, keys)):
+            yield np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys]), np.concatenate(keys)
+
+
+def repeated_keys(
+    texts: DataFrame, among: Callable[[np.ndarray], np.ndarray], grams: int, size: int, share: tuple[int, int]
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for use in tasks that tells which signatures more than one document has.
+
+    Most signatures are their document's alone and lead to nobody. To find the others,
+    tasks send four bytes of each, without its document, in one block per shard. Now and
+    then two different signatures agree in these, which only keeps a row too many. The
+    shards grow in number with ``grams``, the n-grams of all sets, and not in size.
+    """
+    shards = np.uint64(grams // SHARD_KEYS + 1)
+    half, folder = np.uint64(32), array_folder(texts.sparkSession, "repeated-keys")
+
+    def sharded(keys: np.ndarray) -> np.ndarray:
+        """The shard in the upper half, by the key's upper half, and the key's lower half."""
+        return (((keys >> half) * shards) & ~np.uint64(2**32 - 1)) | (keys & np.uint64(2**32 - 1))
+
+    def blocks(keys: list[np.ndarray]) -> pa.RecordBatch:
+        held = np.sort(sharded(np.concatenate(keys)))
+        held = held[np.concatenate(([True, True], held[2:] != held[:-2]))[: len(held)]]  # two tell as much as many
+        first = np.flatnonzero(np.concatenate(([True], np.diff(held >> half) > 0)))
+        low = held.astype(np.uint32)
+        parts = [low[s:e].tobytes() for s, e in zip(first.tolist(), [*first[1:].tolist(), len(low)])]
+        return pa.RecordBatch.from_arrays([pa.array((held[first] >> half).astype(np.int64)), pa.array(parts, pa.binary())], ["shard", "keys"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, held = [], 0
+        for _, key in signed(batches, among, size, share):
+            keys.append(key)
+            held += len(key)
+            if held > HELD:
+                yield blocks(keys)
+                keys, held = [], 0
+        if keys:
+            yield blocks(keys)
+
+    def store(rows: pa.Table) -> pa.Table:
+        held = np.sort(np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.uint32))
+        save_array(folder, f"keys-{rows.column('shard')[0].as_py()}", distinct_sorted(held[1:][held[1:] == held[:-1]]))
+        return rows.select(["shard"]).slice(0, 1)
+
+    with scratch(texts.sparkSession):
+        by_shard(texts.mapInArrow(send, "shard bigint, keys binary"), store, "shard bigint").write.format("noop").mode("overwrite").save()
+
+    def repeated(keys: np.ndarray) -> np.ndarray:
+        held = sharded(keys)
+        order = np.argsort(held)
+        held, out = held[order], np.zeros(len(keys), bool)
+        first = np.flatnonzero(np.concatenate(([True], np.diff(held >> half) > 0))) if len(held) else []
+        for s, e in zip(first, [*first[1:], len(held)]):
+            out[order[s:e]] = find(mapped(folder, f"keys-{held[s] >> half}"), held[s:e].astype(np.uint32))[1]
+        return out
+
+    return repeated
+
+
 def describe(documents: DataFrame, chosen: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
-    """(doc, key, pivot) for every signature of the ``chosen`` docs.
+    """(doc, key, pivot) for the signatures that the ``chosen`` (doc, n) share with others.
 
     A task pairs documents of its own that share a signature: only the first keeps its row
     open (no pivot) to meet other tasks' documents. So however many documents share a
     signature, each task sends one.
     """
-    among = id_filter(chosen)
+    texts = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
+    among = id_filter(chosen.select("doc"))
+    repeated = repeated_keys(texts, among, chosen.agg(F.sum("n")).first()[0] or 0, size, share)
 
-    def paired(docs: list[int], keys: list[np.ndarray]) -> pa.RecordBatch:
-        key, doc = np.concatenate(keys), np.repeat(np.array(docs, np.int64), [len(k) for k in keys])
+    def paired(docs: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
+        key, doc = np.concatenate(keys), np.concatenate(docs)
         order = np.argsort(key, kind="stable")
         key, doc = key[order], doc[order]
         opens = np.concatenate(([True], key[1:] != key[:-1]))
@@ -128,19 +199,18 @@ def describe(documents: DataFrame, chosen: DataFrame, size: int, share: tuple[in
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, keys, held = [], [], 0
-        for batch in text_slices((b.filter(pa.array(among(b.column("doc_id").to_numpy()))) for b in batches), size=SMALL_SLICE):
-            for doc, grams in zip(batch.column("doc_id").to_pylist(), shingles(words_of(text_bytes(batch.column("text"))), size)):
-                if len(grams):
-                    docs.append(doc)
-                    keys.append(signatures(grams, share))
-                    held += len(keys[-1])
+        for doc, key in signed(batches, among, size, share):
+            shared = repeated(key)
+            if shared.any():
+                docs.append(doc[shared])
+                keys.append(key[shared])
+                held += len(keys[-1])
             if held > HELD:
                 yield paired(docs, keys)
                 docs, keys, held = [], [], 0
         if docs:
             yield paired(docs, keys)
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
     return texts.mapInArrow(work, "doc bigint, key bigint, pivot bigint")
 
 
@@ -296,7 +366,7 @@ def jaccard_components(documents: DataFrame, size: int = 5, share: tuple[int, in
         classes = sets.where("key IS NOT NULL AND doc IS NOT NULL").groupBy("key").agg(F.min("doc").alias("first"))
         placed = written(sets.join(classes, "key", "left").select("doc", "n", "first"), "classes")
         # One document stands for all with its set.
-        described = written(describe(documents, placed.where("doc = first").select("doc"), size, share), "signatures", held)
+        described = written(describe(documents, placed.where("doc = first").select("doc", "n").distinct(), size, share), "signatures", held)
         shared = described.where("pivot IS NOT NULL").unionByName(meet(described.where("pivot IS NULL")))
         groups = written(shared.select("key", F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")), "fragment-groups")
     sizes = placed.where("doc = first").select("doc", "n").distinct()
