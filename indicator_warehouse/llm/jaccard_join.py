@@ -236,23 +236,29 @@ def meet(open_rows: DataFrame) -> DataFrame:
     )
 
 
-def set_parts(documents: DataFrame, needed: DataFrame, size: int, folder: str, parts: int = PARTS) -> DataFrame:
+def set_parts(
+    documents: DataFrame, needed: DataFrame, size: int, folder: str, parts: int = PARTS, taken: range | None = None
+) -> DataFrame:
     """doc, part and grams: the n-gram sets of the ``needed`` docs in their global order, cut into fragments.
 
+    Only the ``taken`` fragments are returned, or all.
+
     The texts are read where they lie: no text is shuffled to find the needed ones.
     """
     borders = np.array([k * (2**64 // parts) for k in range(1, parts)], np.uint64)
     among = id_filter(needed)
+    taken = range(parts) if taken is None else taken
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices((b.filter(pa.array(among(b.column("doc_id").to_numpy()))) for b in batches), size=SMALL_SLICE):
             doc, part, held = [], [], []
             for i, grams in zip(batch.column("doc_id").to_pylist(), shingles(words_of(text_bytes(batch.column("text"))), size)):
                 edges = np.searchsorted(grams, borders).tolist()
-                for k, (s, e) in enumerate(zip([0, *edges], [*edges, len(grams)])):
+                edges = [0, *edges, len(grams)]
+                for k in taken:
                     doc.append(i)
                     part.append(k)
-                    held.append(grams[s:e].view(np.int64))
+                    held.append(grams[edges[k]: edges[k + 1]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc, pa.int64()), pa.array(part, pa.int32()), pa.array(held, pa.list_(pa.int64()))], ["doc", "part", "grams"]
             )
@@ -270,22 +276,29 @@ def linked(documents: DataFrame, pairs: DataFrame, sizes: DataFrame, size: int,
     """Those of the pairs (a, b) whose sets overlap by ``share``.
 
     Each pair's overlap is counted apart in every fragment of the n-gram order, then summed.
+    A quarter of the order goes first: pairs that merely have a passage in common differ there
+    in more n-grams than two linked sets do in all, and their other fragments are never sent.
     """
     kept, whole = share
-    with scratch(documents.sparkSession) as held:
+    spark = documents.sparkSession
+    with scratch(spark) as held:
         pairs = written(
             pairs.join(side(sizes, "a", "n"), "a").join(side(sizes, "b", "n"), "b")
-            .where(F.least("n_a", "n_b") * whole >= F.greatest("n_a", "n_b") * kept), "pairs", held,
-        )
-        parts = set_parts(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc")), size, held)
-        common = F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("common")
-        return written(
-            pairs.join(side(parts, "a", "part", "grams").withColumnRenamed("part_a", "part"), "a")
-            .join(side(parts, "b", "part", "grams").withColumnRenamed("part_b", "part"), ["b", "part"])
-            .groupBy("a", "b", "n_a", "n_b").agg(common)
-            .where(F.col("common") * whole >= (F.col("n_a") + F.col("n_b") - F.col("common")) * kept)
-            .select("a", "b"), "linked-pairs",
+            .where(F.least("n_a", "n_b") * whole >= F.greatest("n_a", "n_b") * kept)
+            .withColumn("before", F.lit(0).cast("bigint")), "pairs", held,
         )
+        apart = F.size("grams_a") + F.size("grams_b") - 2 * F.size(F.array_intersect("grams_a", "grams_b"))
+        for taken in (range(PARTS // 4), range(PARTS // 4, PARTS)):
+            with scratch(spark) as used:
+                parts = set_parts(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc")), size, used, taken=taken)
+                pairs = written(
+                    pairs.join(side(parts, "a", "part", "grams").withColumnRenamed("part_a", "part"), "a")
+                    .join(side(parts, "b", "part", "grams").withColumnRenamed("part_b", "part"), ["b", "part"])
+                    .groupBy("a", "b", "n_a", "n_b", "before").agg(F.sum(apart).alias("apart"))
+                    .select("a", "b", "n_a", "n_b", (F.col("before") + F.col("apart")).alias("before"))
+                    .where(F.col("before") * (whole + kept) <= (F.col("n_a") + F.col("n_b")) * (whole - kept)), "pairs", held,
+                )
+        return written(pairs.select("a", "b"), "linked-pairs")
 
 
 def close_pairs(
