@@ -342,7 +342,11 @@ def rare_partners(differing: DataFrame, place: DataFrame, share: tuple[int, int]
     often = crowded.groupBy("pivot", "gram").agg(F.count("*").alias("often"))
     ordered = crowded.join(often, ["pivot", "gram"]).selectExpr(
         *columns, "row_number() OVER (PARTITION BY pivot, doc ORDER BY often, gram) - 1 AS place", "gram", "often"
-    ).where("often > 1").drop("often")
+    ).where(f"often > 1 AND place <= floor(n * {whole - kept} / {kept})").drop("often")
+    # Partners share all but so many of a member's differences, hence one of its first. Written, so that
+    # the shuffled differences can go before the rest starts.
+    with scratch(differing.sparkSession):
+        ordered = written(ordered, "ordered-differences")
     held = differing.where("NOT crowd").select(*columns, F.posexplode("first").alias("place", "gram")).unionByName(ordered)
     held = held.join(place, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     # Members that are in one component already need no comparison: near copies that all link to their
