@@ -7,11 +7,14 @@ those with an equal fragment, for as many fragments as their size demands. Their
 overlaps are counted fragment by fragment and summed per pair.
 
 Only links between different sets are sought: documents with equal sets form a
-class with one representative. Within a group that shares a fragment, members are
-compared with one of them; only where that leaves the group in several components
-are links sought across these, among members that differ from the pivot in the
-same way. A large group of near copies thus costs about one comparison per
-member, yet no link that joins components is lost.
+class with one representative. An n-gram that one class alone has cannot be part
+of an overlap, so a document whose other n-grams are too few for any link is left
+out at once: most documents are, also those that merely share a passage. Within a
+group that shares a fragment, members are compared with one of them; only where
+that leaves the group in several components are links sought across these, among
+members that differ from the pivot in the same way. A large group of near copies
+thus costs about one comparison per member, yet no link that joins components is
+lost.
 """
 
 from __future__ import annotations
@@ -29,12 +32,10 @@ from indicator_warehouse.llm.stored import array_folder, by_shard, find, id_filt
 
 #: Independent cuts tried for sets that leave fragments empty, before falling back on single n-grams.
 CUTS = 3
-#: Signatures a task holds before it pairs those of its own documents.
+#: Keys a task holds before it sends them on.
 HELD = 1_000_000
-#: N-grams per shard when repeated signatures are sought; a set has about half as many signatures as n-grams.
+#: N-grams per shard when those that several documents have are sought.
 SHARD_KEYS = 4_000_000
-#: Beyond this many members of a pivot, their differences are ordered by how many members share them.
-CROWD = 100
 #: Fragments in which the overlap of a pair is counted.
 PARTS = 8
 
@@ -94,13 +95,18 @@ def signatures(grams: np.ndarray, share: tuple[int, int]) -> np.ndarray:
     return np.concatenate(out)
 
 
+def set_key(grams: np.ndarray) -> int:
+    """The same for equal sets, and different otherwise but for a chance of one in 2**64."""
+    return int(mix(np.array([mix(grams).sum() + np.uint64(len(grams))])).view(np.int64)[0])
+
+
 def whole_sets(documents: DataFrame, size: int) -> DataFrame:
     """doc, n (n-grams) and key of its whole set, for every document; sets are equal where their keys are."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=SMALL_SLICE):
             sets = shingles(words_of(text_bytes(batch.column("text"))), size)
-            key = [int(mix(np.array([mix(g).sum() + np.uint64(len(g))])).view(np.int64)[0]) if len(g) else None for g in sets]
+            key = [set_key(g) if len(g) else None for g in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(g) for g in sets], pa.int64()), pa.array(key, pa.int64())], ["doc", "n", "key"]
             )
@@ -108,29 +114,27 @@ def whole_sets(documents: DataFrame, size: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(work, "doc bigint, n bigint, key bigint")
 
 
-def signed(
-    batches: Iterator[pa.RecordBatch], among: Callable[[np.ndarray], np.ndarray], size: int, share: tuple[int, int]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(doc, key) arrays with every signature of the documents that are ``among`` those to sign, slice by slice."""
+def sets_of(
+    batches: Iterator[pa.RecordBatch], among: Callable[[np.ndarray], np.ndarray], size: int
+) -> Iterator[list[np.ndarray]]:
+    """The n-gram sets of the documents that are ``among`` those wanted, slice by slice."""
     for batch in text_slices((b.filter(pa.array(among(b.column("doc_id").to_numpy()))) for b in batches), size=SMALL_SLICE):
-        sets = shingles(words_of(text_bytes(batch.column("text"))), size)
-        keys = [signatures(grams, share) if len(grams) else grams for grams in sets]
-        if any(map(len, keys)):
-            yield np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys]), np.concatenate(keys)
+        if batch.num_rows:
+            yield shingles(words_of(text_bytes(batch.column("text"))), size)
 
 
-def repeated_keys(
-    texts: DataFrame, among: Callable[[np.ndarray], np.ndarray], grams: int, size: int, share: tuple[int, int]
+def repeated_grams(
+    texts: DataFrame, among: Callable[[np.ndarray], np.ndarray], grams: int, size: int
 ) -> Callable[[np.ndarray], np.ndarray]:
-    """A function for use in tasks that tells which signatures more than one document has.
+    """A function for use in tasks that tells which n-grams more than one document has.
 
-    Most signatures are their document's alone and lead to nobody. To find the others,
-    tasks send four bytes of each, without its document, in one block per shard. Now and
-    then two different signatures agree in these, which only keeps a row too many. The
-    shards grow in number with ``grams``, the n-grams of all sets, and not in size.
+    Tasks send four bytes of each n-gram, without its document, in one block per
+    shard. Now and then two different n-grams agree in these, which only keeps a
+    document too many. The shards grow in number with ``grams``, the n-grams of all
+    sets, and not in size.
     """
     shards = np.uint64(grams // SHARD_KEYS + 1)
-    half, folder = np.uint64(32), array_folder(texts.sparkSession, "repeated-keys")
+    half, folder = np.uint64(32), array_folder(texts.sparkSession, "repeated-grams")
 
     def sharded(keys: np.ndarray) -> np.ndarray:
         """The shard in the upper half, by the key's upper half, and the key's lower half."""
@@ -146,13 +150,13 @@ def repeated_keys(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, held = [], 0
-        for _, key in signed(batches, among, size, share):
-            keys.append(key)
-            held += len(key)
+        for sets in sets_of(batches, among, size):
+            keys += sets
+            held += sum(map(len, sets))
             if held > HELD:
                 yield blocks(keys)
                 keys, held = [], 0
-        if keys:
+        if held:
             yield blocks(keys)
 
     def store(rows: pa.Table) -> pa.Table:
@@ -175,104 +179,99 @@ def repeated_keys(
     return repeated
 
 
-def describe(documents: DataFrame, chosen: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
-    """(doc, key, pivot) for the signatures that the ``chosen`` (doc, n) share with others.
+def linkable_sets(documents: DataFrame, chosen: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
+    """node, n and fragments of the sets that have enough n-grams in common with others for a link.
 
-    A task pairs documents of its own that share a signature: only the first keeps its row
-    open (no pivot) to meet other tasks' documents. So however many documents share a
-    signature, each task sends one.
+    The ``chosen`` (doc, n) name one document for each set. node is the set's key, and
+    fragments holds the set in the global order of n-grams, cut at the same places for every document.
     """
+    kept, whole = share
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
     among = id_filter(chosen.select("doc"))
-    repeated = repeated_keys(texts, among, chosen.agg(F.sum("n")).first()[0] or 0, size, share)
+    repeated = repeated_grams(texts, among, chosen.agg(F.sum("n")).first()[0] or 0, size)
+    borders = np.array([k * (2**64 // PARTS) for k in range(1, PARTS)], np.uint64)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in sets_of(batches, among, size):
+            n = np.array([len(grams) for grams in sets])
+            common = np.bincount(np.repeat(np.arange(len(n)), n), repeated(np.concatenate(sets)), len(n))
+            held = np.flatnonzero((n > 0) & (common * whole >= n * kept))
+            if not len(held):
+                continue
+            grams = [sets[i] for i in held.tolist()]
+            sizes = np.concatenate([np.diff([0, *np.searchsorted(g, borders), len(g)]) for g in grams])
+            fragments = pa.ListArray.from_arrays(
+                pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(np.concatenate(grams).view(np.int64))
+            )
+            fragments = pa.ListArray.from_arrays(pa.array(np.arange(0, len(sizes) + 1, PARTS), pa.int32()), fragments)
+            yield pa.RecordBatch.from_arrays([pa.array([set_key(g) for g in grams]), pa.array(n[held]), fragments], ["node", "n", "fragments"])
+
+    return texts.mapInArrow(work, "node bigint, n bigint, fragments array<array<bigint>>").dropDuplicates(["node"])
+
+
+def describe(sets: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """(node, key, pivot) for every signature of the sets.
+
+    A task pairs sets of its own that share a signature: only the first keeps its row
+    open (no pivot) to meet other tasks' sets. So however many sets share a
+    signature, each task sends one.
+    """
 
-    def paired(docs: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
-        key, doc = np.concatenate(keys), np.concatenate(docs)
+    def paired(nodes: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
+        key, node = np.concatenate(keys), np.concatenate(nodes)
         order = np.argsort(key, kind="stable")
-        key, doc = key[order], doc[order]
+        key, node = key[order], node[order]
         opens = np.concatenate(([True], key[1:] != key[:-1]))
-        pivot = doc[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
-        keep = opens | (doc != pivot)
+        pivot = node[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
+        keep = opens | (node != pivot)
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc[keep]), pa.array(key[keep].view(np.int64)), pa.array(pivot[keep], mask=opens[keep])], ["doc", "key", "pivot"]
+            [pa.array(node[keep]), pa.array(key[keep].view(np.int64)), pa.array(pivot[keep], mask=opens[keep])], ["node", "key", "pivot"]
         )
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, keys, held = [], [], 0
-        for doc, key in signed(batches, among, size, share):
-            shared = repeated(key)
-            if shared.any():
-                docs.append(doc[shared])
-                keys.append(key[shared])
+        nodes, keys, held = [], [], 0
+        for batch in batches:
+            for node, grams in zip(batch.column("node").to_pylist(), batch.column("grams")):
+                keys.append(signatures(grams.values.to_numpy().view(np.uint64), share))
+                nodes.append(np.full(len(keys[-1]), node))
                 held += len(keys[-1])
-            if held > HELD:
-                yield paired(docs, keys)
-                docs, keys, held = [], [], 0
-        if docs:
-            yield paired(docs, keys)
+                if held > HELD:
+                    yield paired(nodes, keys)
+                    nodes, keys, held = [], [], 0
+        if nodes:
+            yield paired(nodes, keys)
 
-    return texts.mapInArrow(work, "doc bigint, key bigint, pivot bigint")
+    return sets.select("node", F.flatten("fragments").alias("grams")).mapInArrow(work, "node bigint, key bigint, pivot bigint")
 
 
 def meet(open_rows: DataFrame) -> DataFrame:
-    """(doc, key, pivot) for all but the first document of every key, in one pass over sorted rows."""
+    """(node, key, pivot) for all but the first set of every key, in one pass over sorted rows."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, pivot = None, None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, doc = batch.column("key").to_numpy(), batch.column("doc").to_numpy()
+            key, node = batch.column("key").to_numpy(), batch.column("node").to_numpy()
             opens = np.concatenate(([key[0] != last], key[1:] != key[:-1]))
-            firsts = doc[opens]
+            firsts = node[opens]
             at = np.cumsum(opens) - 1
             pivots = np.where(at < 0, pivot if pivot is not None else 0, firsts[np.maximum(at, 0)] if len(firsts) else 0)
             last, pivot = key[-1], pivots[-1]
-            keep = doc != pivots
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (doc, key, pivots)], ["doc", "key", "pivot"])
+            keep = node != pivots
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (node, key, pivots)], ["node", "key", "pivot"])
 
-    return open_rows.select("key", "doc").repartition("key").sortWithinPartitions("key", "doc").mapInArrow(
-        work, "doc bigint, key bigint, pivot bigint"
+    return open_rows.select("key", "node").repartition("key").sortWithinPartitions("key", "node").mapInArrow(
+        work, "node bigint, key bigint, pivot bigint"
     )
 
 
-def set_parts(
-    documents: DataFrame, needed: DataFrame, size: int, folder: str, parts: int = PARTS, taken: range | None = None
-) -> DataFrame:
-    """doc, part and grams: the n-gram sets of the ``needed`` docs in their global order, cut into fragments.
-
-    Only the ``taken`` fragments are returned, or all.
-
-    The texts are read where they lie: no text is shuffled to find the needed ones.
-    """
-    borders = np.array([k * (2**64 // parts) for k in range(1, parts)], np.uint64)
-    among = id_filter(needed)
-    taken = range(parts) if taken is None else taken
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices((b.filter(pa.array(among(b.column("doc_id").to_numpy()))) for b in batches), size=SMALL_SLICE):
-            doc, part, held = [], [], []
-            for i, grams in zip(batch.column("doc_id").to_pylist(), shingles(words_of(text_bytes(batch.column("text"))), size)):
-                edges = np.searchsorted(grams, borders).tolist()
-                edges = [0, *edges, len(grams)]
-                for k in taken:
-                    doc.append(i)
-                    part.append(k)
-                    held.append(grams[edges[k]: edges[k + 1]].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc, pa.int64()), pa.array(part, pa.int32()), pa.array(held, pa.list_(pa.int64()))], ["doc", "part", "grams"]
-            )
-
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-    return written(texts.mapInArrow(cut, "doc bigint, part int, grams array<bigint>"), "set-parts", folder)
-
-
 def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
-    """The table's doc and columns under names of one side of a pair."""
-    return table.select(F.col("doc").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+    """The table's node and columns under names of one side of a pair."""
+    return table.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
 
-def linked(documents: DataFrame, pairs: DataFrame, sizes: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
+def linked(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
     """Those of the pairs (a, b) whose sets overlap by ``share``.
 
     Each pair's overlap is counted apart in every fragment of the n-gram order, then summed.
@@ -280,75 +279,64 @@ def linked(documents: DataFrame, pairs: DataFrame, sizes: DataFrame, size: int,
     in more n-grams than two linked sets do in all, and their other fragments are never sent.
     """
     kept, whole = share
-    spark = documents.sparkSession
-    with scratch(spark) as held:
+    with scratch(sets.sparkSession) as held:
         pairs = written(
-            pairs.join(side(sizes, "a", "n"), "a").join(side(sizes, "b", "n"), "b")
+            pairs.join(side(sets, "a", "n"), "a").join(side(sets, "b", "n"), "b")
             .where(F.least("n_a", "n_b") * whole >= F.greatest("n_a", "n_b") * kept)
             .withColumn("before", F.lit(0).cast("bigint")), "pairs", held,
         )
         apart = F.size("grams_a") + F.size("grams_b") - 2 * F.size(F.array_intersect("grams_a", "grams_b"))
-        for taken in (range(PARTS // 4), range(PARTS // 4, PARTS)):
-            with scratch(spark) as used:
-                parts = set_parts(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc")), size, used, taken=taken)
-                pairs = written(
-                    pairs.join(side(parts, "a", "part", "grams").withColumnRenamed("part_a", "part"), "a")
-                    .join(side(parts, "b", "part", "grams").withColumnRenamed("part_b", "part"), ["b", "part"])
-                    .groupBy("a", "b", "n_a", "n_b", "before").agg(F.sum(apart).alias("apart"))
-                    .select("a", "b", "n_a", "n_b", (F.col("before") + F.col("apart")).alias("before"))
-                    .where(F.col("before") * (whole + kept) <= (F.col("n_a") + F.col("n_b")) * (whole - kept)), "pairs", held,
-                )
+        for first, count in ((1, PARTS // 4), (PARTS // 4 + 1, PARTS - PARTS // 4)):
+            parts = sets.select("node", F.posexplode(F.slice("fragments", first, count)).alias("part", "grams"))
+            pairs = written(
+                pairs.join(side(parts, "a", "part", "grams").withColumnRenamed("part_a", "part"), "a")
+                .join(side(parts, "b", "part", "grams").withColumnRenamed("part_b", "part"), ["b", "part"])
+                .groupBy("a", "b", "n_a", "n_b", "before").agg(F.sum(apart).alias("apart"))
+                .select("a", "b", "n_a", "n_b", (F.col("before") + F.col("apart")).alias("before"))
+                .where(F.col("before") * (whole + kept) <= (F.col("n_a") + F.col("n_b")) * (whole - kept)), "pairs", held,
+            )
         return written(pairs.select("a", "b"), "linked-pairs")
 
 
-def close_pairs(
-    documents: DataFrame, stars: DataFrame, sizes: DataFrame, size: int, share: tuple[int, int]
-) -> tuple[DataFrame, DataFrame]:
-    """Links to pivots, and how members differ from them, for groups given as (pivot, doc, crowd).
+def close_pairs(stars: DataFrame, sets: DataFrame, share: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Links to pivots, and how members differ from them, for groups given as (pivot, node).
 
-    Each member is described by the n-grams in which it differs from its pivot:
-    those of its own first, then those it lacks. Two members that differ from each
-    other in few n-grams, but not both from the pivot, must share many of these. So
-    they share one among the first of each, which near copies with edits of their
-    own do not: of a large group of these, hardly any pairs are left. Returns
-    (a, b) links, and (pivot, doc, n, far, first) for :func:`rare_partners`, where
-    far counts the differences and first holds as many as can matter. Where the
-    pivot's members are a crowd, those that fewest members share come first.
+    Returns (a, b) links, and (pivot, node, n, far, apart) for :func:`rare_partners`: apart
+    holds the n-grams that only one of pivot and member has, and far is their number.
     """
     kept, whole = share
-    needed = stars.select(F.explode(F.array("pivot", "doc")).alias("doc"))
+    whole_sets = sets.select("node", "n", F.flatten("fragments").alias("grams"))
+    pivots = whole_sets.select(F.col("node").alias("pivot"), F.col("grams").alias("of_pivot"), F.col("n").alias("n_pivot"))
     apart = F.concat(F.array_except("grams", "of_pivot"), F.array_except("of_pivot", "grams"))
-    with scratch(documents.sparkSession) as held:
-        sets = set_parts(documents, needed, size, held, parts=1).join(sizes, "doc")
-        pivots = sets.select(F.col("doc").alias("pivot"), F.col("grams").alias("of_pivot"), F.col("n").alias("n_pivot"))
-        differing = written(
-            stars.join(sets, "doc").join(pivots, "pivot").withColumn("apart", apart).select(
-                "pivot", "doc", "n", "n_pivot", F.size("apart").alias("far"),
-                F.when(F.col("crowd"), F.col("apart")).otherwise(
-                    F.slice("apart", 1, F.floor(F.col("n") * (whole - kept) / kept).cast("int") + 1)
-                ).alias("first"), "crowd",
-            ),
-            "differences",
-        )
+    differing = written(
+        stars.join(whole_sets, "node").join(pivots, "pivot").withColumn("apart", apart).select(
+            "pivot", "node", "n", "n_pivot", F.size("apart").alias("far"), "apart"
+        ),
+        "differences",
+    )
     links = differing.where(F.col("far") * (whole + kept) <= (F.col("n") + F.col("n_pivot")) * (whole - kept))
-    return links.select(F.col("pivot").alias("a"), F.col("doc").alias("b")), differing
+    return links.select(F.col("pivot").alias("a"), F.col("node").alias("b")), differing
 
 
 def rare_partners(differing: DataFrame, place: DataFrame, share: tuple[int, int]) -> DataFrame:
-    """Pairs (a, b) of members in different components that may link, by their first differences."""
+    """Pairs (a, b) of members in different components that may link, by their rarest differences.
+
+    Two members that differ from each other in few n-grams, but not both from the
+    pivot, must share many of their differences from it. So they share one among the
+    rarest of each, which near copies with edits of their own do not: of a large
+    group of these, hardly any pairs are left.
+    """
     kept, whole = share
-    columns = ["pivot", "doc", "n", "far"]
-    crowded = differing.where("crowd").select(*columns, F.explode("first").alias("gram"))
-    often = crowded.groupBy("pivot", "gram").agg(F.count("*").alias("often"))
-    ordered = crowded.join(often, ["pivot", "gram"]).selectExpr(
-        *columns, "row_number() OVER (PARTITION BY pivot, doc ORDER BY often, gram) - 1 AS place", "gram", "often"
-    ).where(f"often > 1 AND place <= floor(n * {whole - kept} / {kept})").drop("often")
+    columns = ["pivot", "node", "n", "far"]
+    each = differing.select(*columns, F.explode("apart").alias("gram"))
+    often = each.groupBy("pivot", "gram").agg(F.count("*").alias("often"))
     # Partners share all but so many of a member's differences, hence one of its first. Written, so that
     # the shuffled differences can go before the rest starts.
     with scratch(differing.sparkSession):
-        ordered = written(ordered, "ordered-differences")
-    held = differing.where("NOT crowd").select(*columns, F.posexplode("first").alias("place", "gram")).unionByName(ordered)
-    held = held.join(place, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        held = written(each.join(often, ["pivot", "gram"]).selectExpr(
+            *columns, "row_number() OVER (PARTITION BY pivot, node ORDER BY often, gram) - 1 AS place", "gram", "often"
+        ).where(f"often > 1 AND place <= floor(n * {whole - kept} / {kept})").drop("often"), "ordered-differences")
+    held = held.join(place, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # Members that are in one component already need no comparison: near copies that all link to their
     # pivot share its own edits, and are left out here before they meet.
     together = Window.partitionBy("pivot", "gram")
@@ -365,8 +353,35 @@ def rare_partners(differing: DataFrame, place: DataFrame, share: tuple[int, int]
     ).select("a", "b").distinct()
 
 
-def placed_in(found: DataFrame, name: str) -> DataFrame:
-    return found.select(F.col("node").alias(name), F.col("component").alias(f"component_{name}"))
+def across(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose two nodes are not in one component."""
+    a, b = (found.select(F.col("node").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
+    return pairs.join(a, "a", "left").join(b, "b", "left").where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
+
+
+def set_components(sets: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """node and component (its smallest node) of all sets that link with another."""
+    described = written(describe(sets, share), "signatures")
+    shared = described.where("pivot IS NOT NULL").unionByName(meet(described.where("pivot IS NULL")))
+    groups = written(shared.select("key", F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")), "fragment-groups")
+    tried = groups.select("a", "b").distinct()
+    # A near copy shares fragments with many others: first it is compared with the lowest of them alone,
+    # then with those that this has not put into its component.
+    links = linked(tried.groupBy("b").agg(F.min("a").alias("a")), sets, share)
+    found = written(components(links), "components")
+    links = written(links.unionByName(linked(across(tried, found).select("a", "b"), sets, share)), "found-links")
+    found = written(components(links), "components")
+
+    # Groups that this leaves in several components: look for links across these.
+    split = across(groups, found).select("key").distinct()
+    members = groups.join(split, "key").select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
+    # The one pair of a group of two has been compared.
+    pivots = members.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("held")).where("held > 2")
+    stars = written(members.join(pivots, "key").where("node <> pivot").select("pivot", "node").distinct(), "stars")
+    near, differing = close_pairs(stars, sets, share)
+    links = written(links.unionByName(near), "found-links")
+    found = written(components(links), "components")
+    return components(links.unionByName(linked(rare_partners(differing, found, share), sets, share)))
 
 
 def jaccard_components(documents: DataFrame, size: int = 5, share: tuple[int, int] = (4, 5)) -> DataFrame:
@@ -379,43 +394,19 @@ def jaccard_components(documents: DataFrame, size: int = 5, share: tuple[int, in
     either. A repeated doc_id gives a row each time.
     """
     with scratch(documents.sparkSession) as held:
-        sets = written(whole_sets(documents, size), "whole-sets", held)
-        classes = sets.where("key IS NOT NULL AND doc IS NOT NULL").groupBy("key").agg(F.min("doc").alias("first"))
-        placed = written(sets.join(classes, "key", "left").select("doc", "n", "first"), "classes")
+        found = written(whole_sets(documents, size), "whole-sets", held)
+        classes = found.where("key IS NOT NULL AND doc IS NOT NULL").groupBy("key").agg(F.min("doc").alias("first"))
+        placed = written(found.join(classes, "key", "left"), "classes")
+    with scratch(documents.sparkSession) as held:
         # One document stands for all with its set.
-        described = written(describe(documents, placed.where("doc = first").select("doc", "n").distinct(), size, share), "signatures", held)
-        shared = described.where("pivot IS NOT NULL").unionByName(meet(described.where("pivot IS NULL")))
-        groups = written(shared.select("key", F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")), "fragment-groups")
-    sizes = placed.where("doc = first").select("doc", "n").distinct()
-    tried = groups.select("a", "b").distinct()
-    # A near copy shares fragments with many others: first it is compared with the lowest of them alone,
-    # then with those that this has not put into its component.
-    links = linked(documents, tried.groupBy("b").agg(F.min("a").alias("a")), sizes, size, share)
-    found = written(components(links), "components")
-    apart = tried.join(placed_in(found, "a"), "a", "left").join(placed_in(found, "b"), "b", "left").where(
-        F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
-    ).select("a", "b")
-    links = written(links.unionByName(linked(documents, apart, sizes, size, share)), "found-links")
-    found = written(components(links), "components")
-
-    # Groups that this leaves in several components: look for links across these.
-    split = groups.join(placed_in(found, "a"), "a", "left").join(placed_in(found, "b"), "b", "left").where(
-        F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
-    ).select("key").distinct()
-    members = groups.join(split, "key").select("key", F.explode(F.array("a", "b")).alias("doc")).distinct()
-    # The one pair of a group of two has been compared.
-    pivots = members.groupBy("key").agg(F.min("doc").alias("pivot"), F.count("*").alias("held")).where("held > 2")
-    stars = members.join(pivots, "key").where("doc <> pivot")
-    stars = written(stars.select("pivot", "doc").distinct(), "stars")
-    crowds = stars.groupBy("pivot").agg((F.count("*") > CROWD).alias("crowd"))
-    near, differing = close_pairs(documents, stars.join(crowds, "pivot"), sizes, size, share)
-    links = written(links.unionByName(near), "found-links")
-    found = written(components(links), "components")
-    place = found.select(F.col("node").alias("doc"), "component")
-    rest = linked(documents, rare_partners(differing, place, share), sizes, size, share)
-    found = written(components(links.unionByName(rest)), "components")
-    return placed.join(found, placed["first"] == found["node"], "left").select(
-        F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc").alias("component_id")
+        chosen = placed.where("doc = first").select("doc", "n").distinct()
+        sets = written(linkable_sets(documents, chosen, size, share), "linkable-sets", held)
+        found = written(set_components(sets, share), "components")
+    firsts = placed.where("first IS NOT NULL").select("key", "first").distinct()
+    least = found.join(firsts, found["node"] == firsts["key"]).groupBy("component").agg(F.min("first").alias("least"))
+    found = found.join(least, "component").select(F.col("node").alias("key"), "least")
+    return placed.join(found, "key", "left").select(
+        F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("least", "first", "doc").alias("component_id")
     )
 
 

@@ -185,9 +185,8 @@ def test_language_model_adds_up_and_base_score_is_exact(spark):
         assert math.isclose(r["base_score"], want, rel_tol=1e-9) and r["n_known"] == r["n_tokens"] == len(own)
 
 
-@pytest.mark.parametrize("size,share,crowd", [(3, (9, 10), 100), (2, (4, 5), 1)])
-def test_components_equal_comparing_all_pairs(spark, monkeypatch, size, share, crowd):
-    monkeypatch.setattr(jaccard_join, "CROWD", crowd)
+@pytest.mark.parametrize("size,share", [(3, (9, 10)), (2, (4, 5))])
+def test_components_equal_comparing_all_pairs(spark, size, share):
     pick, texts = random.Random(5), [None, " ", "one", "one", "One  two", "one two"]
     for _ in range(60):
         base = [pick.choice("abcdefghij") + pick.choice("xyz") for _ in range(pick.randint(3, 60))]
@@ -218,6 +217,25 @@ def test_components_equal_comparing_all_pairs(spark, monkeypatch, size, share, c
     }
 
 
+def test_documents_that_share_only_a_passage_are_left_out_before_comparing(spark):
+    passage = " ".join(f"p{k}" for k in range(50))
+    texts = [f"{passage} " + " ".join(f"own{i}-{k}" for k in range(30)) for i in range(40)]
+    texts += [f"{texts[0]} end", f"{texts[0]} stop"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes = jaccard_join.whole_sets(documents, 5).select("doc", "n")
+    sets = jaccard_join.linkable_sets(documents, sizes, 5, (4, 5)).collect()
+    assert sorted(r["n"] for r in sets) == [76, 77, 77] and all(sum(map(len, r["fragments"])) == r["n"] for r in sets)
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.jaccard_components(documents).collect()}
+    assert found == {i: 0 if i >= 40 else i for i in range(42)}
+
+
+def test_a_repeated_id_with_two_texts_links_by_each(spark):
+    one, other = (" ".join(f"{x}{k}" for k in range(40)) for x in "ab")
+    rows = [(1, one), (1, other), (2, f"{one} end"), (3, f"{other} end"), (4, other), (4, other), (None, one)]
+    found = jaccard_join.jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"]) for r in found) == [(0, 1), (1, 1), (1, 1), (2, 1), (3, 1), (4, 1), (4, 1)]
+
+
 def test_segments_equal_the_recursive_definition():
     def maximal(scores: list[float], at: int = 0) -> list[tuple[int, int]]:
         """The best segment, then those to its left and right."""
