@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from compare import assert_same_bag, duckdb_rows
+from indicator_warehouse.operators import timeseries
 from indicator_warehouse.operators.timeseries import hp_filter
 from indicator_warehouse.plans import publication_jobs as jobs
 from indicator_warehouse.plans.reference_sql import over_layers, over_monthly
@@ -289,3 +290,29 @@ def test_hp_trend_values_by_brute_force(spark, medium):
         want = hp_filter(np.array([s[m] for m in months]), 14400.0)
         trend = [t for _, t in sorted(got[ind])]
         assert np.allclose(trend, want, rtol=1e-9, atol=1e-9)
+
+
+def test_correlation_of_series_in_many_groups(spark):
+    """Every pair is found whichever groups its series are dealt to, and no join makes a row per pair and month."""
+    rng = np.random.default_rng(3)
+    months = [f"{y}-{m:02d}" for y in range(2000, 2004) for m in range(1, 13)]
+    series = {f"s{k:02d}": dict(zip(months[k % 5:], rng.normal(size=48 - k % 5) + 1e4 * k)) for k in range(12)}
+    series["flat"] = dict.fromkeys(months, 0.1)
+    series["jump"] = {m: 0.3 for m in months[5:]} | {months[0]: 1e9}  # constant over the months it shares with s04
+    series["peak"] = dict(zip(months, rng.normal(size=48))) | {months[0]: 1e9}
+    series["short"] = dict.fromkeys(months[:23], 1.0)
+    rows = [(m, name, float(v)) for name, held in series.items() for m, v in held.items()]
+    found = timeseries.pairwise_correlation(spark.createDataFrame(rows, "date string, indicator string, value double"), block=3)
+    got = {(r.indicator_a, r.indicator_b): r for r in found.collect()}
+    names = sorted(set(series) - {"short"})
+    assert len(got) == found.count() == len(names) * (len(names) - 1) // 2
+    for (a, b), r in got.items():
+        common = sorted(set(series[a]) & set(series[b]))
+        x, y = (np.array([series[n][m] for m in common]) for n in (a, b))
+        assert a < b and r.months == len(common)
+        if np.ptp(x) == 0 or np.ptp(y) == 0:
+            assert r.correlation is None
+        else:
+            assert math.isclose(r.correlation, float(np.corrcoef(x, y)[0, 1]), abs_tol=1e-9)
+    assert got["jump", "s04"].correlation is None
+    assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
