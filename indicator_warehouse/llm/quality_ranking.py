@@ -3,8 +3,8 @@
 Bradley-Terry model: a document's score is a weighted sum of its features, and
 the chance that one document beats another is the logistic function of the
 difference of their scores. The weights are fitted by logistic loss on feature
-differences of (good, bad) pairs. The cut between keeping and rejecting is the
-score quantile that matches the share of bad documents among the labelled ones.
+differences of all (good, bad) pairs of labelled documents. The cut between
+keeping and rejecting is the score quantile that matches the share of bad ones.
 
 The features describe a text's form (characters, words, lines, repeats), never
 where it comes from. Every text is read whole.
@@ -12,7 +12,7 @@ where it comes from. Every text is read whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_warehouse.llm.batches import SMALL_SLICE, Bytes, distinct_sorted, sums, text_bytes, text_slices, windows, words_of
+from indicator_warehouse.llm.stored import scratch, written
 
 #: Classes of bytes: each ASCII mark on its own, then digits, capitals, small letters, blanks, controls, other bytes.
 CLASSES = np.full(256, 37, np.int64)
@@ -74,66 +75,124 @@ class Ranking:
         return np.clip((rows - self.mean) / self.scale, -8, 8) @ self.weights
 
 
-def fit_ranking(rows: np.ndarray, good: np.ndarray, bad_share: float, pairs: int = 50_000, seed: int = 7) -> Ranking:
-    """Fit the Bradley-Terry weights by Newton's method on random (good, bad) pairs.
+#: Features of a text; and scores in a bin of this width count as their mean when pairs are compared.
+WIDTH, BIN, BINS = 44, 1 / 8, 640
 
+
+def summed(table: DataFrame, work: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``work(features, good)`` over all slices of the labelled documents, as a flat array.
+
+    ``work`` gives arrays of one shape; each task adds up its own, and Spark those of the tasks."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1)
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch.column("features").flatten().to_numpy().reshape(-1, WIDTH)
+                total = total + work(rows, batch.column("quality").to_numpy() == 1).ravel()
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"place": at, "value": total[at]})
+
+    found = table.mapInArrow(add, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    out = np.zeros(len(work(np.zeros((1, WIDTH)), np.ones(1, bool)).ravel()))
+    out[found["place"].to_numpy(np.int64)] = found["value"].to_numpy(float)
+    return out
+
+
+def at_rank(scores: DataFrame, rank: int) -> float:
+    """The score at this place in ascending order (from 1), found by counting in ever narrower ranges."""
+    low, high = scores.agg(F.min("score"), F.max("score")).first()
+    while low < high:
+        place = F.floor((F.col("score") - low) / (high - low) * 1000)
+        found = scores.where(F.col("score").between(low, high)).groupBy(place.alias("place")).agg(
+            F.count("*").alias("n"), F.min("score").alias("low"), F.max("score").alias("high")
+        )
+        for r in sorted(found.collect(), key=lambda r: r["place"]):
+            if rank <= r["n"]:
+                low, high = r["low"], r["high"]
+                break
+            rank -= r["n"]
+    return low
+
+
+def fit_ranking(table: DataFrame, folder: str, steps: int = 12) -> Ranking:
+    """Fit the Bradley-Terry weights by Newton's method on every pair of a good and a bad document.
+
+    ``table`` has quality (1 or 0) and the features of each labelled document; their scores are stored in ``folder``. Pairs are not listed: how a document
+    fares against all of the other kind depends on its score alone, so each step counts both kinds by score first.
     Without documents of both kinds nothing can be learned: every score is then equal and none is rejected.
     """
-    width = rows.shape[1] if rows.ndim == 2 else 44
-    if not good.any() or good.all():
-        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    mean, scale = rows.mean(0), rows.std(0) + 1e-3
-    ranking = Ranking(mean, scale, np.zeros(width), 0.0)
-    x, pick = np.clip((rows - mean) / scale, -8, 8), np.random.default_rng(seed)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    weights, ridge = np.zeros(width), 1e-3
-    ahead, behind = pick.choice(better, pairs), pick.choice(worse, pairs)
-    for _ in range(12):
-        slope, curve = ridge * weights, ridge * np.eye(width)
-        for at in range(0, pairs, 20_000):
-            gap = x[ahead[at: at + 20_000]] - x[behind[at: at + 20_000]]
-            lose = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))
-            slope -= gap.T @ lose / pairs
-            curve += (gap * (lose * (1 - lose))[:, None]).T @ gap / pairs
-        weights = weights - np.linalg.solve(curve, slope)
-    ranking.weights = weights
-    scores = x @ weights
-    # The labelled sample may hold more bad documents than the corpus: weigh the kinds by their shares.
-    order = np.argsort(scores)
-    weight = np.where(good, (1 - bad_share) / good.sum(), bad_share / (~good).sum())[order]
-    at = min(int(np.searchsorted(np.cumsum(weight), bad_share)), len(order) - 1)
-    ranking.cut = float((scores[order[at]] + scores[order[max(at - 1, 0)]]) / 2)
+    kinds = {r["quality"]: r["count"] for r in table.groupBy("quality").count().collect()}
+    n_bad, n_good = kinds.get(0, 0), kinds.get(1, 0)
+    if not n_good or not n_bad:
+        return Ranking(np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH), 0.0)
+    n, pairs = n_good + n_bad, n_good * n_bad
+    mean = summed(table, lambda rows, good: rows.sum(0)) / n
+    scale = np.sqrt(summed(table, lambda rows, good: ((rows - mean) ** 2).sum(0)) / n) + 1e-3
+    ranking, ridge = Ranking(mean, scale, np.zeros(WIDTH), 0.0), 1e-3
+
+    def placed(rows: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        x = np.clip((rows - mean) / scale, -8, 8)
+        return x, np.clip(np.floor(x @ ranking.weights / BIN) + BINS // 2, 0, BINS - 1).astype(np.int64) + BINS * good
+
+    def by_score(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
+        x, at = placed(rows, good)
+        out = np.zeros((2 * BINS, WIDTH + 1))
+        np.add.at(out, at, np.column_stack([np.ones(len(x)), x]))
+        return out
+
+    for _ in range(steps):
+        bins = summed(table, by_score).reshape(2, BINS, WIDTH + 1)
+        count, held = bins[:, :, 0], bins[:, :, 1:]
+        score = held @ ranking.weights / np.maximum(count, 1)
+        lose = 1 / (1 + np.exp(np.clip(score[1][:, None] - score[0], -30, 30)))  # a good document (row) against a bad one
+        slope = ridge * ranking.weights - ((lose @ count[0]) @ held[1] - (count[1] @ lose) @ held[0]) / pairs
+        curve = lose * (1 - lose)
+        weight = np.concatenate([count[1] @ curve, curve @ count[0]]) / pairs
+
+        def spread(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
+            x, at = placed(rows, good)
+            return (x * weight[at][:, None]).T @ x
+
+        across = held[1].T @ curve @ held[0] / pairs
+        bend = summed(table, spread).reshape(WIDTH, WIDTH) - across - across.T + ridge * np.eye(WIDTH)
+        step = np.linalg.solve(bend, slope)
+        ranking.weights = ranking.weights - step
+        if np.abs(step).max() < 1e-3:
+            break
+
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"score": ranking.of(batch.column("features").flatten().to_numpy().reshape(-1, WIDTH))})
+
+    # As many documents lie below the cut as are labelled bad.
+    scores = written(table.mapInArrow(score_all, "score double"), "scores", folder)
+    ranking.cut = (at_rank(scores, n_bad) + at_rank(scores, n_bad + 1)) / 2
     return ranking
 
 
-def learn_ranking(documents: DataFrame, labels: DataFrame, learn: Column, per_label: int = 5000) -> Ranking:
-    """Fit on at most ``per_label`` labelled documents of each kind (by hash of doc_id).
+def learn_ranking(documents: DataFrame, labels: DataFrame, learn: Column) -> Ranking:
+    """Fit on every labelled document.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; rows with null are left
-    out), of which those where ``learn`` holds are used. The bounded list of
-    chosen ids is all that is broadcast, and their features all that is collected.
+    out), of which those where ``learn`` holds are used. Texts are described
+    where they lie; only their features meet the labels.
     """
-    known = labels.select("doc_id", "quality").where(learn & F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-    shares = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
-    chosen = [
-        known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for q in (0, 1)
-    ]
-    sample = documents.select(F.col("doc_id").cast("bigint"), "text").join(
-        F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id"
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where(
+        learn & F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)
     )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, size=SMALL_SLICE):
             rows = features(text_bytes(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(batch.column("quality"), pa.int32()), pa.array(list(rows), pa.list_(pa.float64()))
-            ], ["doc_id", "quality", "features"])
-
-    found = sample.select("doc_id", "text", F.col("quality").cast("int")).mapInArrow(
-        describe, "doc_id bigint, quality int, features array<double>"
-    ).toPandas().sort_values("doc_id", kind="stable")
-    rows = np.array(found["features"].tolist()) if len(found) else np.zeros((0, 44))
-    return fit_ranking(rows, found["quality"].to_numpy() == 1, shares.get(0, 0) / max(sum(shares.values()), 1))
+            held = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * WIDTH), pa.array(rows.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), held], ["doc_id", "features"])
+
+    described = documents.select(F.col("doc_id").cast("bigint"), "text").where(learn & F.col("doc_id").isNotNull()).mapInArrow(
+        describe, "doc_id bigint, features array<double>"
+    )
+    with scratch(documents.sparkSession) as folder:
+        return fit_ranking(written(described.join(known, "doc_id").select("quality", "features"), "features", folder), folder)
 
 
 def score_quality(documents: DataFrame, ranking: Ranking) -> DataFrame:

@@ -260,6 +260,22 @@ def test_toxic_words_are_learned_where_toxic_labels_are_rare(spark):
     assert lexicon.hashes.tolist() == words_of(text_bytes(pa.array(["grubwort"]))).hashes.tolist()
 
 
+def test_quality_weights_are_the_best_over_all_pairs(spark):
+    # Made-up documents: bad ones shout more often, but not always.
+    rng = np.random.default_rng(5)
+    good = rng.random(240) < 0.7
+    texts = [" ".join("WORD" if x < (0.2 if g else 0.4) else "word" for x in rng.random(rng.integers(5, 40))) for g in good]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)], "doc_id long, quality int")
+    ranking = quality_ranking.learn_ranking(documents, labels, F.lit(True))
+    rows = quality_ranking.features(text_bytes(pa.array(texts)))
+    assert np.allclose(ranking.mean, rows.mean(0), atol=1e-6)
+    x, scores = np.clip((rows - ranking.mean) / ranking.scale, -8, 8), ranking.of(rows)
+    lose = 1 / (1 + np.exp(scores[good][:, None] - scores[~good]))
+    slope = 1e-3 * ranking.weights - (lose.sum(1) @ x[good] - lose.sum(0) @ x[~good]) / lose.size
+    assert np.abs(slope).max() < 5e-4
+
+
 def test_held_out_quality(spark, medium):
     labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{medium}/labels.parquet").collect()}
     rows = quality_ranking.document_quality(spark, medium).collect()
