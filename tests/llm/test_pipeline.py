@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from indicator_warehouse.llm import quality_ranking
 
 
 def test_stages_filter_whole_documents_and_pack_them(spark, medium):
@@ -31,3 +34,19 @@ def test_rows_with_null_or_repeated_ids_get_their_own_verdict(spark, medium):
     copies = [(7, "a b c d e f g"), (7, "a b c d e f g"), (None, "a b c d e f g"), (3, "a b c d e f g"), (7, "h i j k l m n"), (None, None)]
     single = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(copies, "doc_id long, text string"), medium)
     assert sorted(map(tuple, single.collect()), key=str) == [(3, "a b c d e f g"), (7, "h i j k l m n"), (None, None)]
+
+
+def test_quality_cut_counts_every_labelled_document(spark, tmp_path):
+    """With every document labelled, the cut lies where as many score lower as are labelled bad."""
+    # Made-up documents: words of random digits, more of them in good ones.
+    spark.range(14_000).selectExpr("id AS doc_id", "id % 7 > 0 AS good").selectExpr(
+        "doc_id", "int(good) AS quality",
+        "array_join(transform(sequence(1, 3 + int(good) + int(pmod(xxhash64(doc_id), 9))), i -> hex(xxhash64(doc_id, i))), ' ') AS text",
+    ).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    rows.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_quality(spark, rows.select("doc_id", "text"), str(tmp_path))
+    ranking = quality_ranking.learn_ranking(rows.select("doc_id", "text"), rows.select("doc_id", "quality"), F.lit(True))
+    scores = sorted(r["rank_score"] for r in quality_ranking.score_quality(rows, ranking).collect())
+    assert abs(ranking.cut - (scores[1999] + scores[2000]) / 2) < 1e-9
+    assert scores[2000] < scores[2050] and 11_950 < kept.count() < 12_050
