@@ -359,8 +359,8 @@ def pairwise_correlation(monthly: DataFrame, min_months: int = 24, block: int =
 def value_outliers(overview: DataFrame, k: float = 4.0, by: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Observations more than ``k`` population standard deviations from their
     series' mean. Per-series statistics are a small aggregate joined back with
-    NULL-safe keys; adaptive execution broadcasts it when small and splits a
-    hot series' partition when it is not."""
+    NULL-safe keys. A task holds the statistics of its series and streams the
+    observations past them, so a hot series is never sorted."""
     rows = overview.where(F.col("value").isNotNull()).select(*by, "ref_date", "value")
     stats = rows.groupBy(*by).agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
     s = stats.select(*[F.col(c).alias(f"_s_{c}") for c in by], "mean", "std").where(F.col("std") > 0)
@@ -368,7 +368,7 @@ def value_outliers(overview: DataFrame, k: float = 4.0, by: Sequence[str] = SERI
     for c in by:
         e = rows[c].eqNullSafe(s[f"_s_{c}"])
         cond = e if cond is None else cond & e
-    joined = rows.join(s, cond, "inner")
+    joined = rows.join(s.hint("shuffle_hash"), cond, "inner")
     z = (F.col("value") - F.col("mean")) / F.col("std")
     return joined.select(*by, "ref_date", "value", "mean", "std", z.alias("z")).where(F.abs(F.col("z")) > k)
 

@@ -146,6 +146,20 @@ WHERE o.value IS NOT NULL AND s.std > 0 AND abs((o.value - s.mean) / s.std) > 4
     assert_same_bag(jobs.value_outliers(spark, medium), medium, sql, digits=6)
 
 
+def test_outliers_are_found_without_sorting_a_series(spark):
+    """Also where the statistics of all series are too many to broadcast."""
+    rows = [("hot", None, 1.0 + k % 2) for k in range(200)] + [("hot", None, 99.0), ("flat", "s", 1.0), (None, "s", None)]
+    overview = spark.createDataFrame(rows, "indicator string, source string, value double").selectExpr("*", "date'2020-01-01' AS ref_date")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = timeseries.value_outliers(overview)
+        assert [(r.indicator, r.source, r.value) for r in found.collect()] == [("hot", None, 99.0)]
+        assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_quantiles_within_rank_error(spark, medium):
     _, rows = duckdb_rows(medium, over_layers(
         "SELECT indicator, source, list(value ORDER BY value) FROM overview WHERE value IS NOT NULL GROUP BY 1, 2"))
