@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from indicator_warehouse.functions.calendar import year_month
 from indicator_warehouse.functions.rounding import round_half_away, round_measures
 
 SERIES_KEY = ("indicator", "source")
@@ -199,18 +200,18 @@ def calendar_rollup(overview: DataFrame) -> DataFrame:
     )
 
 
-def publication_lineage(monthly: DataFrame, landed: DataFrame, catalog: DataFrame) -> DataFrame:
+def publication_lineage(landed: DataFrame, catalog: DataFrame) -> DataFrame:
     """The landed rows behind every published figure, equal ones counted together.
 
-    ``monthly`` has date, indicator, value and the ref_date that the value is from. ``landed`` has the typed ref_date and
-    value, the raw texts and the origin of every landed row.
+    ``landed`` has the typed ref_date and value, the raw texts and the origin of every landed row, and whether it is
+    ``publishable``: whether the publication table counts it. A month's figure is its last date's largest publishable
+    value, so each month's rows meet once and only those that equal its figure go on.
     """
-    named = published_names(landed.where("ref_date IS NOT NULL AND value IS NOT NULL"), catalog)
+    named = published_names(landed.where("ref_date IS NOT NULL AND value IS NOT NULL"), catalog).withColumn("date", year_month("ref_date"))
+    observed = F.struct("ref_date", "value")
+    figure = F.max(F.when(F.col("publishable"), observed)).over(Window.partitionBy("published", "date"))
     origin = ["feed", "batch_id", "raw_indicator", "source", "source_code", "date_text", "value_text"]
-    # Equal rows meet first, so a figure landed any number of times joins once per distinct origin.
-    rows = named.groupBy(F.col("published").alias("indicator"), "ref_date", "value", *origin).agg(
-        F.count("*").alias("copies"), F.min("ingested_at").alias("first_ingested_at")
-    )
-    return monthly.join(rows, ["indicator", "ref_date", "value"]).select(
-        "date", "indicator", "value", "ref_date", *origin, "copies", "first_ingested_at"
-    )
+    behind = named.select("published", "date", "ref_date", "value", *origin, "ingested_at", (observed == figure).alias("_behind"))
+    return behind.where("_behind AND published IS NOT NULL").groupBy(
+        "date", F.col("published").alias("indicator"), "value", "ref_date", *origin
+    ).agg(F.count("*").alias("copies"), F.min("ingested_at").alias("first_ingested_at"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_warehouse.functions.coercion import parse_day_first_date, parse_decimal_text, parse_period_code
-from indicator_warehouse.operators import reports, timeseries
+from indicator_warehouse.operators import reports, star, timeseries
 from indicator_warehouse.plans.history_jobs import SPELLS_CTE_SQL, current_state_rows
 from indicator_warehouse.plans.layers import overview_rows, series_bronze_rows
 from indicator_warehouse.plans.reference_sql import (
@@ -236,17 +238,18 @@ def publication_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """The landing runs and raw texts behind every published monthly figure."""
     series = landed.series_points(spark, folder).select(
         F.lit("series").alias("feed"), "batch_id", "indicator", F.lit("BCB_SGS").alias("source"), F.col("series_code").alias("source_code"),
-        F.col("data").alias("date_text"), F.col("valor").alias("value_text"),
+        F.col("indicator").alias("source_label"), F.col("data").alias("date_text"), F.col("valor").alias("value_text"),
         parse_day_first_date("data").alias("ref_date"), parse_decimal_text("valor").alias("value"), "ingested_at",
     )
     periods = landed.period_points(spark, folder).where("pos > 0").select(
         F.lit("period").alias("feed"), "batch_id", "indicator", "source", F.col("variable_code").alias("source_code"),
-        F.col("d3c").alias("date_text"), F.col("v").alias("value_text"),
+        F.col("d3n").alias("source_label"), F.col("d3c").alias("date_text"), F.col("v").alias("value_text"),
         parse_period_code("d3c").alias("ref_date"), parse_decimal_text("v").alias("value"), "ingested_at",
     )
-    catalog = landed.indicator_catalog(spark, folder)
-    rows = series.unionByName(periods).withColumn("raw_indicator", F.col("indicator"))
-    return reports.publication_lineage(reports.month_ends(overview_rows(spark, folder), catalog), rows, catalog)
+    # The overview, and so the publication, has an indicator only where every part of its key is known.
+    known = reduce(Column.__and__, [F.col(part).isNotNull() for part in star.INDICATOR_KEY])
+    rows = star.with_canonical_label(series.unionByName(periods)).withColumns({"raw_indicator": F.col("indicator"), "publishable": known})
+    return reports.publication_lineage(rows, landed.indicator_catalog(spark, folder))
 
 
 PUBLICATION_LINEAGE_SQL = over_monthly(f"""
