@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_bag, duckdb_rows
 from indicator_warehouse import schemas
-from indicator_warehouse.functions.calendar import PORTUGUESE_MONTHS
+from indicator_warehouse.functions.calendar import PORTUGUESE_MONTHS, with_calendar
 from indicator_warehouse.functions.coercion import parse_day_first_date, parse_decimal_text, parse_period_code
 from indicator_warehouse.operators import quality, reports, star
 from indicator_warehouse.plans import layers, refresh
@@ -161,6 +161,23 @@ def _warehouse(spark, name):
     return Warehouse(spark, root=f"{spark.conf.get('spark.checkpoint.dir')}/{name}")
 
 
+def test_stored_overview_keeps_an_indicator_together(spark):
+    """However the observations are split, one file holds all rows of a small indicator, by date."""
+    rows = spark.range(400).repartition(4).selectExpr(
+        "concat('i', id % 2) AS indicator", "'s' AS source", "'c' AS source_code", "'l' AS source_label",
+        "date_add(DATE'2020-01-01', int(id)) AS ref_date", "double(id) AS value", "TIMESTAMP'2021-01-01' AS ingested_at",
+    )
+    wh = _warehouse(spark, "clustered")
+    silver = wh.write(with_calendar(rows).select(*schemas.SILVER.fieldNames()), "silver", "observations")
+    stored = layers.gold_from_silver(wh, silver)["overview"]
+    assert stored.count() == 400
+    files = stored.select("indicator", F.input_file_name().alias("file")).distinct()
+    assert [r["n"] for r in files.groupBy("indicator").agg(F.count("*").alias("n")).collect()] == [1, 1]
+    for place in files.select("file").distinct().collect():
+        held = [(r["indicator"], r["ref_date"]) for r in spark.read.parquet(place["file"]).collect()]
+        assert held == sorted(held)
+
+
 def test_table_roundtrip_replaces_and_guards_schema(spark, small):
     wh = _warehouse(spark, "roundtrip")
     first_count = refresh.table_roundtrip(spark, small, wh).count()
