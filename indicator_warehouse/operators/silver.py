@@ -9,6 +9,7 @@ by indicator.
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from indicator_warehouse import schemas
 from indicator_warehouse.functions.calendar import with_calendar
 
+#: Observations that one task sorts at a time, and about as many as one file of the stored table holds.
+SHARE_ROWS = 1_000_000
+
 
 def _as_column(spec: str | Column) -> Column:
     return F.col(spec) if isinstance(spec, str) else spec
@@ -52,16 +56,20 @@ def conform_periods(bronze: DataFrame) -> DataFrame:
     return conform(bronze, "source", "variable_code", "period_label")
 
 
-def clustered(silver: DataFrame) -> DataFrame:
-    """The same observations with each indicator's rows together, by ascending date.
+def clustered(silver: DataFrame, share: int = SHARE_ROWS) -> DataFrame:
+    """The same observations ordered by indicator and date across the whole table.
 
-    A filter on the indicator then skips most of a table stored in this order. Rows are dealt out in shares of
-    bounded size, so a task's sort fits its memory however many rows the files behind it hold, and a large indicator
-    takes several shares. Calendar parts are left out on the way and made again.
+    A filter on the indicator then skips most of a table stored in this order. Each task sorts about ``share`` rows, so
+    its memory depends neither on the table's size nor on how well the rows compress. A large indicator takes several
+    tasks; a small one lies in one, or in two neighbouring ones. Small tables are dealt out too, to keep all cores busy.
+    The rows are counted first, so ``silver`` should be a stored table. Calendar parts are left out on the way and made again.
     """
+    count = silver.count()
+    tasks = max(ceil(count / share), min(silver.sparkSession.sparkContext.defaultParallelism, ceil(count / 50_000)), 1)
     rows = silver.select("indicator", "source", "source_code", "source_label", "ref_date", "value", "ingested_at")
-    ordered = rows.hint("rebalance", "indicator").sortWithinPartitions("indicator", "ref_date")
-    return with_calendar(ordered).select(*schemas.SILVER.fieldNames())
+    # The instant of ingestion parts the deliveries of one date, should these be many.
+    dealt = rows.repartitionByRange(tasks, "indicator", "ref_date", "ingested_at")
+    return with_calendar(dealt.sortWithinPartitions("indicator", "ref_date")).select(*schemas.SILVER.fieldNames())
 
 
 def unify(*frames: DataFrame) -> DataFrame:

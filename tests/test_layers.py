@@ -13,6 +13,7 @@ from indicator_warehouse import schemas
 from indicator_warehouse.functions.calendar import PORTUGUESE_MONTHS, with_calendar
 from indicator_warehouse.functions.coercion import parse_day_first_date, parse_decimal_text, parse_period_code
 from indicator_warehouse.operators import quality, reports, star
+from indicator_warehouse.operators.silver import clustered
 from indicator_warehouse.plans import layers, refresh
 from indicator_warehouse.sources.tables import SchemaMismatchError, Warehouse
 
@@ -178,6 +179,19 @@ def test_stored_overview_keeps_an_indicator_together(spark):
         assert held == sorted(held)
 
 
+def test_clustered_tasks_sort_a_bounded_number_of_rows(spark):
+    """Rows that compress to nearly nothing, most of them of one indicator and date, still take several tasks."""
+    rows = spark.range(40_000).selectExpr(
+        "if(id % 10 = 0, 'small', 'large') AS indicator", "'s' AS source", "'c' AS source_code", "'l' AS source_label",
+        "DATE'2020-01-01' AS ref_date", "1.0D AS value", "timestamp_seconds(id) AS ingested_at",
+    )
+    silver = with_calendar(rows).select(*schemas.SILVER.fieldNames())
+    dealt = clustered(silver, share=5_000)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 10_000
+    assert dealt.exceptAll(silver).isEmpty()
+
+
 def test_table_roundtrip_replaces_and_guards_schema(spark, small):
     wh = _warehouse(spark, "roundtrip")
     first_count = refresh.table_roundtrip(spark, small, wh).count()
